@@ -106,14 +106,18 @@ def add_blocks(df: DataFrame, block_rows: int, idx_col: str = IDX) -> DataFrame:
     return df.withColumn(BLK, F.floor(F.col(idx_col) / F.lit(int(block_rows))).cast("long"))
 
 
-def with_halo(df: DataFrame, block_rows: int, halo: int, idx_col: str = IDX) -> DataFrame:
-    """Copy the last ``halo`` rows of every block into the next block (flag ``_halo``)."""
-    if halo <= 0:
+def with_halo(df: DataFrame, block_rows: int, halo: int, idx_col: str = IDX, ahead: int = 0) -> DataFrame:
+    """Copy the last ``halo`` rows of every block into the next block and the
+    first ``ahead`` rows into the previous block (flag ``_halo``)."""
+    if halo <= 0 and ahead <= 0:
         return df.withColumn(HALO, F.lit(False))
-    tail = (F.col(idx_col) % F.lit(int(block_rows))) >= F.lit(int(block_rows - halo))
-    copies = F.when(tail, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    out = df.withColumn(HALO, F.explode(copies))
-    return out.withColumn(BLK, F.when(F.col(HALO), F.col(BLK) + 1).otherwise(F.col(BLK)))
+    pos = F.col(idx_col) % F.lit(int(block_rows))
+    moves = [F.lit(0)]
+    moves.append(F.when(pos >= F.lit(int(block_rows - halo)), F.lit(1)) if halo > 0 else F.lit(None))
+    moves.append(F.when((pos < F.lit(int(ahead))) & (F.col(BLK) > 0), F.lit(-1)) if ahead > 0 else F.lit(None))
+    out = df.withColumn("_mv", F.explode(F.filter(F.array(*[m.cast("int") for m in moves]), lambda m: m.isNotNull())))
+    out = out.withColumn(HALO, F.col("_mv") != 0).withColumn(BLK, F.col(BLK) + F.col("_mv"))
+    return out.drop("_mv")
 
 
 def drop_halo(df: DataFrame) -> DataFrame:
@@ -158,6 +162,42 @@ def make_layout(df: DataFrame, keys: Sequence[str], halo: int, block_rows: int |
     return Layout(tuple(keys), max(b, halo, 1), halo)
 
 
+def windowed(df: DataFrame, keys: Sequence[str], fn, behind: int = 0, ahead: int = 0, block_rows: int | None = None) -> DataFrame:
+    """Run ``fn(frame, layout)`` on blocks of each series with look-back/look-ahead copies.
+
+    ``df`` carries ``keys`` and the position ``idx``. Window expressions built
+    from ``layout.w`` partition by ``(keys, _blk)``: no task holds more than one
+    block plus its halo, however long a series is. The copies are removed
+    afterwards, so each input row appears once in the result.
+    """
+    lay = make_layout(df, keys, max(behind, ahead), block_rows)
+    framed = with_halo(add_blocks(df, lay.block_rows), lay.block_rows, behind, ahead=ahead)
+    return drop_halo(fn(framed, lay)).drop(BLK)
+
+
+def blocked(df: DataFrame, keys: Sequence[str], fn, block_rows: int | None = None) -> DataFrame:
+    """Run ``fn(frame, layout)`` on a frame cut into blocks without copies (for prefix scans)."""
+    lay = make_layout(df, keys, 0, block_rows)
+    return fn(add_blocks(df, lay.block_rows), lay).drop(BLK)
+
+
+def previous_row(df: DataFrame, lay: "Layout", cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add the previous row's values of ``cols`` on a blocked frame without copies.
+
+    Inside a block this is ``lag``; at a block's first row the value comes from
+    a table with one row per block (its last row), joined on the block number.
+    """
+    keys = list(lay.keys)
+    lasts = df.groupBy(*keys, BLK).agg(
+        *[F.max_by(F.col(c), F.col(IDX)).alias(f"_last_{c}") for c in cols]
+    ).withColumn(BLK, F.col(BLK) + 1)
+    out = df.join(lasts, on=[*keys, BLK], how="left")
+    return out.select(
+        *df.columns,
+        *[F.coalesce(F.lag(F.col(c)).over(lay.w), F.when(F.col(IDX) % lay.block_rows == 0, F.col(f"_last_{c}"))).alias(f"{prefix}{c}") for c in cols],
+    )
+
+
 # ---------------------------------------------------------------------------
 # Prefix quantities with block carries
 # ---------------------------------------------------------------------------
@@ -283,3 +323,146 @@ def exp_scan(df: DataFrame, lay: Layout, specs: Sequence[ExpSpec]) -> DataFrame:
         for s in specs
     ]
     return joined.select(*df.columns, *vals)
+
+
+# ---------------------------------------------------------------------------
+# One-pass prefix scans
+# ---------------------------------------------------------------------------
+
+
+@dataclass(frozen=True)
+class DiffScan:
+    """Exponential average of the difference of two ``ExpSpec`` outputs (e.g. MACD's signal line),
+    seeded with the first difference."""
+
+    name: str
+    left: str
+    right: str
+    alpha: float
+
+
+def _pow(base: float, e: Column) -> Column:
+    return F.pow(F.lit(float(base)), e)
+
+
+def prefix_scan(
+    df: DataFrame,
+    lay: Layout,
+    emas: Sequence[ExpSpec] = (),
+    sums: dict[str, str] | None = None,
+    diffs: Sequence[DiffScan] = (),
+    prev: Sequence[str] = (),
+) -> DataFrame:
+    """Exponential averages, running sums and previous-row values on a blocked frame.
+
+    Three steps, each reading the frame once:
+
+    1. One aggregation per block gives what a block hands to the next: for an
+       exponential average its block-end value started from zero (a weighted
+       sum with closed-form weights, also for an average of a difference of
+       two averages), for a running sum the block total, and the block's last
+       row for previous-row values.
+    2. A fold over that table (one row per block, per series) turns these into
+       carries: the value each block starts from.
+    3. One Arrow-batched pandas pass per block runs the recurrences from the
+       carries. Nothing in it depends on other blocks.
+
+    Exponential inputs must be non-NULL; running sums skip NULLs.
+    """
+    keys = list(lay.keys)
+    sums = dict(sums or {})
+    B = int(lay.block_rows)
+    pos = (F.col(IDX) - F.col(BLK) * F.lit(B)).cast("double")
+    by_name = {s.name: s for s in emas}
+    aggs = []
+    for s in emas:
+        b = 1.0 - s.alpha
+        aggs.append(F.sum(F.lit(s.alpha) * F.col(s.source) * _pow(b, F.lit(B - 1.0) - pos)).alias(f"_end_{s.name}"))
+        aggs.append(F.min_by(F.col(s.source), F.col(IDX)).alias(f"_first_{s.name}"))
+    for d in diffs:
+        b9 = 1.0 - d.alpha
+        terms = []
+        for sign, ref in ((1.0, by_name[d.left]), (-1.0, by_name[d.right])):
+            bx = 1.0 - ref.alpha
+            w = F.lit(sign * ref.alpha * d.alpha / (b9 - bx)) * (_pow(b9, F.lit(float(B)) - pos) - _pow(bx, F.lit(float(B)) - pos))
+            terms.append(F.col(ref.source) * w)
+        aggs.append(F.sum(terms[0] + terms[1]).alias(f"_end_{d.name}"))
+    for name, src in sums.items():
+        aggs.append(F.sum(F.col(src)).alias(f"_tot_{name}"))
+    for c in prev:
+        aggs.append(F.max_by(F.col(c), F.col(IDX)).alias(f"_last_{c}"))
+    blocks = df.groupBy(*keys, BLK).agg(*aggs)
+
+    carry_fields = [f for f in blocks.schema.fields if f.name in keys] + [T.StructField(BLK, T.LongType())]
+    carry_names = [f"_c_{s.name}" for s in emas] + [f"_c_{d.name}" for d in diffs] + [f"_c_{n}" for n in sums] + [f"_c_prev_{c}" for c in prev]
+    carry_schema = T.StructType(carry_fields + [T.StructField(n, T.DoubleType()) for n in carry_names])
+    rho = {s.name: (1.0 - s.alpha) ** B for s in emas}
+    gain = {}
+    for d in diffs:
+        b9 = 1.0 - d.alpha
+        for ref in (by_name[d.left], by_name[d.right]):
+            bx = 1.0 - ref.alpha
+            gain[(d.name, ref.name)] = d.alpha * bx * (b9**B - bx**B) / (b9 - bx)
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(BLK).reset_index(drop=True)
+        n = len(pdf)
+        res = {k: pdf[k].to_numpy() for k in keys}
+        res[BLK] = pdf[BLK].to_numpy()
+        car = {}
+        for s in emas:
+            e = pdf[f"_end_{s.name}"].to_numpy(dtype=float)
+            c = np.empty(n)
+            c[0] = float(pdf.loc[0, f"_first_{s.name}"]) if s.seed_first else 0.0
+            for k in range(1, n):
+                c[k] = rho[s.name] * c[k - 1] + e[k - 1]
+            car[s.name] = c
+            res[f"_c_{s.name}"] = c
+        for d in diffs:
+            e = pdf[f"_end_{d.name}"].to_numpy(dtype=float)
+            cl, cr = car[d.left], car[d.right]
+            c = np.empty(n)
+            c[0] = cl[0] - cr[0]
+            r9 = (1.0 - d.alpha) ** B
+            for k in range(1, n):
+                c[k] = r9 * c[k - 1] + e[k - 1] + cl[k - 1] * gain[(d.name, d.left)] - cr[k - 1] * gain[(d.name, d.right)]
+            res[f"_c_{d.name}"] = c
+        for name in sums:
+            t = np.nan_to_num(pdf[f"_tot_{name}"].to_numpy(dtype=float), nan=0.0)
+            res[f"_c_{name}"] = np.concatenate([[0.0], np.cumsum(t)[:-1]])
+        for c in prev:
+            last = pdf[f"_last_{c}"].to_numpy(dtype=float)
+            res[f"_c_prev_{c}"] = np.concatenate([[np.nan], last[:-1]])
+        return pd.DataFrame(res, columns=carry_schema.fieldNames())
+
+    carries = blocks.groupBy(*keys).applyInPandas(fold, carry_schema)
+    joined = df.join(carries, on=[*keys, BLK], how="left")
+
+    out_fields = list(df.schema.fields)
+    outs = [s.name for s in emas] + [d.name for d in diffs] + list(sums) + [f"prev_{c}" for c in prev]
+    out_schema = T.StructType(out_fields + [T.StructField(n, T.DoubleType()) for n in outs])
+    names = [f.name for f in out_fields]
+
+    def ewm_from(x: np.ndarray, alpha: float, start: float) -> np.ndarray:
+        s = pd.Series(np.concatenate([[start], x]))
+        return s.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+
+    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(IDX).reset_index(drop=True)
+        res = pdf[names].copy()
+        vals = {}
+        for s in emas:
+            vals[s.name] = ewm_from(pdf[s.source].to_numpy(dtype=float), s.alpha, float(pdf[f"_c_{s.name}"].iloc[0]))
+            res[s.name] = vals[s.name]
+        for d in diffs:
+            x = vals[d.left] - vals[d.right]
+            res[d.name] = ewm_from(x, d.alpha, float(pdf[f"_c_{d.name}"].iloc[0]))
+        for name, src in sums.items():
+            x = pdf[src].to_numpy(dtype=float)
+            res[name] = np.nancumsum(x) + float(pdf[f"_c_{name}"].iloc[0])
+        for c in prev:
+            x = pdf[c].to_numpy(dtype=float)
+            res[f"prev_{c}"] = np.concatenate([[pdf[f"_c_prev_{c}"].iloc[0]], x[:-1]])
+        return res[out_schema.fieldNames()]
+
+    return joined.groupBy(*keys, BLK).applyInPandas(scan, out_schema)
