@@ -181,24 +181,18 @@ def _window_stage(df: DataFrame, lay: L.Layout, ind: set[str], periods: Sequence
     idx = F.col(L.IDX)
     orig = list(df.columns)
     o, h, lo, c, v = (F.col(x) for x in ("open", "high", "low", "close", "volume"))
+    W = L.WindowCols(lay)
 
-    def over(agg: Column, p: int) -> Column:
-        return agg.over(lay.rows(p))
-
-    def full(agg: Column, x: Column, p: int) -> Column:
-        return lay.full(agg, x, p)
-
-    prev_c = F.lag(c).over(lay.w)
-    prev_h = F.lag(h).over(lay.w)
-    prev_l = F.lag(lo).over(lay.w)
+    # Layer 1: previous-row values and the per-row helpers later windows read.
+    prev_c, prev_h, prev_l = W.lag(c), W.lag(h), W.lag(lo)
     tp = (h + lo + c) / 3.0
-
-    # Layer 1: per-row helpers that later windows read.
-    helpers = {
-        "_tp": tp,
-        "_prev_c": prev_c,
-        "_r": div(c, prev_c) - 1,
-    }
+    if "mfi" in ind:
+        prev_tp = W.lag(tp)
+    if "roc" in ind or "returns" in ind:
+        lags = {p: W.lag(c, p) for p in (2, 5, 10, 20)}
+        lags[1] = prev_c
+    df = W.apply(df)
+    helpers = {"_tp": tp, "_r": div(c, prev_c) - 1}
     if ind & {"adx", "atr"}:
         helpers["_tr"] = F.greatest(h - lo, F.abs(h - prev_c), F.abs(lo - prev_c))
     if "adx" in ind:
@@ -207,7 +201,6 @@ def _window_stage(df: DataFrame, lay: L.Layout, ind: set[str], periods: Sequence
         helpers["_pdm"] = F.when((u > d) & (u > 0), u).otherwise(F.lit(0.0))
         helpers["_mdm"] = F.when((d >= u) & (d > 0), d).otherwise(F.lit(0.0))
     if "mfi" in ind:
-        prev_tp = F.lag(tp).over(lay.w)
         flow = tp * v
         helpers["_pos_flow"] = F.when(tp > prev_tp, flow).otherwise(F.lit(0.0))
         helpers["_neg_flow"] = F.when(tp <= prev_tp, flow).otherwise(F.lit(0.0))
@@ -217,21 +210,26 @@ def _window_stage(df: DataFrame, lay: L.Layout, ind: set[str], periods: Sequence
     if "swing_counts" in ind:
         helpers["_hh"] = F.when(h > prev_h, F.lit(1.0)).otherwise(F.lit(0.0))
         helpers["_ll"] = F.when(lo < prev_l, F.lit(1.0)).otherwise(F.lit(0.0))
-    if "cci" in ind:
-        for p in (14, 20):
-            helpers[f"_tp_list_{p}"] = F.collect_list(tp).over(lay.rows(p))
-            helpers[f"_tp_mean_{p}"] = over(F.avg(tp), p)
+    if "gaps" in ind:
+        helpers["gap_up"] = F.when(o > prev_c, F.lit(1.0)).otherwise(F.lit(0.0))
+        helpers["gap_down"] = F.when(o < prev_c, F.lit(1.0)).otherwise(F.lit(0.0))
+    if "returns" in ind:
+        for p in (1, 2, 5, 10, 20):
+            helpers[f"return_{p}d"] = div(c, lags[p]) - 1
+        helpers["log_return_1d"] = safe_log(div(c, prev_c))
+    if "roc" in ind:
+        for p in (5, 10, 20):
+            helpers[f"roc_{p}"] = 100.0 * (div(c, lags[p]) - 1)
     df = df.select("*", *[e.alias(n) for n, e in helpers.items()])
-
     tp, r = F.col("_tp"), F.col("_r")
-    prev_c = F.col("_prev_c")
-    out: dict[str, Column] = {}
-    hh = {p: over(F.max(h), p) for p in (9, 14, 20, 21, 26, 50)}
-    ll = {p: over(F.min(lo), p) for p in (9, 14, 20, 21, 26, 50)}
 
+    # Layer 2: trailing windows.
+    out: dict[str, Column] = {}
+    hh = {p: W.over(F.max(h), p) for p in (9, 14, 20, 21, 26, 50) if p}
+    ll = {p: W.over(F.min(lo), p) for p in (9, 14, 20, 21, 26, 50) if p}
     if "sma" in ind:
         for p in periods:
-            sma = _mask(idx, p - 1, over(F.avg(c), p))
+            sma = _mask(idx, p - 1, W.over(F.avg(c), p))
             out[f"sma_{p}"] = sma
             out[f"sma_ratio_{p}"] = div(c, sma)
     if "ema" in ind:
@@ -242,9 +240,9 @@ def _window_stage(df: DataFrame, lay: L.Layout, ind: set[str], periods: Sequence
         for n in ("macd", "macd_signal", "macd_histogram"):
             out[n] = F.col(n)
     if "adx" in ind:
-        atr = _mask(idx, 13, over(F.avg(F.col("_tr")), 14))
-        dip = 100.0 * div(_mask(idx, 13, over(F.avg(F.col("_pdm")), 14)), atr + EPS)
-        dim = 100.0 * div(_mask(idx, 13, over(F.avg(F.col("_mdm")), 14)), atr + EPS)
+        atr = _mask(idx, 13, W.over(F.avg(F.col("_tr")), 14))
+        dip = 100.0 * div(_mask(idx, 13, W.over(F.avg(F.col("_pdm")), 14)), atr + EPS)
+        dim = 100.0 * div(_mask(idx, 13, W.over(F.avg(F.col("_mdm")), 14)), atr + EPS)
         out["_dx"] = 100.0 * div(F.abs(dip - dim), dip + dim + EPS)
     if "ichimoku" in ind:
         ten = _mask(idx, 8, (hh[9] + ll[9]) / 2.0)
@@ -261,55 +259,55 @@ def _window_stage(df: DataFrame, lay: L.Layout, ind: set[str], periods: Sequence
             out[f"williams_r_{p}"] = _mask(idx, p - 1, -100.0 * div(hh[p] - c, hh[p] - ll[p] + EPS))
     if "roc" in ind:
         for p in (5, 10, 20):
-            out[f"roc_{p}"] = 100.0 * (div(c, F.lag(c, p).over(lay.w)) - 1)
+            out[f"roc_{p}"] = F.col(f"roc_{p}")
     if "cci" in ind:
         for p in (14, 20):
-            m = F.col(f"_tp_mean_{p}")
-            mad = F.aggregate(F.col(f"_tp_list_{p}"), F.lit(0.0), lambda acc, x: acc + F.abs(x - m)) / float(p)
+            m = W.over(F.avg(tp), p)
+            arr = W.add(F.collect_list(tp).over(lay.rows(p)))
+            mad = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.abs(x - m)) / float(p)
             out[f"cci_{p}"] = _mask(idx, p - 1, div(tp - m, 0.015 * mad + EPS))
     if "mfi" in ind:
-        pos = over(F.sum(F.col("_pos_flow")), 14)
-        neg = over(F.sum(F.col("_neg_flow")), 14)
+        pos = W.over(F.sum(F.col("_pos_flow")), 14)
+        neg = W.over(F.sum(F.col("_neg_flow")), 14)
         out["mfi_14"] = _mask(idx, 13, F.lit(100.0) - div(F.lit(100.0), 1.0 + div(pos, neg + EPS)))
     if "bollinger" in ind:
-        m = _mask(idx, 19, over(F.avg(c), 20))
-        s = _mask(idx, 19, over(F.stddev_samp(c), 20))
+        m = _mask(idx, 19, W.over(F.avg(c), 20))
+        s = _mask(idx, 19, W.over(F.stddev_samp(c), 20))
         up, dn = m + 2.0 * s, m - 2.0 * s
         out["bb_upper_20"], out["bb_lower_20"] = up, dn
         out["bb_width_20"] = div(4.0 * s, m + EPS)
         out["bb_position_20"] = div(c - dn, up - dn + EPS)
     if "atr" in ind:
         for p in (7, 14, 21):
-            a = _mask(idx, p - 1, over(F.avg(F.col("_tr")), p))
+            a = _mask(idx, p - 1, W.over(F.avg(F.col("_tr")), p))
             out[f"atr_{p}"] = a
             out[f"atr_ratio_{p}"] = div(a, c + EPS)
     if "hist_volatility" in ind:
         for p in (10, 20, 60):
-            out[f"volatility_{p}"] = full(F.stddev_samp(r), r, p) * math.sqrt(252.0)
+            out[f"volatility_{p}"] = W.full(F.stddev_samp(r), r, p) * math.sqrt(252.0)
     if "garman_klass" in ind:
         a, b = F.col("_gk_a"), F.col("_gk_b")
-        ma = full(F.avg(a), a, 20)
-        mb = full(F.avg(b), b, 20)
+        ma = W.full(F.avg(a), a, 20)
+        mb = W.full(F.avg(b), b, 20)
         out["gk_volatility_20"] = safe_sqrt(0.5 * ma - (2.0 * math.log(2.0) - 1.0) * mb)
     if "volume_sma" in ind:
         for p in (10, 20, 50):
-            m = _mask(idx, p - 1, over(F.avg(v), p))
+            m = _mask(idx, p - 1, W.over(F.avg(v), p))
             out[f"volume_sma_{p}"] = m
             out[f"volume_ratio_{p}"] = div(v, m + EPS)
     if "obv" in ind:
         ob = F.col("obv")
         out["obv"] = ob
-        out["obv_sma_20"] = full(F.avg(ob), ob, 20)
+        out["obv_sma_20"] = W.full(F.avg(ob), ob, 20)
     if "vwap" in ind:
-        vw = _mask(idx, 19, div(over(F.sum(tp * v), 20), over(F.sum(v), 20) + EPS))
+        vw = _mask(idx, 19, div(W.over(F.sum(tp * v), 20), W.over(F.sum(v), 20) + EPS))
         out["vwap_20"] = vw
         out["vwap_ratio_20"] = div(c, vw + EPS)
     if "ad_line" in ind:
         out["ad_line"] = F.col("ad_line")
     if "returns" in ind:
-        for p in (1, 2, 5, 10, 20):
-            out[f"return_{p}d"] = div(c, F.lag(c, p).over(lay.w)) - 1
-        out["log_return_1d"] = safe_log(div(c, prev_c))
+        for n in indicator_columns("returns"):
+            out[n] = F.col(n)
     if "range_distance" in ind:
         for p in (20, 50):
             out[f"dist_high_{p}"] = _mask(idx, p - 1, div(c, hh[p] + EPS) - 1)
@@ -320,26 +318,27 @@ def _window_stage(df: DataFrame, lay: L.Layout, ind: set[str], periods: Sequence
         out["upper_shadow_ratio"] = div(h - F.greatest(o, c), rng)
         out["lower_shadow_ratio"] = div(F.least(o, c) - lo, rng)
     if "candle_direction" in ind:
-        out["consecutive_green"] = _mask(idx, 4, over(F.sum(F.signum(c - o)), 5))
+        out["consecutive_green"] = _mask(idx, 4, W.over(F.sum(F.signum(c - o)), 5))
     if "gaps" in ind:
-        out["gap_up"] = F.when(o > prev_c, F.lit(1.0)).otherwise(F.lit(0.0))
-        out["gap_down"] = F.when(o < prev_c, F.lit(1.0)).otherwise(F.lit(0.0))
+        out["gap_up"], out["gap_down"] = F.col("gap_up"), F.col("gap_down")
     if "swing_counts" in ind:
-        out["higher_high"] = _mask(idx, 4, over(F.sum(F.col("_hh")), 5))
-        out["lower_low"] = _mask(idx, 4, over(F.sum(F.col("_ll")), 5))
+        out["higher_high"] = _mask(idx, 4, W.over(F.sum(F.col("_hh")), 5))
+        out["lower_low"] = _mask(idx, 4, W.over(F.sum(F.col("_ll")), 5))
 
+    df = W.apply(df)
     base = [x for x in orig if x not in out and not x.startswith("_") or x in (L.BLK, L.HALO)]
     df = df.select(*base, *[e.alias(n) for n, e in out.items()])
     # Layer 3: windows over columns computed above.
     more: dict[str, Column] = {}
     if "adx" in ind:
         dx = F.col("_dx")
-        more["adx_14"] = full(F.avg(dx), dx, 14)
+        more["adx_14"] = W.full(F.avg(dx), dx, 14)
     if "stochastic" in ind:
         for p in (14, 21):
             k = F.col(f"stoch_k_{p}")
-            more[f"stoch_d_{p}"] = full(F.avg(k), k, 3)
+            more[f"stoch_d_{p}"] = W.full(F.avg(k), k, 3)
     if more:
+        df = W.apply(df)
         df = df.select("*", *[e.alias(n) for n, e in more.items()])
     return df
 

@@ -466,3 +466,52 @@ def prefix_scan(
         return res[out_schema.fieldNames()]
 
     return joined.groupBy(*keys, BLK).applyInPandas(scan, out_schema)
+
+
+_WCOUNTER = [0]
+
+
+class WindowCols:
+    """Collects window aggregates as named columns before any arithmetic uses them.
+
+    An expression that references a window aggregate twice (for example a
+    guarded ratio) would make Spark evaluate the aggregate twice. Each
+    distinct window expression is registered once here, materialised by
+    ``apply`` in one projection, and later expressions refer to it by name.
+    """
+
+    def __init__(self, lay: Layout):
+        self.lay = lay
+        self.exprs: dict[str, tuple[str, Column]] = {}
+
+    def add(self, expr: Column) -> Column:
+        key = str(expr)
+        if key not in self.exprs:
+            _WCOUNTER[0] += 1
+            self.exprs[key] = (f"_w{_WCOUNTER[0]}", expr)
+        return F.col(self.exprs[key][0])
+
+    def over(self, agg: Column, p: int) -> Column:
+        return self.add(agg.over(self.lay.rows(p)))
+
+    def frame(self, agg: Column, lo: int, hi: int) -> Column:
+        return self.add(agg.over(self.lay.between(lo, hi)))
+
+    def full(self, agg: Column, x: Column, p: int) -> Column:
+        """``agg`` over the trailing p rows, NULL unless all p values of x are present."""
+        return F.when(self.over(F.count(x), p) == p, self.over(agg, p))
+
+    def lag(self, x: Column, k: int = 1) -> Column:
+        return self.add(F.lag(x, k).over(self.lay.w))
+
+    def lead(self, x: Column, k: int = 1) -> Column:
+        return self.add(F.lead(x, k).over(self.lay.w))
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        out = df.select("*", *[e.alias(n) for n, e in self.exprs.values()])
+        self.exprs = {}
+        return out
+
+    @staticmethod
+    def drop(df: DataFrame) -> DataFrame:
+        return df.drop(*[c for c in df.columns if c.startswith("_w") and c[2:].isdigit()])

@@ -59,3 +59,47 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Hash of the files under ``path`` (names, sizes, modification times)."""
+    import hashlib
+
+    p, fs = _hadoop_path(spark, path)
+    it = fs.listFiles(p, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def materialized(spark: SparkSession, name: str, source: str, build, version: str = "1"):
+    """A derived table written once under the checkpoint folder and read back.
+
+    The table's folder is named after ``name`` and a fingerprint of the files
+    under ``source``, so a changed input gets a new table. It is written to a
+    fresh folder and renamed into place, so a reader never sees a partial
+    table; if two writers race, the first rename wins and both read it.
+    """
+    base = checkpoint_dir(spark)
+    target = os.path.join(base, "tables", f"{name}-v{version}-{input_fingerprint(spark, source)}")
+    if not path_exists(spark, os.path.join(target, "_SUCCESS")):
+        staging = f"{target}.staging-{uuid.uuid4().hex[:8]}"
+        build().write.mode("overwrite").parquet(staging)
+        src, fs = _hadoop_path(spark, staging)
+        dst, _ = _hadoop_path(spark, target)
+        if not fs.rename(src, dst) and not path_exists(spark, os.path.join(target, "_SUCCESS")):
+            raise RuntimeError(f"could not publish derived table {target}")
+    return spark.read.parquet(target)

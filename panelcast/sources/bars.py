@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from panelcast.functions.numeric import parse_decimal
 from panelcast.plans import layout as L
+from panelcast.session import materialized
 
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
 
@@ -131,9 +132,21 @@ def indexed_bars(raw: DataFrame, num_partitions: int | None = None) -> DataFrame
     return L.index_bucketed(valid, ["symbol"], ["ts"])
 
 
-def load_indexed_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return indexed_bars(read_price_bars(spark, f"{sf_dir}/price_bars.parquet"))
+def load_indexed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars with positions, from the stored clean bar table of ``data_dir``.
+
+    The table is derived once per input (see ``session.materialized``) and
+    read back by every job, so feature, model and backtest jobs do not repeat
+    the cleaning. Rows are sorted by (symbol, ts) within files.
+    """
+    src = f"{data_dir}/price_bars.parquet"
+
+    def build() -> DataFrame:
+        bars = indexed_bars(read_price_bars(spark, src))
+        return bars.select("symbol", "ts", *VALUE_COLUMNS, L.IDX).sortWithinPartitions("symbol", "ts")
+
+    return materialized(spark, "clean_bars", src, build)
 
 
-def load_clean_bars(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return clean_bars(read_price_bars(spark, f"{sf_dir}/price_bars.parquet"))
+def load_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_indexed_bars(spark, data_dir).select("symbol", "ts", *VALUE_COLUMNS)
