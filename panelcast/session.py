@@ -103,3 +103,14 @@ def materialized(spark: SparkSession, name: str, source: str, build, version: st
         if not fs.rename(src, dst) and not path_exists(spark, os.path.join(target, "_SUCCESS")):
             raise RuntimeError(f"could not publish derived table {target}")
     return spark.read.parquet(target)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it.
+
+    Used before steps that read a frame several times (prefix carries read
+    their input once for block totals and once for the rows), so the
+    upstream plan runs once and a lost executor does not replay it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
