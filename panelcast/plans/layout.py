@@ -52,6 +52,17 @@ def block_rows_default(df: DataFrame) -> int:
 BKT = "_bkt"
 
 
+def join_on(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``cols`` where NULL keys match NULL keys (a NULL key is its own series)."""
+    cols = list(cols)
+    r = right.select(*[F.col(c).alias(f"_rk_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(r[f"_rk_{c}"])
+        cond = e if cond is None else cond & e
+    return left.join(r, cond, how).drop(*[f"_rk_{c}" for c in cols])
+
+
 def default_bucket(order_col: str) -> Column:
     """Calendar day of a timestamp: the unit whose row count is bounded by the bar frequency."""
     return F.to_date(F.col(order_col))
@@ -80,7 +91,7 @@ def index_bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], idx
     offs = counts.select(*keys, BKT, F.coalesce(F.sum("_cnt").over(wo), F.lit(0)).alias("_off"))
     nparts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     offs = offs.repartition(nparts, *keys, BKT)
-    out = numbered.join(offs, on=[*keys, BKT], how="inner")
+    out = join_on(numbered, offs, [*keys, BKT], "inner")
     return out.withColumn(idx_col, (F.col("_off") + F.col("_rn")).cast("long")).drop("_rn", "_off", BKT)
 
 
@@ -230,7 +241,7 @@ def running(df: DataFrame, lay: Layout, specs: dict[str, tuple[str, Column]]) ->
         BLK,
         *[_RUNNING_AGG[kind](F.col(f"_tot_{name}")).over(wprev).alias(f"_car_{name}") for name, (kind, _) in specs.items()],
     )
-    out = df.select("*", *[c.alias(f"_loc_{n}") for n, c in locals_.items()]).join(carries, on=[*keys, BLK], how="left")
+    out = join_on(df.select("*", *[c.alias(f"_loc_{n}") for n, c in locals_.items()]), carries, [*keys, BLK], "left")
     combined = []
     for name, (kind, _) in specs.items():
         loc, car = F.col(f"_loc_{name}"), F.col(f"_car_{name}")
@@ -436,7 +447,7 @@ def prefix_scan(
         return pd.DataFrame(res, columns=carry_schema.fieldNames())
 
     carries = blocks.groupBy(*keys).applyInPandas(fold, carry_schema)
-    joined = df.join(carries, on=[*keys, BLK], how="left")
+    joined = join_on(df, carries, [*keys, BLK], "left")
 
     out_fields = list(df.schema.fields)
     outs = [s.name for s in emas] + [d.name for d in diffs] + list(sums) + [f"prev_{c}" for c in prev]
