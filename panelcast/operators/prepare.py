@@ -231,3 +231,37 @@ def mean_of_feature(position: int) -> "callable":
         return s / F.size(window)
 
     return score
+
+
+def fill_columns(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Forward fill, then backward fill, each column along ``idx`` within each group (NULL stays only for all-NULL groups).
+
+    Within a block the nearest values come from cumulative windows; across
+    blocks from a table with one row per block holding each column's last and
+    first non-NULL value.
+    """
+    keys = list(keys)
+    cols = list(cols)
+
+    def fn(f, lay):
+        w = lay.w
+        before = {c: F.last(F.col(c), True).over(w.rowsBetween(Window.unboundedPreceding, 0)) for c in cols}
+        after = {c: F.first(F.col(c), True).over(w.rowsBetween(0, Window.unboundedFollowing)) for c in cols}
+        f = f.select("*", *[e.alias(f"_fb_{i}") for i, e in enumerate(before.values())], *[e.alias(f"_fa_{i}") for i, e in enumerate(after.values())])
+        i_of = F.col(L.IDX)
+        blocks = f.groupBy(*keys, L.BLK).agg(
+            *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), i_of)).alias(f"_bl_{i}") for i, c in enumerate(cols)],
+            *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), i_of)).alias(f"_bf_{i}") for i, c in enumerate(cols)],
+        )
+        wb = Window.partitionBy(*keys).orderBy(L.BLK)
+        carries = blocks.select(
+            *keys, L.BLK,
+            *[F.last(f"_bl_{i}", True).over(wb.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_cb_{i}") for i in range(len(cols))],
+            *[F.first(f"_bf_{i}", True).over(wb.rowsBetween(1, Window.unboundedFollowing)).alias(f"_ca_{i}") for i in range(len(cols))],
+        )
+        j = L.join_on(f, carries, [*keys, L.BLK], "left")
+        filled = [F.coalesce(F.col(f"_fb_{i}"), F.col(f"_cb_{i}"), F.col(f"_fa_{i}"), F.col(f"_ca_{i}")).alias(c) for i, c in enumerate(cols)]
+        others = [c for c in f.columns if c not in cols and not c.startswith(("_fb_", "_fa_"))]
+        return j.select(*others, *filled)
+
+    return L.blocked(df, keys, fn)
