@@ -233,7 +233,7 @@ def mean_of_feature(position: int) -> "callable":
     return score
 
 
-def fill_columns(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+def fill_columns(df: DataFrame, keys: Sequence[str], cols: Sequence[str], backward: bool = True) -> DataFrame:
     """Forward fill, then backward fill, each column along ``idx`` within each group (NULL stays only for all-NULL groups).
 
     Within a block the nearest values come from cumulative windows; across
@@ -260,7 +260,10 @@ def fill_columns(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> Dat
             *[F.first(f"_bf_{i}", True).over(wb.rowsBetween(1, Window.unboundedFollowing)).alias(f"_ca_{i}") for i in range(len(cols))],
         )
         j = L.join_on(f, carries, [*keys, L.BLK], "left")
-        filled = [F.coalesce(F.col(f"_fb_{i}"), F.col(f"_cb_{i}"), F.col(f"_fa_{i}"), F.col(f"_ca_{i}")).alias(c) for i, c in enumerate(cols)]
+        if backward:
+            filled = [F.coalesce(F.col(f"_fb_{i}"), F.col(f"_cb_{i}"), F.col(f"_fa_{i}"), F.col(f"_ca_{i}")).alias(c) for i, c in enumerate(cols)]
+        else:
+            filled = [F.coalesce(F.col(f"_fb_{i}"), F.col(f"_cb_{i}")).alias(c) for i, c in enumerate(cols)]
         others = [c for c in f.columns if c not in cols and not c.startswith(("_fb_", "_fa_"))]
         return j.select(*others, *filled)
 
