@@ -135,3 +135,22 @@ def residual_qq(spark, data_dir):
     rows = FC.realised(*forecast_inputs(spark, data_dir))
     res = rows.select("model_name", "symbol", (F.col("y") - F.col("p")).alias("residual"))
     return PR.qq_points(res, ["model_name", "symbol"])
+
+
+def exploratory_report(spark, data_dir):
+    """One profile row per instrument: bar span and prices, return shape, lag-1 autocorrelation, volume link and stationarity."""
+    bars = load_indexed_bars(spark, data_dir)
+    span = bars.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_bars"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.avg("close").alias("close_mean"), F.stddev_samp("close").alias("close_std"),
+    )
+    prof = PR.return_profile(_returns(spark, data_dir)).select(
+        "symbol", F.col("mean").alias("return_mean"), F.col("std").alias("return_std"), F.col("skewness").alias("return_skew"),
+        F.col("kurtosis").alias("return_kurt"), F.col("q05").alias("return_q05"),
+    )
+    ac = PR.autocorrelation(_returns(spark, data_dir), lags=(1,)).select("symbol", F.col("autocorr").alias("autocorr_lag1"))
+    vol = PR.volume_profile(_returns(spark, data_dir)).select("symbol", "mean_volume", "corr_volume_abs_return")
+    adf = INF.adf_test(bars.select("symbol", L.IDX, "close"), ["symbol"], "close").select(
+        "symbol", F.col("statistic").alias("adf_statistic"), F.col("p_value").alias("adf_p_value")
+    )
+    return span.join(prof, "symbol", "left").join(ac, "symbol", "left").join(vol, "symbol", "left").join(adf, "symbol", "left")

@@ -36,19 +36,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a temporary one only in local mode."""
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            path = jdir.get()
-    if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="panelcast-ckpt-")
-        spark.sparkContext.setCheckpointDir(path)
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = jdir.get()
-    return path
+    current = sc._jsc.sc().getCheckpointDir()
+    if path:
+        if not current.isDefined():
+            sc.setCheckpointDir(path)
+        return path
+    if current.isDefined():
+        return current.get()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-ckpt-"))
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def work_path(spark: SparkSession, name: str) -> str:
