@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.jobs.forecasting import forecast_inputs
+from panelcast.jobs.ingest import CLEAN_BARS_CTE as _CB
 from panelcast.operators import forecasts as FC
 from panelcast.operators import inference as INF
 from panelcast.operators import prepare as P
@@ -154,3 +155,43 @@ def exploratory_report(spark, data_dir):
         "symbol", F.col("statistic").alias("adf_statistic"), F.col("p_value").alias("adf_p_value")
     )
     return span.join(prof, "symbol", "left").join(ac, "symbol", "left").join(vol, "symbol", "left").join(adf, "symbol", "left")
+
+
+# DuckDB SQL stating the expected results (test oracles).
+
+
+_R = f"""{_CB}, rets AS (
+  SELECT symbol, ts, volume, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS r FROM clean_bars)"""
+
+MONTHLY_RETURNS_SQL = f"""WITH {_R}, m AS (
+  SELECT symbol, year(ts) AS y, month(ts) AS mo, product(1 + r) - 1 AS ret FROM rets WHERE r IS NOT NULL GROUP BY 1, 2, 3)
+SELECT symbol, y::INT AS year, {", ".join(f"max(CASE WHEN mo = {k} THEN ret END) AS m{k:02d}" for k in range(1, 13))}
+FROM m GROUP BY symbol, y"""
+
+DESCRIBE_BARS_SQL = f"""WITH {_CB}, span AS (SELECT symbol, min(ts) AS first_ts, max(ts) AS last_ts FROM clean_bars GROUP BY symbol),
+long AS (UNPIVOT clean_bars ON open, high, low, close, volume INTO NAME "column" VALUE v)
+SELECT symbol, "column", count(v)::BIGINT AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max,
+  any_value(first_ts) AS first_ts, any_value(last_ts) AS last_ts
+FROM long JOIN span USING (symbol) GROUP BY symbol, 2"""
+
+RETURN_PROFILE_SQL = f"""WITH {_R}
+SELECT symbol, count(r)::BIGINT AS n, avg(r) AS mean, stddev_samp(r) AS std,
+  CASE WHEN count(r) < 3 THEN NULL WHEN max(r) = min(r) THEN 0.0 ELSE skewness(r) END AS skewness,
+  CASE WHEN count(r) < 4 THEN NULL WHEN max(r) = min(r) THEN 0.0 ELSE kurtosis(r) END AS kurtosis,
+  min(r) AS min, max(r) AS max, quantile_cont(r, 0.05) AS q05
+FROM rets WHERE r IS NOT NULL GROUP BY symbol"""
+
+ROLLING_PERFORMANCE_SQL = f"""WITH {_R}, w AS (
+  SELECT symbol, ts,
+    count(r) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS c,
+    avg(r - 0.02 / 252) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS mz,
+    stddev_samp(r - 0.02 / 252) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS sz,
+    stddev_samp(r) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS sr,
+    avg(r) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 59 PRECEDING AND CURRENT ROW) AS mr
+  FROM rets)
+SELECT symbol, ts, CASE WHEN c = 60 THEN sqrt(252) * mz / (sz + 1e-10) END AS rolling_sharpe,
+  CASE WHEN c = 60 THEN sr * sqrt(252) END AS rolling_volatility, CASE WHEN c = 60 THEN mr * 252 END AS rolling_return
+FROM w"""
+
+ROLLING_SHARPE_SQL = f"SELECT symbol, ts, rolling_sharpe FROM ({ROLLING_PERFORMANCE_SQL})"

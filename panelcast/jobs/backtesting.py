@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.jobs.forecasting import forecast_inputs
+from panelcast.jobs.forecasting import LATEST_FORECASTS_CTE, forecast_inputs
+from panelcast.jobs.ingest import CLEAN_BARS_CTE as _CB
 from panelcast.operators import backtest as BT
 from panelcast.operators import forecasts as FC
 from panelcast.operators import technical as TA
@@ -140,3 +141,96 @@ def sma_signal_backtest(spark, data_dir):
     rep = BT.risk_report(led, ["symbol"], extra_aggs=extra).filter(F.col("n") >= 2)
     ranked = BT.rank_within(rep, [], [F.col("sharpe_ratio").desc()], name="rank_sharpe", method="rank")
     return ranked.select("symbol", "sharpe_ratio", "total_return", "max_drawdown", "n_trades", "rank_sharpe")
+
+
+# DuckDB SQL stating the expected results (test oracles). The builders take
+# the name of a relation with keys, ts and prediction.
+
+
+def _ledger_sql(preds: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    on = " AND ".join(f"p.{c} = b.{c}" for c in ["symbol", "ts"])
+    return f"""pos AS (
+  SELECT {k}, ts, greatest(-1.0, least(1.0, CASE WHEN stddev_samp(prediction) OVER (PARTITION BY {k}) > 0
+      THEN prediction / (3 * stddev_samp(prediction) OVER (PARTITION BY {k})) ELSE prediction END)) AS position
+  FROM {preds} WHERE prediction IS NOT NULL),
+aligned AS (SELECT p.*, b.close FROM pos p JOIN clean_bars b ON {on}),
+lagged AS (
+  SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY ts) AS rn, lag(close) OVER (PARTITION BY {k} ORDER BY ts) AS pc,
+         lag(position) OVER (PARTITION BY {k} ORDER BY ts) AS pp FROM aligned),
+ledger0 AS (
+  SELECT {k}, ts, rn, position,
+    CASE WHEN rn = 1 THEN 0.0 ELSE coalesce(close / NULLIF(pc, 0) - 1, 0.0) END AS r,
+    CASE WHEN rn = 1 THEN 0.0 ELSE pp * coalesce(close / NULLIF(pc, 0) - 1, 0.0) - abs(position - pp) * 0.0015 END AS net,
+    CASE WHEN rn = 1 THEN false ELSE position <> pp END AS trade
+  FROM lagged),
+ledger AS (
+  SELECT *, 100000 * product(1 + net) OVER (PARTITION BY {k} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity,
+    100000 * product(1 + r) OVER (PARTITION BY {k} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS benchmark_equity
+  FROM ledger0),
+dd AS (
+  SELECT *, (equity - max(equity) OVER (PARTITION BY {k} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+            / max(equity) OVER (PARTITION BY {k} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS drawdown
+  FROM ledger),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE drawdown >= 0) OVER (PARTITION BY {k} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM dd)"""
+
+
+def _risk_sql(keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return f"""dur AS (SELECT {k}, max(c) AS mdur FROM (SELECT {k}, grp, count(*) FILTER (WHERE drawdown < 0) AS c FROM runs GROUP BY {k}, grp) GROUP BY {k}),
+q AS (SELECT {k}, quantile_cont(net, 0.05) AS var95 FROM ledger GROUP BY {k}),
+agg AS (
+  SELECT {k}, count(*) AS n, product(1 + net) - 1 AS total, stddev_samp(net) * sqrt(252) AS vol,
+    count(*) FILTER (WHERE net < 0) AS nneg, stddev_samp(net) FILTER (WHERE net < 0) * sqrt(252) AS dsd,
+    min(drawdown) AS mdd, count(*) FILTER (WHERE net > 0) AS npos,
+    coalesce(sum(net) FILTER (WHERE net > 0), 0) AS gains, coalesce(sum(net) FILTER (WHERE net < 0), 0) AS losses,
+    count(*) FILTER (WHERE trade) AS n_trades, arg_max(equity, ts) AS final_equity
+  FROM runs GROUP BY {k}),
+cv AS (SELECT l.{keys[0]}{''.join(f', l.{c}' for c in keys[1:])}, avg(l.net) AS cvar95 FROM ledger l JOIN q USING ({k}) WHERE l.net <= q.var95 GROUP BY {k}),
+m AS (
+  SELECT agg.*, dur.mdur, q.var95, cv.cvar95,
+    CASE WHEN 1 + total >= 0 THEN pow(1 + total, 252.0 / n) - 1 END AS annual,
+    CASE WHEN nneg = 0 THEN 1e-10 WHEN nneg = 1 THEN NULL ELSE dsd END AS down
+  FROM agg JOIN dur USING ({k}) JOIN q USING ({k}) LEFT JOIN cv USING ({k})),
+report AS (
+  SELECT {k}, n, n_trades, final_equity,
+    CASE WHEN n < 2 THEN 0.0 ELSE total END AS total_return,
+    CASE WHEN n < 2 THEN 0.0 ELSE annual END AS annualized_return,
+    CASE WHEN n < 2 THEN 0.0 ELSE vol END AS annualized_volatility,
+    CASE WHEN n < 2 THEN 0.0 ELSE (annual - 0.02) / (vol + 1e-10) END AS sharpe_ratio,
+    CASE WHEN n < 2 THEN 0.0 ELSE (annual - 0.02) / (down + 1e-10) END AS sortino_ratio,
+    CASE WHEN n < 2 THEN 0.0 ELSE annual / (abs(mdd) + 1e-10) END AS calmar_ratio,
+    CASE WHEN n < 2 THEN 0.0 ELSE mdd END AS max_drawdown,
+    (CASE WHEN n < 2 THEN 0 ELSE mdur END)::BIGINT AS max_drawdown_duration,
+    CASE WHEN n < 2 THEN 0.0 ELSE var95 END AS var_95,
+    CASE WHEN n < 2 THEN 0.0 ELSE cvar95 END AS cvar_95,
+    CASE WHEN n < 2 THEN 0.0 ELSE npos::DOUBLE / n END AS win_rate,
+    CASE WHEN n < 2 THEN 0.0 ELSE gains / (abs(losses) + 1e-10) END AS profit_factor
+  FROM m)"""
+
+
+_SERIES = ["model_name", "symbol"]
+_FC_LEDGER = f"WITH {_CB}, {LATEST_FORECASTS_CTE}, {_ledger_sql('latest', _SERIES)}"
+
+POSITIONS_SQL = f"WITH {LATEST_FORECASTS_CTE}, {_ledger_sql('latest', _SERIES).split('aligned AS')[0].rstrip().rstrip(',')} SELECT model_name, symbol, ts, position FROM pos"
+NET_RETURNS_SQL = f"{_FC_LEDGER} SELECT model_name, symbol, ts, position, r, net FROM ledger"
+EQUITY_CURVE_SQL = f"{_FC_LEDGER} SELECT model_name, symbol, ts, equity, benchmark_equity FROM ledger"
+BACKTEST_SQL = f"{_FC_LEDGER} SELECT model_name, symbol, ts, position, r, net, equity, trade FROM ledger"
+DRAWDOWN_SQL = f"{_FC_LEDGER} SELECT model_name, symbol, ts, drawdown, min(drawdown) OVER (PARTITION BY model_name, symbol) AS max_drawdown FROM dd"
+_FC_REPORT = f"{_FC_LEDGER}, {_risk_sql(_SERIES)}"
+RETURN_METRICS_SQL = f"{_FC_REPORT} SELECT model_name, symbol, n::BIGINT AS n, total_return, annualized_return, annualized_volatility FROM report"
+RISK_RATIOS_SQL = f"{_FC_REPORT} SELECT model_name, symbol, sharpe_ratio, sortino_ratio, calmar_ratio FROM report"
+DRAWDOWN_DURATION_SQL = f"{_FC_REPORT} SELECT model_name, symbol, max_drawdown_duration FROM report"
+VAR_CVAR_SQL = f"{_FC_REPORT} SELECT model_name, symbol, var_95, cvar_95 FROM report"
+WIN_LOSS_SQL = f"{_FC_REPORT} SELECT model_name, symbol, win_rate, profit_factor FROM report"
+
+SMA_SIGNAL_BACKTEST_SQL = f"""WITH {_CB},
+signal AS (
+  SELECT symbol, ts, close / NULLIF(CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY ts) >= 21
+      THEN avg(close) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 20 PRECEDING AND CURRENT ROW) END, 0) - 1 AS prediction
+  FROM clean_bars),
+{_ledger_sql('signal', ['symbol'])}, {_risk_sql(['symbol'])}
+SELECT symbol, sharpe_ratio, total_return, max_drawdown, n_trades::BIGINT AS n_trades,
+  (rank() OVER (ORDER BY sharpe_ratio DESC NULLS LAST))::INT AS rank_sharpe
+FROM report WHERE n >= 2"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.jobs.ingest import CLEAN_BARS_CTE as _CB
 from panelcast.operators import forecasts as FC
 from panelcast.sources.bars import load_indexed_bars
 from panelcast.sources.tables import read_forecasts
@@ -59,3 +60,42 @@ def residuals(spark, data_dir):
         "model_name", "symbol", "ts", F.col("y").alias("actual"), F.col("p").alias("prediction"),
         (F.col("y") - F.col("p")).alias("residual"),
     )
+
+
+# DuckDB SQL stating the expected results (test oracles).
+
+
+LATEST_FORECASTS_CTE = """latest AS (
+  SELECT model_name, symbol, ts, CASE WHEN isnan(predicted_return) THEN NULL ELSE predicted_return END AS prediction FROM (
+    SELECT *, row_number() OVER (PARTITION BY model_name, symbol, ts ORDER BY submitted_at DESC, forecast_id DESC) AS rn FROM forecasts
+  ) WHERE rn = 1
+)"""
+
+LABELS_CTE = """labels AS (
+  SELECT symbol, ts, close, lead(close) OVER (PARTITION BY symbol ORDER BY ts) / NULLIF(close, 0) - 1 AS label FROM clean_bars
+)"""
+
+REALISED_CTE = f"""{_CB}, {LATEST_FORECASTS_CTE}, {LABELS_CTE},
+realised AS (
+  SELECT l.model_name, l.symbol, l.ts, l.prediction AS p, b.label AS y
+  FROM latest l JOIN labels b ON l.symbol = b.symbol AND l.ts = b.ts
+  WHERE l.prediction IS NOT NULL AND b.label IS NOT NULL
+)"""
+
+FORECAST_METRICS_SQL = f"""WITH {REALISED_CTE},
+steps AS (
+  SELECT *, lag(y) OVER (PARTITION BY model_name, symbol ORDER BY ts) AS py, lag(p) OVER (PARTITION BY model_name, symbol ORDER BY ts) AS pp FROM realised
+)
+SELECT model_name, symbol, count(*)::BIGINT AS n, avg((y - p) * (y - p)) AS mse, sqrt(avg((y - p) * (y - p))) AS rmse, avg(abs(y - p)) AS mae,
+  1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*) + 1e-10) AS r2,
+  CASE WHEN count(py) > 0 THEN (count(*) FILTER (WHERE py IS NOT NULL AND sign(y - py) = sign(p - pp)))::DOUBLE / count(py) ELSE 0.0 END AS directional_accuracy
+FROM steps GROUP BY model_name, symbol"""
+
+ENSEMBLE_MEAN_SQL = f"""WITH {LATEST_FORECASTS_CTE}
+SELECT symbol, ts, count(*)::INT AS n_members, avg(prediction) AS prediction FROM latest WHERE prediction IS NOT NULL GROUP BY symbol, ts"""
+
+ENSEMBLE_MEDIAN_SQL = f"""WITH {LATEST_FORECASTS_CTE}
+SELECT symbol, ts, count(*)::INT AS n_members, median(prediction) AS prediction FROM latest WHERE prediction IS NOT NULL GROUP BY symbol, ts"""
+
+RESIDUALS_SQL = f"""WITH {REALISED_CTE}
+SELECT model_name, symbol, ts, y AS actual, p AS prediction, y - p AS residual FROM realised"""

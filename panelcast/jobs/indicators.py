@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.jobs.ingest import CLEAN_BARS_CTE as _CB
 from panelcast.operators import technical as T
 from panelcast.sources.bars import load_indexed_bars
 
@@ -140,3 +141,58 @@ def swing_counts(spark, data_dir):
 def technical_all(spark, data_dir):
     """All 89 technical indicator columns in one job."""
     return indicator_job(spark, data_dir, *T.INDICATORS)
+
+
+# DuckDB SQL stating the expected results of the simpler indicators (test oracles).
+
+_W = "PARTITION BY symbol ORDER BY ts"
+
+
+def _rows(p: int) -> str:
+    return f"({_W} ROWS BETWEEN {p - 1} PRECEDING AND CURRENT ROW)"
+
+
+SMA_SQL = f"""WITH {_CB}, s AS (
+  SELECT symbol, ts, close, row_number() OVER ({_W}) AS rn,
+  {", ".join(f"avg(close) OVER {_rows(p)} AS a{p}" for p in T.PERIODS)}
+  FROM clean_bars)
+SELECT symbol, ts, {", ".join(f"CASE WHEN rn >= {p} THEN a{p} END AS sma_{p}, close / NULLIF(CASE WHEN rn >= {p} THEN a{p} END, 0) AS sma_ratio_{p}" for p in T.PERIODS)}
+FROM s"""
+
+RETURNS_SQL = f"""WITH {_CB}
+SELECT symbol, ts,
+  {", ".join(f"close / NULLIF(lag(close, {p}) OVER ({_W}), 0) - 1 AS return_{p}d" for p in (1, 2, 5, 10, 20))},
+  CASE WHEN close / NULLIF(lag(close) OVER ({_W}), 0) > 0 THEN ln(close / NULLIF(lag(close) OVER ({_W}), 0)) END AS log_return_1d
+FROM clean_bars"""
+
+CANDLE_SHAPE_SQL = f"""WITH {_CB}
+SELECT symbol, ts,
+  abs(close - open) / (high - low + 1e-10) AS body_ratio,
+  (high - greatest(open, close)) / (high - low + 1e-10) AS upper_shadow_ratio,
+  (least(open, close) - low) / (high - low + 1e-10) AS lower_shadow_ratio
+FROM clean_bars"""
+
+GAPS_SQL = f"""WITH {_CB}
+SELECT symbol, ts,
+  CASE WHEN open > lag(close) OVER ({_W}) THEN 1.0 ELSE 0.0 END AS gap_up,
+  CASE WHEN open < lag(close) OVER ({_W}) THEN 1.0 ELSE 0.0 END AS gap_down
+FROM clean_bars"""
+
+VWAP_SQL = f"""WITH {_CB}, s AS (
+  SELECT symbol, ts, close, row_number() OVER ({_W}) AS rn,
+    sum((high + low + close) / 3 * volume) OVER {_rows(20)} AS pv, sum(volume) OVER {_rows(20)} AS v
+  FROM clean_bars)
+SELECT symbol, ts, CASE WHEN rn >= 20 THEN pv / (v + 1e-10) END AS vwap_20,
+  close / (CASE WHEN rn >= 20 THEN pv / (v + 1e-10) END + 1e-10) AS vwap_ratio_20
+FROM s"""
+
+AD_LINE_SQL = f"""WITH {_CB}
+SELECT symbol, ts, sum(volume * ((close - low) - (high - close)) / (high - low + 1e-10)) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ad_line
+FROM clean_bars"""
+
+EMA_SQL = f"""WITH {_CB}, s AS (SELECT symbol, ts, close, list(close) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS xs FROM clean_bars)
+SELECT symbol, ts, {", ".join(
+    f"list_reduce(xs, lambda acc, x: (1 - {2.0 / (p + 1)!r}) * acc + {2.0 / (p + 1)!r} * x) AS ema_{p}, "
+    f"close / NULLIF(list_reduce(xs, lambda acc, x: (1 - {2.0 / (p + 1)!r}) * acc + {2.0 / (p + 1)!r} * x), 0) AS ema_ratio_{p}"
+    for p in T.PERIODS)}
+FROM s"""

@@ -37,3 +37,42 @@ def ingest_bars(spark, data_dir, out_dir: str | None = None):
     B.quarantined_rows(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     clean = spark.read.parquet(clean_path)
     return clean.select("symbol", "ts", *[F.col(c).cast("double") for c in B.VALUE_COLUMNS])
+
+
+# DuckDB SQL stating the expected results, used as a test oracle over the same tables.
+_NUM = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _parse_sql(c: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({c}), {_NUM}) THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+
+
+FIRST_ARRIVALS_CTE = """first_arrivals AS (
+  SELECT symbol, ts, open, high, low, close, volume, file_name, line_no, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY ingested_at, file_name, line_no) AS rn
+    FROM (SELECT upper(trim(symbol)) AS symbol, ts, open, high, low, close, volume, file_name, line_no, ingested_at FROM price_bars)
+  ) WHERE rn = 1
+)"""
+
+PARSED_CTE = f"""parsed AS (
+  SELECT symbol, ts, {_parse_sql('open')} AS open, {_parse_sql('high')} AS high, {_parse_sql('low')} AS low,
+         {_parse_sql('close')} AS close, {_parse_sql('volume')} AS volume
+  FROM first_arrivals
+)"""
+
+CLEAN_BARS_CTE = f"""{FIRST_ARRIVALS_CTE},
+{PARSED_CTE},
+clean_bars AS (
+  SELECT * FROM parsed
+  WHERE isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND isfinite(volume)
+)"""
+
+DEDUP_BARS_SQL = f"WITH {FIRST_ARRIVALS_CTE} SELECT * FROM first_arrivals"
+
+CLEAN_BAR_COUNTS_SQL = f"""WITH {FIRST_ARRIVALS_CTE}, {PARSED_CTE}
+SELECT symbol, count(*)::BIGINT AS n_in,
+       count(*) FILTER (WHERE isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND isfinite(volume))::BIGINT AS n_kept,
+       (count(*) - count(*) FILTER (WHERE isfinite(open) AND isfinite(high) AND isfinite(low) AND isfinite(close) AND isfinite(volume)))::BIGINT AS n_dropped
+FROM parsed GROUP BY symbol"""
+
+CLEAN_BARS_SQL = f"WITH {CLEAN_BARS_CTE} SELECT * FROM clean_bars"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from panelcast.jobs.ingest import CLEAN_BARS_CTE as _CB
 from panelcast.operators import forecasts as FC
 from panelcast.operators import prepare as P
 from panelcast.operators import splits as SP
@@ -110,3 +111,59 @@ def purged_folds(spark, data_dir):
 def tuning_folds(spark, data_dir):
     """Expanding fold bounds for scoring hyperparameter trials per instrument."""
     return SP.tuning_bounds(_sizes(spark, data_dir), ["symbol"])
+
+
+# DuckDB SQL stating the expected results (test oracles).
+FORWARD_TARGET_SQL = f"""WITH {_CB}
+SELECT symbol, ts, lead(close) OVER (PARTITION BY symbol ORDER BY ts) / NULLIF(close, 0) - 1 AS label FROM clean_bars"""
+
+TEMPORAL_SPLIT_SQL = f"""WITH {_CB}, s AS (
+  SELECT symbol, ts, (row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1)::BIGINT AS idx, count(*) OVER (PARTITION BY symbol) AS n FROM clean_bars)
+SELECT symbol, ts, idx,
+  CASE WHEN idx < floor(n * CAST(0.7 AS DOUBLE)) THEN 'train'
+       WHEN idx >= floor(n * CAST(0.7 AS DOUBLE)) + 10 AND idx < floor(n * CAST(0.85 AS DOUBLE)) THEN 'validation'
+       WHEN idx >= floor(n * CAST(0.85 AS DOUBLE)) + 10 THEN 'test' ELSE 'embargo' END AS split
+FROM s"""
+
+SANITIZE_SQL = """SELECT forecast_id, CASE WHEN isfinite(predicted_return) THEN predicted_return ELSE 0.0 END AS value,
+  coalesce(isfinite(predicted_return), false) AS complete FROM forecasts"""
+
+_RETURNS_CTE = f"""{_CB}, rets AS (
+  SELECT symbol, ts, volume, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS r FROM clean_bars)"""
+
+SCALE_MINMAX_SQL = f"""WITH {_RETURNS_CTE}, st AS (
+  SELECT symbol, min(r) AS rlo, max(r) - min(r) AS rs, min(volume) AS vlo, max(volume) - min(volume) AS vs FROM rets GROUP BY symbol)
+SELECT symbol, ts, (r - rlo) / CASE WHEN rs = 0 OR rs IS NULL THEN 1 ELSE rs END AS r_scaled,
+  (volume - vlo) / CASE WHEN vs = 0 OR vs IS NULL THEN 1 ELSE vs END AS volume_scaled
+FROM rets JOIN st USING (symbol)"""
+
+SCALE_STANDARD_SQL = f"""WITH {_RETURNS_CTE}, st AS (
+  SELECT symbol, avg(r) AS rm, stddev_pop(r) AS rs, avg(volume) AS vm, stddev_pop(volume) AS vs FROM rets GROUP BY symbol)
+SELECT symbol, ts, (r - rm) / CASE WHEN rs = 0 OR rs IS NULL THEN 1 ELSE rs END AS r_scaled,
+  (volume - vm) / CASE WHEN vs = 0 OR vs IS NULL THEN 1 ELSE vs END AS volume_scaled
+FROM rets JOIN st USING (symbol)"""
+
+SCALE_ROBUST_SQL = f"""WITH {_RETURNS_CTE}, st AS (
+  SELECT symbol, quantile_cont(r, 0.5) AS rm, quantile_cont(r, 0.75) - quantile_cont(r, 0.25) AS rs,
+         quantile_cont(volume, 0.5) AS vm, quantile_cont(volume, 0.75) - quantile_cont(volume, 0.25) AS vs FROM rets GROUP BY symbol)
+SELECT symbol, ts, (r - rm) / CASE WHEN rs = 0 OR rs IS NULL THEN 1 ELSE rs END AS r_scaled,
+  (volume - vm) / CASE WHEN vs = 0 OR vs IS NULL THEN 1 ELSE vs END AS volume_scaled
+FROM rets JOIN st USING (symbol)"""
+
+CLIP_OUTLIERS_SQL = f"""WITH {_RETURNS_CTE}, st AS (
+  SELECT symbol, avg(r) AS rm, coalesce(NULLIF(stddev_samp(r), 0), 1) AS rs, avg(volume) AS vm, coalesce(NULLIF(stddev_samp(volume), 0), 1) AS vs FROM rets GROUP BY symbol)
+SELECT symbol, ts, CASE WHEN r IS NOT NULL THEN least(greatest(r, rm - 5 * rs), rm + 5 * rs) END AS r_clipped,
+  CASE WHEN volume IS NOT NULL THEN least(greatest(volume, vm - 5 * vs), vm + 5 * vs) END AS volume_clipped
+FROM rets JOIN st USING (symbol)"""
+
+WALK_FORWARD_FOLDS_SQL = f"""WITH {_CB}, n AS (SELECT symbol, count(*) AS n, floor((count(*) - 252) / 5) AS t FROM clean_bars GROUP BY symbol),
+f AS (SELECT symbol, n, t, unnest(range(5)) AS fold FROM n),
+b AS (SELECT symbol, fold::INT AS fold, 0::BIGINT AS tr_lo, (252 + fold * t)::BIGINT AS tr_hi, (252 + fold * t + 10)::BIGINT AS te_lo,
+             least(252 + fold * t + 10 + t, n)::BIGINT AS te_hi FROM f)
+SELECT symbol, fold, 'train' AS role, tr_lo AS lo, tr_hi AS hi FROM b WHERE te_hi > te_lo
+UNION ALL SELECT symbol, fold, 'test', te_lo, te_hi FROM b WHERE te_hi > te_lo"""
+
+TUNING_FOLDS_SQL = f"""WITH {_CB}, n AS (SELECT symbol, floor(count(*) / 6) AS s FROM clean_bars GROUP BY symbol),
+f AS (SELECT symbol, s, unnest(range(5)) AS fold FROM n WHERE s > 0)
+SELECT symbol, fold::INT AS fold, 'train' AS role, 0::BIGINT AS lo, ((fold + 1) * s)::BIGINT AS hi FROM f
+UNION ALL SELECT symbol, fold::INT, 'validation', ((fold + 1) * s)::BIGINT, ((fold + 2) * s)::BIGINT FROM f"""

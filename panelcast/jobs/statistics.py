@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from panelcast.jobs.ingest import CLEAN_BARS_CTE as _CB
 from panelcast.operators import statistical as S
 from panelcast.sources.bars import load_indexed_bars
 
@@ -78,3 +79,16 @@ def vol_of_vol(spark, data_dir):
 def statistical_all(spark, data_dir):
     """All 44 rolling statistical columns in one job."""
     return statistic_job(spark, data_dir, *S.FEATURES)
+
+
+# DuckDB SQL stating the expected result of the rolling moments (test oracle).
+def _moment_cols(w: int) -> str:
+    f = f"OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN {w - 1} PRECEDING AND CURRENT ROW)"
+    m = f"CASE WHEN count(r) {f} = {w} THEN avg(r) {f} END"
+    s = f"CASE WHEN count(r) {f} = {w} THEN stddev_samp(r) {f} END"
+    return f"{m} AS return_mean_{w}, {s} AS return_std_{w}, {s} / (abs({m}) + 1e-10) AS return_cv_{w}"
+
+
+ROLLING_MOMENTS_SQL = f"""WITH {_CB}, rets AS (
+  SELECT symbol, ts, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS r FROM clean_bars)
+SELECT symbol, ts, {", ".join(_moment_cols(w) for w in S.WINDOWS)} FROM rets"""
