@@ -14,7 +14,7 @@ from panelcast.operators import prepare as P
 from panelcast.operators import splits as SP
 from panelcast.operators import technical as TA
 from panelcast.plans import layout as L
-from panelcast.session import work_path
+from panelcast.session import cut_lineage, work_path
 from panelcast.sources.bars import load_indexed_bars
 
 TECH = TA.technical_columns()
@@ -62,9 +62,9 @@ def preprocess(spark, data_dir):
 
 def train_evaluate(spark, data_dir):
     """Per instrument: preprocessing and ridge fitted on train rows only, metrics on train, validation and test."""
-    rows = aligned_technical(spark, data_dir).filter(F.col("split") != "embargo")
+    rows = cut_lineage(aligned_technical(spark, data_dir).filter(F.col("split") != "embargo"))
     stats = M.fit_preprocess(rows.filter(F.col("split") == "train"), ["symbol"], TECH)
-    prepped = M.apply_preprocess(rows, stats, ["symbol"], TECH)
+    prepped = cut_lineage(M.apply_preprocess(rows, stats, ["symbol"], TECH))
     fits = M.fit_ridge(prepped.filter(F.col("split") == "train"), ["symbol"], TECH)
     scored = M.predict(prepped, fits, ["symbol"], TECH, "p").withColumnRenamed("label", "y")
     m = M.split_metrics(scored.select("symbol", "split", L.IDX, "p", "y"), ["symbol"], "split")
@@ -73,7 +73,7 @@ def train_evaluate(spark, data_dir):
 
 def _cv_rows(spark, data_dir):
     rows = aligned_technical(spark, data_dir)
-    return rows.select("symbol", "ts", L.IDX, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in TECH], "label")
+    return cut_lineage(rows).select("symbol", "ts", L.IDX, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in TECH], "label")
 
 
 def walk_forward_cv(spark, data_dir):

@@ -116,10 +116,13 @@ def _nearest(df: DataFrame, lay: L.Layout, x: str) -> DataFrame:
     keys = list(lay.keys)
     pt = F.when(F.col(x).isNotNull(), F.struct(F.col(L.IDX).alias("i"), F.col(x).alias("v")))
     w = lay.w
+    # Both directions are running frames (the second over descending positions):
+    # a frame that runs to the end of the partition would be re-aggregated per row.
+    desc = Window.partitionBy(*keys, L.BLK).orderBy(F.col(L.IDX).desc())
     df = df.select(
         "*",
         F.last(pt, True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_b_loc"),
-        F.first(pt, True).over(w.rowsBetween(0, Window.unboundedFollowing)).alias("_a_loc"),
+        F.last(pt, True).over(desc.rowsBetween(Window.unboundedPreceding, 0)).alias("_a_loc"),
     )
     blocks = df.groupBy(*keys, L.BLK).agg(
         F.max_by(pt, F.when(pt.isNotNull(), F.col(L.IDX))).alias("_last"),
@@ -245,8 +248,9 @@ def fill_columns(df: DataFrame, keys: Sequence[str], cols: Sequence[str], backwa
 
     def fn(f, lay):
         w = lay.w
+        desc = Window.partitionBy(*keys, L.BLK).orderBy(F.col(L.IDX).desc())
         before = {c: F.last(F.col(c), True).over(w.rowsBetween(Window.unboundedPreceding, 0)) for c in cols}
-        after = {c: F.first(F.col(c), True).over(w.rowsBetween(0, Window.unboundedFollowing)) for c in cols}
+        after = {c: F.last(F.col(c), True).over(desc.rowsBetween(Window.unboundedPreceding, 0)) for c in cols}
         f = f.select("*", *[e.alias(f"_fb_{i}") for i, e in enumerate(before.values())], *[e.alias(f"_fa_{i}") for i, e in enumerate(after.values())])
         i_of = F.col(L.IDX)
         blocks = f.groupBy(*keys, L.BLK).agg(

@@ -4,11 +4,12 @@
 zero close). Every statistic covers the current and the previous ``w - 1``
 values of ``r`` and is NULL unless all ``w`` values are present.
 
-Moments, quantiles, correlations and ratios are JVM window aggregates on the
-block layout (one look-back copy of 100 rows per block). Approximate entropy,
-binned Shannon entropy and the Hurst estimate need the window's values as a
-whole; they run in one Arrow-batched pandas function over the window arrays,
-vectorised across rows.
+Moments, correlations and ratios are JVM window aggregates on the block
+layout (one look-back copy of 100 rows per block). Statistics that need the
+window's values as a whole (quantiles, VaR/CVaR, approximate entropy, binned
+Shannon entropy, the Hurst estimate) run in one Arrow-batched function over
+the 20- and 50-row window arrays, vectorised across rows with NumPy; only
+the requested statistics are computed.
 """
 
 from __future__ import annotations
@@ -75,21 +76,26 @@ def statistical_columns(features: Iterable[str] = FEATURES, windows: Sequence[in
 
 
 def _approx_entropy(x: np.ndarray) -> np.ndarray:
-    """|phi_2 - phi_3| for each row of x (rows x w), tolerance 0.2 * population deviation."""
+    """|phi_2 - phi_3| for each row of x (rows x w), tolerance 0.2 * population deviation.
+
+    The pairwise distances of single values are computed once per row; the
+    distance of two runs of length m is the largest of m shifted diagonals.
+    """
     n, w = x.shape
     tol = 0.2 * x.std(axis=1)
-    phi = {}
-    for m in (2, 3):
-        k = w - m + 1
-        runs = np.stack([x[:, t : t + k] for t in range(m)], axis=2)  # rows x k x m
-        counts = np.zeros(n)
-        step = max(1, 4_000_000 // max(1, k * k * m))
-        for s in range(0, n, step):
-            r = runs[s : s + step]
-            dist = np.abs(r[:, :, None, :] - r[:, None, :, :]).max(axis=3)
-            counts[s : s + step] = (dist <= tol[s : s + step, None, None]).sum(axis=(1, 2))
-        phi[m] = np.log(counts / k + EPS)
-    out = np.abs(phi[2] - phi[3])
+    out = np.empty(n)
+    step = max(1, 2_000_000 // (w * w))
+    for s in range(0, n, step):
+        xs = x[s : s + step]
+        t = tol[s : s + step, None, None]
+        d = np.abs(xs[:, :, None] - xs[:, None, :])
+        d2 = np.maximum(d[:, :-1, :-1], d[:, 1:, 1:])
+        d3 = np.maximum(d2[:, :-1, :-1], d[:, 2:, 2:])
+        c2 = (d2 <= t).sum(axis=(1, 2))
+        c3 = (d3 <= t).sum(axis=(1, 2))
+        phi2 = np.log(c2 / (w - 1) + EPS)
+        phi3 = np.log(c3 / (w - 2) + EPS)
+        out[s : s + step] = np.abs(phi2 - phi3)
     return np.where(tol == 0, 0.0, out)
 
 
@@ -104,13 +110,11 @@ def _shannon_entropy(x: np.ndarray, bins: int = 10) -> np.ndarray:
     idx = np.clip(idx, 0, bins - 1)
     # Align with edges lo + k * span / bins, each bin closed on the left.
     step = (safe / bins)[:, None]
-    edges_lo = lo[:, None] + idx * step
-    edges_hi = lo[:, None] + (idx + 1) * step
-    idx = np.where(x < edges_lo, idx - 1, idx)
-    idx = np.where((x >= edges_hi) & (idx < bins - 1), idx + 1, idx)
+    idx = np.where(x < lo[:, None] + idx * step, idx - 1, idx)
+    idx = np.where((x >= lo[:, None] + (idx + 1) * step) & (idx < bins - 1), idx + 1, idx)
     idx = np.clip(idx, 0, bins - 1)
-    counts = np.zeros((n, bins))
-    np.add.at(counts, (np.repeat(np.arange(n), w), idx.ravel()), 1.0)
+    flat = (np.arange(n)[:, None] * bins + idx).ravel()
+    counts = np.bincount(flat, minlength=n * bins).reshape(n, bins)
     f = counts / w
     with np.errstate(divide="ignore", invalid="ignore"):
         ent = -np.where(f > 0, f * np.log2(np.where(f > 0, f, 1.0)), 0.0).sum(axis=1)
@@ -128,37 +132,106 @@ def _hurst(x: np.ndarray) -> np.ndarray:
     return np.where(s > 0, h, 0.5)
 
 
-ARRAY_STATS = T.StructType(
-    [
-        T.StructField("approx_entropy_20", T.DoubleType()),
-        T.StructField("approx_entropy_50", T.DoubleType()),
-        T.StructField("shannon_entropy_20", T.DoubleType()),
-        T.StructField("shannon_entropy_50", T.DoubleType()),
-        T.StructField("hurst_50", T.DoubleType()),
-    ]
-)
-
-
-def _stack(series: pd.Series, w: int) -> tuple[np.ndarray, np.ndarray]:
-    ok = series.map(lambda a: a is not None and len(a) == w).to_numpy(dtype=bool)
-    mat = np.array([np.asarray(a, dtype=float) for a in series[ok]]).reshape(-1, w)
-    return ok, mat
-
-
-@F.pandas_udf(ARRAY_STATS)
-def _array_stats(r20: pd.Series, r50: pd.Series) -> pd.DataFrame:
-    n = len(r20)
-    out = {name: np.full(n, np.nan) for name in ARRAY_STATS.fieldNames()}
-    ok20, m20 = _stack(r20, 20)
-    ok50, m50 = _stack(r50, 50)
-    if ok20.any():
-        out["approx_entropy_20"][ok20] = _approx_entropy(m20)
-        out["shannon_entropy_20"][ok20] = _shannon_entropy(m20)
-    if ok50.any():
-        out["approx_entropy_50"][ok50] = _approx_entropy(m50)
-        out["shannon_entropy_50"][ok50] = _shannon_entropy(m50)
-        out["hurst_50"][ok50] = _hurst(m50)
-    return pd.DataFrame(out)
+def _quantile_stats(x: np.ndarray) -> dict[str, np.ndarray]:
+    """Linear-interpolation quantiles of each row: IQR, tail ratio, 5% VaR and CVaR."""
+    n, w = x.shape
+    srt = np.sort(x, axis=1)
+
+    def q(p: float) -> np.ndarray:
+        pos = p * (w - 1)
+        lo = int(math.floor(pos))
+        hi = min(lo + 1, w - 1)
+        return srt[:, lo] + (pos - lo) * (srt[:, hi] - srt[:, lo])
+
+    q05, q25, q75, q95 = q(0.05), q(0.25), q(0.75), q(0.95)
+    tail = x <= q05[:, None]
+    cvar = (x * tail).sum(axis=1) / tail.sum(axis=1)
+    return {"iqr": q75 - q25, "tail_ratio": np.abs(q95) / (np.abs(q05) + EPS), "var_5pct": q05, "cvar_5pct": cvar}
+
+
+# Output fields of the window-array function: (name, family, window).
+ARRAY_FIELDS = [
+    *[(f"return_{k}_{w}", "rolling_shape", w) for w in WINDOWS for k in ("skew", "kurt")],
+    ("iqr_20", "rolling_iqr", 20), ("iqr_50", "rolling_iqr", 50),
+    ("tail_ratio_20", "tail_ratio", 20), ("tail_ratio_50", "tail_ratio", 50),
+    ("var_5pct_20", "rolling_var_cvar", 20), ("cvar_5pct_20", "rolling_var_cvar", 20),
+    ("var_5pct_50", "rolling_var_cvar", 50), ("cvar_5pct_50", "rolling_var_cvar", 50),
+    ("approx_entropy_20", "approx_entropy", 20), ("approx_entropy_50", "approx_entropy", 50),
+    ("shannon_entropy_20", "shannon_entropy", 20), ("shannon_entropy_50", "shannon_entropy", 50),
+    ("hurst_50", "hurst", 50),
+]
+ARRAY_FAMILIES = {f for _, f, _ in ARRAY_FIELDS}
+
+
+def _shape(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bias-corrected skewness and excess kurtosis of each row (0 and -3 for constant rows)."""
+    n = x.shape[1]
+    d = x - x.mean(axis=1, keepdims=True)
+    m2 = (d * d).mean(axis=1)
+    m3 = (d * d * d).mean(axis=1)
+    m4 = (d * d * d * d).mean(axis=1)
+    const = x.max(axis=1) == x.min(axis=1)
+    safe = np.where(const, 1.0, m2)
+    g1 = m3 / safe**1.5
+    g2 = m4 / (safe * safe) - 3.0
+    skew = g1 * math.sqrt(n * (n - 1)) / (n - 2) if n > 2 else np.full(len(x), np.nan)
+    kurt = ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)) if n > 3 else np.full(len(x), np.nan)
+    return np.where(const, 0.0, skew), np.where(const, -3.0, kurt)
+
+
+def _windows(series: pd.Series, width: int) -> np.ndarray:
+    """Window arrays (NULL values as NaN, oldest first) left-padded with NaN to ``width`` columns."""
+    out = np.full((len(series), width), np.nan)
+    vals = series.to_numpy()
+    lens = np.fromiter((0 if a is None else len(a) for a in vals), dtype=np.int64, count=len(vals))
+    full = lens == width
+    if full.any():
+        out[full] = np.stack(vals[full]).astype(float)
+    for i in np.where((lens > 0) & ~full)[0]:
+        a = np.asarray(vals[i], dtype=float)
+        out[i, width - len(a):] = a
+    return out
+
+
+def array_stats_udf(families: set[str], width: int):
+    """An Arrow function of the trailing window arrays returning the requested statistics.
+
+    The input holds up to ``width`` trailing returns (NULL as NaN); a
+    statistic over w rows uses the last w and is NULL unless all w are present.
+    """
+    fields = [(n, f, w) for n, f, w in ARRAY_FIELDS if f in families]
+    schema = T.StructType([T.StructField(n, T.DoubleType()) for n, _, _ in fields])
+    windows = sorted({w for _, _, w in fields})
+
+    def compute(arrays: pd.Series) -> pd.DataFrame:
+        n = len(arrays)
+        out = {name: np.full(n, np.nan) for name, _, _ in fields}
+        mat = _windows(arrays, width)
+        for w in windows:
+            want = {f for _, f, ww in fields if ww == w}
+            sub = mat[:, width - w :]
+            ok = ~np.isnan(sub).any(axis=1)
+            if not ok.any():
+                continue
+            m = sub[ok]
+            vals: dict[str, np.ndarray] = {}
+            if "rolling_shape" in want:
+                vals[f"return_skew_{w}"], vals[f"return_kurt_{w}"] = _shape(m)
+            if want & {"rolling_iqr", "tail_ratio", "rolling_var_cvar"}:
+                for k, v in _quantile_stats(m).items():
+                    vals[f"{k}_{w}"] = v
+            if "approx_entropy" in want:
+                vals[f"approx_entropy_{w}"] = _approx_entropy(m)
+            if "shannon_entropy" in want:
+                vals[f"shannon_entropy_{w}"] = _shannon_entropy(m)
+            if "hurst" in want:
+                vals[f"hurst_{w}"] = _hurst(m)
+            for name, _, ww in fields:
+                if ww == w and name in vals:
+                    out[name][ok] = vals[name]
+        return pd.DataFrame(out, columns=[f[0] for f in fields])
+
+    return F.pandas_udf(compute, schema), [f[0] for f in fields]
 
 
 # ---------------------------------------------------------------------------
@@ -186,16 +259,6 @@ def _window_stage(df: DataFrame, lay: L.Layout, feats: set[str], windows: Sequen
             out[f"return_mean_{w}"] = m
             out[f"return_std_{w}"] = s_
             out[f"return_cv_{w}"] = div(s_, F.abs(m) + EPS)
-    if "rolling_shape" in feats:
-        for w in windows:
-            n = float(w)
-            const = W.over(F.max(r), w) == W.over(F.min(r), w)
-            g1, g2 = W.over(F.skewness(r), w), W.over(F.kurtosis(r), w)
-            guard = W.over(F.count(r), w) == w
-            skew = F.when(const, F.lit(0.0)).otherwise(g1 * math.sqrt(n * (n - 1)) / (n - 2))
-            kurt = F.when(const, F.lit(-3.0)).otherwise(((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
-            out[f"return_skew_{w}"] = F.when(guard, skew)
-            out[f"return_kurt_{w}"] = F.when(guard, kurt)
     if "rolling_autocorr" in feats:
         guard = W.over(F.count(r), 50) == 50
         acs = {}
@@ -205,29 +268,14 @@ def _window_stage(df: DataFrame, lay: L.Layout, feats: set[str], windows: Sequen
             acs[k] = F.when(guard, ac)
             out[f"autocorr_lag{k}_50"] = acs[k]
         out["pacf_diff_1_5"] = acs[1] - acs[5]
-    if feats & {"rolling_iqr", "tail_ratio", "rolling_var_cvar"}:
-        for w in (20, 50):
-            q = W.full(F.percentile(r, F.array(*[F.lit(x) for x in (0.05, 0.25, 0.75, 0.95)])), r, w)
-            if "rolling_iqr" in feats:
-                out[f"iqr_{w}"] = q[2] - q[1]
-            if "tail_ratio" in feats:
-                out[f"tail_ratio_{w}"] = div(F.abs(q[3]), F.abs(q[0]) + EPS)
-            if "rolling_var_cvar" in feats:
-                v = q[0]
-                tail = F.filter(W.over(F.collect_list(r), w), lambda x: x <= v)
-                out[f"var_5pct_{w}"] = v
-                out[f"cvar_5pct_{w}"] = F.when(v.isNotNull(), div(F.aggregate(tail, F.lit(0.0), lambda a, x: a + x), F.size(tail)))
     if "positive_ratio" in feats:
         for w in (20, 50):
             out[f"pos_ratio_{w}"] = W.full(F.avg((r > 0).cast("double")), r, w)
-    if feats & {"approx_entropy", "shannon_entropy", "hurst"}:
-        arrs = _array_stats(
-            F.when(W.over(F.count(r), 20) == 20, W.over(F.collect_list(r), 20)),
-            F.when(W.over(F.count(r), 50) == 50, W.over(F.collect_list(r), 50)),
-        )
-        for name in ARRAY_STATS.fieldNames():
-            if name.rsplit("_", 1)[0] in feats:
-                out[name] = arrs[name]
+    array_feats = feats & ARRAY_FAMILIES
+    if array_feats:
+        width = max(w for _, f, w in ARRAY_FIELDS if f in array_feats and (f != "rolling_shape" or w in windows))
+        udf, arr_names = array_stats_udf(array_feats, width)
+        arrs = udf(W.over(F.collect_list(F.coalesce(r, F.lit(float("nan")))), width))
     if "variance_ratio" in feats:
         for s_, l_ in ((5, 20), (10, 50)):
             vs, vl = W.full(F.var_samp(r), r, s_), W.full(F.var_samp(r), r, l_)
@@ -242,9 +290,8 @@ def _window_stage(df: DataFrame, lay: L.Layout, feats: set[str], windows: Sequen
     if "vol_of_vol" in feats:
         out["_s20"] = W.full(F.stddev_samp(r), r, 20)
     df = W.apply(df)
-    if "approx_entropy" in feats or "shannon_entropy" in feats or "hurst" in feats:
+    if array_feats:
         # Evaluate the Arrow function once and read its fields.
-        arr_names = [n for n in ARRAY_STATS.fieldNames() if n in out]
         df = df.withColumn("_arr", arrs)
         for n in arr_names:
             out[n] = F.col("_arr")[n]
