@@ -1,7 +1,9 @@
 """Exact grouped quantiles with linear interpolation, without buffering a whole group.
 
 ``percentile`` keeps every value of a group in one task's memory, which fails
-when one key holds a large share of the rows. ``exact_quantiles`` instead:
+when one key holds a large share of the rows. ``exact_quantiles`` counts the
+groups first: when every group is within ``DIRECT_MAX_ROWS`` it ranks each
+group directly; otherwise it:
 
 1. per group, counts the values and asks ``percentile_approx`` for values
    just below and just above each target rank (its rank error is at most
@@ -23,6 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+# Groups up to this many values are ranked directly in one task.
+DIRECT_MAX_ROWS = 2_000_000
 
 
 def exact_quantiles(
@@ -33,12 +37,20 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """One row per group: ``keys``, ``n`` and one column per probability (NULL values ignored)."""
+    """One row per group: ``keys``, ``n`` and one column per probability (NULL values ignored).
+
+    Groups are first counted; if none exceeds ``DIRECT_MAX_ROWS`` (a bound on
+    what one task sorts), each group is ranked directly. Otherwise the banded
+    method below bounds the rows any task ranks.
+    """
     keys = list(keys)
     names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
     x = F.col(value)
     vals = df.select(*keys, x.alias("_x")).filter(F.col("_x").isNotNull())
     counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.agg(F.max("n")).first()[0] or 0
+    if largest <= DIRECT_MAX_ROWS:
+        return _direct(vals, keys, probs, names)
     n = F.col("n").cast("double")
     margin = 2.0 * n / accuracy + 2.0
     targets = []
@@ -88,3 +100,26 @@ def _grid(accuracy: int) -> list[float]:
     """Percentages at which bounds are read: 0, 1/m, ..., 1 with m = accuracy / 4."""
     m = max(4, accuracy // 4)
     return [i / m for i in range(m + 1)]
+
+
+def _direct(vals: DataFrame, keys: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Rank every group (each within the size bound) and interpolate between order statistics."""
+    w = Window.partitionBy(*keys).orderBy("_x")
+    ranked = vals.select(*keys, "_x", (F.row_number().over(w) - 1).alias("_rank"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("n"))
+    nd = F.col("n").cast("double") - 1
+    wanted = None
+    for p in probs:
+        t = F.lit(float(p)) * nd
+        hit = (F.col("_rank") == F.floor(t)) | (F.col("_rank") == F.ceil(t))
+        wanted = hit if wanted is None else wanted | hit
+    picked = ranked.filter(wanted)
+    aggs = []
+    for i, p in enumerate(probs):
+        t = F.lit(float(p)) * nd
+        aggs += [
+            F.max(F.when(F.col("_rank") == F.floor(t), F.col("_x"))).alias(f"_lo{i}"),
+            F.max(F.when(F.col("_rank") == F.ceil(t), F.col("_x"))).alias(f"_hi{i}"),
+            F.first(t - F.floor(t)).alias(f"_f{i}"),
+        ]
+    g = picked.groupBy(*keys, "n").agg(*aggs)
+    return g.select(*keys, "n", *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(nm) for i, nm in enumerate(names)])

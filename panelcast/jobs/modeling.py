@@ -26,17 +26,16 @@ def _positions(rows: DataFrame) -> DataFrame:
 
 
 def aligned_small(spark, data_dir) -> DataFrame:
-    """align_dataset rows with positions among aligned rows and their temporal split."""
-    rows = _positions(P.aligned_dataset(load_indexed_bars(spark, data_dir)))
-    return SP.temporal_split(rows)
+    """align_dataset rows with positions among labelled rows and their temporal split."""
+    return SP.temporal_split(P.aligned_dataset(load_indexed_bars(spark, data_dir)))
 
 
 def aligned_technical(spark, data_dir) -> DataFrame:
-    """All 89 technical columns with the next-bar label, rows with a label, positions and split."""
-    tech = technical_table(spark, data_dir)
-    labels = FC.forward_labels(load_indexed_bars(spark, data_dir)).select("symbol", "ts", "label")
-    rows = tech.join(labels, ["symbol", "ts"]).filter(F.col("label").isNotNull()).drop("close")
-    return SP.temporal_split(_positions(rows))
+    """All 89 technical columns with the next-bar label, rows with a label, positions among them and split."""
+    tech = technical_table(spark, data_dir).drop(L.IDX, "close")
+    bars = load_indexed_bars(spark, data_dir).filter(F.col("label").isNotNull())
+    split = SP.temporal_split(bars.select("symbol", "ts", "label", F.col("label_idx").alias(L.IDX)))
+    return tech.join(split, ["symbol", "ts"])
 
 
 def ridge_forecast(spark, data_dir):

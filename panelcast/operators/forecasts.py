@@ -45,6 +45,8 @@ def forward_labels(bars: DataFrame, horizon: int = 1, keys: Sequence[str] = ("sy
     bars of a series and where the close is 0.
     """
     keys = list(keys)
+    if horizon == 1 and "label" in bars.columns:
+        return bars.select(*keys, "ts", L.IDX, "close", "label")
     df = bars.select(*keys, "ts", L.IDX, "close")
     if horizon == 0:
         return df.withColumn("label", F.col("close"))

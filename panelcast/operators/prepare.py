@@ -178,17 +178,23 @@ ALIGN_FEATURES = ("rsi_14", "sma_ratio_21", "volatility_20", "return_mean_20")
 
 
 def aligned_dataset(bars: DataFrame, horizon: int = 1) -> DataFrame:
-    """symbol, ts, idx (of the bar), the four model features and the next-bar label; rows with a label only."""
+    """symbol, ts, idx, the four model features and the next-bar label; rows with a label only.
+
+    ``idx`` is the row's position among the instrument's labelled rows (taken
+    from the clean bar table when it carries ``label_idx``).
+    """
     from panelcast.operators import forecasts as FC
     from panelcast.operators import statistical as ST
     from panelcast.operators import technical as TA
 
     tech = TA.technical_features(bars, ["sma", "rsi", "hist_volatility"], periods=(21,), keep=(L.IDX, "close"))
-    both = ST.statistical_features(tech, ["rolling_moments"], windows=(20,), keep=("rsi_14", "sma_ratio_21", "volatility_20", L.IDX))
-    labels = FC.forward_labels(bars, horizon).select("symbol", "ts", "label")
-    return both.join(labels, ["symbol", "ts"]).filter(F.col("label").isNotNull()).select(
-        "symbol", "ts", L.IDX, *ALIGN_FEATURES, "label"
-    )
+    both = ST.statistical_features(tech, ["rolling_moments"], windows=(20,), keep=("rsi_14", "sma_ratio_21", "volatility_20"))
+    if horizon == 1 and "label_idx" in bars.columns:
+        labels = bars.select("symbol", "ts", "label", F.col("label_idx").alias(L.IDX))
+        return both.join(labels.filter(F.col("label").isNotNull()), ["symbol", "ts"]).select("symbol", "ts", L.IDX, *ALIGN_FEATURES, "label")
+    labels = FC.forward_labels(bars, horizon).select("symbol", "ts", "label").filter(F.col("label").isNotNull())
+    rows = both.join(labels, ["symbol", "ts"]).select("symbol", "ts", *ALIGN_FEATURES, "label")
+    return L.index_rows(rows, ["symbol"], ["ts"]).select("symbol", "ts", L.IDX, *ALIGN_FEATURES, "label")
 
 
 def sequence_windows(rows: DataFrame, features: Sequence[str] = ALIGN_FEATURES, length: int = 60, keys: Sequence[str] = ("symbol",)) -> DataFrame:
@@ -198,7 +204,8 @@ def sequence_windows(rows: DataFrame, features: Sequence[str] = ALIGN_FEATURES,
     series have no window and are left out.
     """
     keys = list(keys)
-    idx_rows = L.index_rows(rows.drop(L.IDX) if L.IDX in rows.columns else rows, keys, ["ts"])
+    # Rows must carry dense positions ``idx`` within each series.
+    idx_rows = rows if L.IDX in rows.columns else L.index_rows(rows, keys, ["ts"])
     vec = F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features])
 
     def fn(f, lay):
@@ -215,7 +222,7 @@ def sequence_scores(rows: DataFrame, scorer, features: Sequence[str] = ALIGN_FEA
     Rows without a full window (the first ``length`` of a series) get NULL.
     """
     keys = list(keys)
-    idx_rows = L.index_rows(rows.drop(L.IDX) if L.IDX in rows.columns else rows, keys, ["ts"])
+    idx_rows = rows if L.IDX in rows.columns else L.index_rows(rows, keys, ["ts"])
     vec = F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features])
 
     def fn(f, lay):

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from panelcast.functions.numeric import parse_decimal
 from panelcast.plans import layout as L
-from panelcast.session import materialized
+from panelcast.session import cut_lineage, materialized
 
 VALUE_COLUMNS = ("open", "high", "low", "close", "volume")
 
@@ -132,20 +132,46 @@ def indexed_bars(raw: DataFrame, num_partitions: int | None = None) -> DataFrame
     return L.index_bucketed(valid, ["symbol"], ["ts"])
 
 
+def with_labels(bars: DataFrame) -> DataFrame:
+    """Add ``label`` (next bar's close over this close, minus 1) and ``label_idx``.
+
+    ``label_idx`` is the row's position among the instrument's rows that have
+    a label (NULL where the label is NULL). Both come from the block layout:
+    a look-ahead copy of one row per block, and a running count with carries.
+    """
+    from panelcast.functions.numeric import div
+
+    def lead(f, lay):
+        W = L.WindowCols(lay)
+        nxt = W.lead(F.col("close"))
+        f = W.apply(f)
+        return L.WindowCols.drop(f.withColumn("label", div(nxt, F.col("close")) - 1))
+
+    labelled = L.windowed(bars, ["symbol"], lead, ahead=1)
+
+    def count(f, lay):
+        f = L.running(f, lay, {"_nlab": ("sum", F.col("label").isNotNull().cast("long"))})
+        return f.withColumn("label_idx", F.when(F.col("label").isNotNull(), F.col("_nlab") - 1)).drop("_nlab")
+
+    return L.blocked(labelled, ["symbol"], count)
+
+
 def load_indexed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bars with positions, from the stored clean bar table of ``data_dir``.
+    """Clean bars with positions and next-bar labels, from the stored clean bar table of ``data_dir``.
 
     The table is derived once per input (see ``session.materialized``) and
     read back by every job, so feature, model and backtest jobs do not repeat
-    the cleaning. Rows are sorted by (symbol, ts) within files.
+    the cleaning. Columns: symbol, ts, the five values, ``idx``, ``label`` and
+    ``label_idx`` (see ``with_labels``). Rows are sorted by (symbol, ts) within files.
     """
     src = f"{data_dir}/price_bars.parquet"
 
     def build() -> DataFrame:
-        bars = indexed_bars(read_price_bars(spark, src))
-        return bars.select("symbol", "ts", *VALUE_COLUMNS, L.IDX).sortWithinPartitions("symbol", "ts")
+        bars = cut_lineage(indexed_bars(read_price_bars(spark, src)).select("symbol", "ts", *VALUE_COLUMNS, L.IDX))
+        out = with_labels(bars)
+        return out.select("symbol", "ts", *VALUE_COLUMNS, L.IDX, "label", "label_idx").sortWithinPartitions("symbol", "ts")
 
-    return materialized(spark, "clean_bars", src, build)
+    return materialized(spark, "clean_bars", src, build, version="2")
 
 
 def load_clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
