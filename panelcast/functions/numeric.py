@@ -72,18 +72,6 @@ def safe_log(c) -> Column:
     return F.when(c > 0, F.log(c))
 
 
-def skew_corrected(g1, n) -> Column:
-    """Bias-corrected sample skewness from population skewness g1 over n values."""
-    n = lit(n).cast("double")
-    return g1 * F.sqrt(n * (n - 1)) / (n - 2)
-
-
-def kurt_corrected(g2, n) -> Column:
-    """Bias-corrected excess kurtosis from population excess kurtosis g2 over n values."""
-    n = lit(n).cast("double")
-    return ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3))
-
-
 def _reflect(cls: str, method: str, *args: Column) -> Column:
     return F.call_function("try_reflect", F.lit(cls), F.lit(method), *args).cast("double")
 

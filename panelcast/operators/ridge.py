@@ -88,17 +88,6 @@ def ridge_fit(
     return stats.mapInPandas(solve, out_schema)
 
 
-def ridge_predict(df: DataFrame, fits: DataFrame, keys: Sequence[str], features: Sequence[str], out: str = "prediction", prefix: str = "coef_") -> DataFrame:
-    """Join each row to its group's fit and add ``intercept + sum coef * x`` (NULL x as 0)."""
-    keys = list(keys)
-    coef_cols = [F.col(f"{prefix}{f}") for f in features]
-    j = df.join(fits.select(*keys, "intercept", *coef_cols), on=keys, how="inner")
-    pred = F.col("intercept")
-    for f, cc in zip(features, coef_cols):
-        pred = pred + cc * F.coalesce(F.col(f).cast("double"), F.lit(0.0))
-    return j.withColumn(out, pred).drop("intercept", *[f"{prefix}{f}" for f in features])
-
-
 def ridge_fit_long(rows: DataFrame, keys: Sequence[str], member: str, value: str, label: str, alpha: float = 1.0, min_rows: int = 2) -> tuple[DataFrame, DataFrame]:
     """Ridge on a long table: one row per (keys, row id ``ts``, member) with the member's value.
 

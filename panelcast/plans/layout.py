@@ -13,7 +13,7 @@ hold a third of all rows. Instead:
 * ``with_halo`` copies the last ``halo`` rows of each block into the next
   block, so bounded look-back windows are exact on a block's own rows;
   ``drop_halo`` removes the copies afterwards.
-* ``running`` and ``exp_scan`` compute prefix quantities (running sums,
+* ``running`` and ``prefix_scan`` compute prefix quantities (running sums,
   products, extremes and exponential averages) block by block and add the
   carry of the earlier blocks from a small per-block table.
 
@@ -192,23 +192,6 @@ def blocked(df: DataFrame, keys: Sequence[str], fn, block_rows: int | None = Non
     return fn(add_blocks(df, lay.block_rows), lay).drop(BLK)
 
 
-def previous_row(df: DataFrame, lay: "Layout", cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Add the previous row's values of ``cols`` on a blocked frame without copies.
-
-    Inside a block this is ``lag``; at a block's first row the value comes from
-    a table with one row per block (its last row), joined on the block number.
-    """
-    keys = list(lay.keys)
-    lasts = df.groupBy(*keys, BLK).agg(
-        *[F.max_by(F.col(c), F.col(IDX)).alias(f"_last_{c}") for c in cols]
-    ).withColumn(BLK, F.col(BLK) + 1)
-    out = df.join(lasts, on=[*keys, BLK], how="left")
-    return out.select(
-        *df.columns,
-        *[F.coalesce(F.lag(F.col(c)).over(lay.w), F.when(F.col(IDX) % lay.block_rows == 0, F.col(f"_last_{c}"))).alias(f"{prefix}{c}") for c in cols],
-    )
-
-
 # ---------------------------------------------------------------------------
 # Prefix quantities with block carries
 # ---------------------------------------------------------------------------
@@ -268,74 +251,6 @@ class ExpSpec:
     seed_first: bool = True
 
 
-def _local_scan(x: np.ndarray, alpha: float) -> np.ndarray:
-    # local_j = sum_{i<=j} alpha * x_i * (1-alpha)^(j-i): an adjust=False average started from 0.
-    padded = pd.Series(np.concatenate([[0.0], x]))
-    return padded.ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
-
-
-def exp_scan(df: DataFrame, lay: Layout, specs: Sequence[ExpSpec]) -> DataFrame:
-    """Exponential averages over each series, exact for any number of blocks.
-
-    Inputs must be non-NULL. Each block runs the recurrence from zero in an
-    Arrow-batched pandas function (the block's rows pass through unchanged);
-    the value carried in from earlier blocks is folded over the per-block
-    table and enters as ``carry * (1-alpha)^(pos+1)``. The carry join is on
-    ``(keys, _blk)``, the partitioning the pandas pass already has.
-    """
-    keys = list(lay.keys)
-    specs = list(specs)
-    firsts = sorted({s.source for s in specs if s.seed_first})
-    out_schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField(f"_loc_{s.name}", T.DoubleType()) for s in specs]
-        + [T.StructField(f"_first_{src}", T.DoubleType()) for src in firsts]
-    )
-    names = out_schema.fieldNames()
-
-    def scan_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(IDX).reset_index(drop=True)
-        for s in specs:
-            pdf[f"_loc_{s.name}"] = _local_scan(pdf[s.source].to_numpy(dtype=float), s.alpha)
-        for src in firsts:
-            v = pdf[src].to_numpy(dtype=float)
-            pdf[f"_first_{src}"] = v[0] if len(v) else np.nan
-        return pdf[names]
-
-    local = df.groupBy(*keys, BLK).applyInPandas(scan_block, out_schema)
-
-    ends = local.groupBy(*keys, BLK).agg(
-        *[F.max_by(F.col(f"_loc_{s.name}"), F.col(IDX)).alias(f"_end_{s.name}") for s in specs],
-        *[F.first(F.col(f"_first_{src}")).alias(f"_first_{src}") for src in firsts],
-    )
-    rho = {s.name: float((1.0 - s.alpha) ** lay.block_rows) for s in specs}
-    car_fields = [f for f in ends.schema.fields if f.name in keys] + [T.StructField(BLK, T.LongType())]
-    car_schema = T.StructType(car_fields + [T.StructField(f"_car_{s.name}", T.DoubleType()) for s in specs])
-
-    def fold_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BLK).reset_index(drop=True)
-        res = {k: pdf[k].to_numpy() for k in keys}
-        res[BLK] = pdf[BLK].to_numpy()
-        for s in specs:
-            ends_v = pdf[f"_end_{s.name}"].to_numpy(dtype=float)
-            c = np.empty(len(pdf))
-            c[0] = float(pdf.loc[0, f"_first_{s.source}"]) if s.seed_first else 0.0
-            r = rho[s.name]
-            for k in range(1, len(pdf)):
-                c[k] = r * c[k - 1] + ends_v[k - 1]
-            res[f"_car_{s.name}"] = c
-        return pd.DataFrame(res, columns=car_schema.fieldNames())
-
-    carries = ends.groupBy(*keys).applyInPandas(fold_blocks, car_schema)
-    joined = local.join(carries, on=[*keys, BLK], how="left")
-    pos1 = (F.col(IDX) - F.col(BLK) * F.lit(lay.block_rows) + 1).cast("double")
-    vals = [
-        (F.col(f"_loc_{s.name}") + F.col(f"_car_{s.name}") * F.pow(F.lit(1.0 - s.alpha), pos1)).alias(s.name)
-        for s in specs
-    ]
-    return joined.select(*df.columns, *vals)
-
-
 # ---------------------------------------------------------------------------
 # One-pass prefix scans
 # ---------------------------------------------------------------------------
