@@ -195,3 +195,34 @@ SELECT symbol, ts, CASE WHEN c = 60 THEN sqrt(252) * mz / (sz + 1e-10) END AS ro
 FROM w"""
 
 ROLLING_SHARPE_SQL = f"SELECT symbol, ts, rolling_sharpe FROM ({ROLLING_PERFORMANCE_SQL})"
+
+AUTOCORRELATION_SQL = f"""WITH {_R}, l AS (
+  SELECT symbol, r, {", ".join(f"lag(r, {k}) OVER (PARTITION BY symbol ORDER BY ts) AS l{k}" for k in (1, 5, 10, 20))} FROM rets)
+{" UNION ALL ".join(f'''SELECT symbol, {k}::INT AS lag, count(*) FILTER (WHERE r IS NOT NULL AND l{k} IS NOT NULL)::BIGINT AS n_pairs,
+  CASE WHEN count(*) FILTER (WHERE r IS NOT NULL AND l{k} IS NOT NULL) >= 2
+       AND stddev_samp(r) FILTER (WHERE l{k} IS NOT NULL) > 0 AND stddev_samp(l{k}) FILTER (WHERE r IS NOT NULL) > 0
+  THEN covar_samp(r, l{k}) / (stddev_samp(r) FILTER (WHERE l{k} IS NOT NULL) * stddev_samp(l{k}) FILTER (WHERE r IS NOT NULL)) END AS autocorr
+FROM l GROUP BY symbol''' for k in (1, 5, 10, 20))}"""
+
+VOLUME_PROFILE_SQL = f"""WITH {_R}, v AS (
+  SELECT symbol, volume, r, volume / NULLIF(lag(volume) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS vc FROM rets)
+SELECT symbol, avg(volume) AS mean_volume, quantile_cont(volume, 0.5) AS median_volume, stddev_samp(volume) AS std_volume,
+  CASE WHEN count(*) FILTER (WHERE vc IS NOT NULL AND r IS NOT NULL) >= 2
+       AND stddev_samp(vc) FILTER (WHERE r IS NOT NULL) > 0 AND stddev_samp(abs(r)) FILTER (WHERE vc IS NOT NULL) > 0
+  THEN covar_samp(vc, abs(r)) / (stddev_samp(vc) FILTER (WHERE r IS NOT NULL) * stddev_samp(abs(r)) FILTER (WHERE vc IS NOT NULL)) END AS corr_volume_abs_return
+FROM v GROUP BY symbol"""
+
+RETURN_HISTOGRAM_SQL = f"""WITH {_R}, x AS (SELECT symbol, r FROM rets WHERE r IS NOT NULL),
+rng AS (SELECT symbol, count(*) AS n, min(r) AS lo, max(r) AS hi FROM x GROUP BY symbol),
+b AS (SELECT x.symbol, least(floor((r - lo) / ((hi - lo) / 100)), 99)::INT AS bin FROM x JOIN rng USING (symbol) WHERE hi > lo),
+c AS (SELECT symbol, bin, count(*) AS c FROM b GROUP BY 1, 2),
+g AS (SELECT symbol, n, lo, hi, unnest(range(100))::INT AS bin FROM rng WHERE hi > lo)
+SELECT g.symbol, g.bin, lo + g.bin * (hi - lo) / 100 AS lo_edge, lo + (g.bin + 1) * (hi - lo) / 100 AS hi_edge,
+  coalesce(c.c, 0)::BIGINT AS count, coalesce(c.c, 0) / (n * (hi - lo) / 100) AS density
+FROM g LEFT JOIN c ON g.symbol = c.symbol AND g.bin = c.bin
+UNION ALL SELECT symbol, 0, lo, hi, n::BIGINT, NULL FROM rng WHERE hi = lo"""
+
+JARQUE_BERA_SQL = f"""WITH {_R}, x AS (SELECT symbol, r, avg(r) OVER (PARTITION BY symbol) AS m FROM rets WHERE r IS NOT NULL),
+mo AS (SELECT symbol, count(*) AS n, avg((r - m) ^ 2) AS m2, avg((r - m) ^ 3) AS m3, avg((r - m) ^ 4) AS m4, max(r) > min(r) AS varies FROM x GROUP BY symbol),
+s AS (SELECT symbol, n, n / 6.0 * ((m3 / m2 ^ 1.5) ^ 2 + (m4 / m2 ^ 2 - 3) ^ 2 / 4) AS statistic FROM mo WHERE n >= 3 AND varies)
+SELECT symbol, n::BIGINT AS n, statistic, exp(-statistic / 2) AS p_value, exp(-statistic / 2) < 0.05 AS significant FROM s"""

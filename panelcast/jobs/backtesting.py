@@ -234,3 +234,7 @@ signal AS (
 SELECT symbol, sharpe_ratio, total_return, max_drawdown, n_trades::BIGINT AS n_trades,
   (rank() OVER (ORDER BY sharpe_ratio DESC NULLS LAST))::INT AS rank_sharpe
 FROM report WHERE n >= 2"""
+
+STRATEGY_COMPARISON_SQL = f"""{_FC_REPORT}
+SELECT symbol, model_name, sharpe_ratio, total_return, max_drawdown,
+  (row_number() OVER (PARTITION BY symbol ORDER BY sharpe_ratio DESC NULLS LAST, model_name))::INT AS rank FROM report"""

@@ -99,3 +99,23 @@ SELECT symbol, ts, count(*)::INT AS n_members, median(prediction) AS prediction
 
 RESIDUALS_SQL = f"""WITH {REALISED_CTE}
 SELECT model_name, symbol, ts, y AS actual, p AS prediction, y - p AS residual FROM realised"""
+
+MODEL_LEADERBOARD_SQL = f"""WITH {REALISED_CTE},
+steps AS (
+  SELECT *, lag(y) OVER (PARTITION BY model_name, symbol ORDER BY ts) AS py, lag(p) OVER (PARTITION BY model_name, symbol ORDER BY ts) AS pp FROM realised
+),
+m AS (
+  SELECT model_name, count(*)::BIGINT AS n, sqrt(avg((y - p) * (y - p))) AS rmse, avg(abs(y - p)) AS mae,
+    1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*) + 1e-10) AS r2,
+    CASE WHEN count(py) > 0 THEN (count(*) FILTER (WHERE py IS NOT NULL AND sign(y - py) = sign(p - pp)))::DOUBLE / count(py) ELSE 0.0 END AS directional_accuracy
+  FROM steps GROUP BY model_name)
+SELECT *, (row_number() OVER (ORDER BY rmse, model_name))::INT AS rank FROM m"""
+
+ENSEMBLE_WEIGHTED_SQL = f"""WITH {REALISED_CTE},
+mem AS (SELECT model_name, symbol, ts, prediction AS p FROM latest WHERE prediction IS NOT NULL),
+t AS (SELECT symbol, ts, row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS i, count(*) OVER (PARTITION BY symbol) AS nt
+      FROM (SELECT DISTINCT symbol, ts FROM mem)),
+fit AS (SELECT symbol, ts FROM t WHERE i < floor(nt * CAST(0.8 AS DOUBLE))),
+w AS (SELECT r.symbol, r.model_name, 1 / (avg((r.y - r.p) * (r.y - r.p)) + 1e-10) AS w
+      FROM realised r JOIN fit USING (symbol, ts) GROUP BY r.symbol, r.model_name)
+SELECT mem.symbol, mem.ts, sum(w.w * mem.p) / sum(w.w) AS prediction FROM mem JOIN w USING (symbol, model_name) GROUP BY mem.symbol, mem.ts"""

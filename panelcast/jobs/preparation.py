@@ -167,3 +167,11 @@ TUNING_FOLDS_SQL = f"""WITH {_CB}, n AS (SELECT symbol, floor(count(*) / 6) AS s
 f AS (SELECT symbol, s, unnest(range(5)) AS fold FROM n WHERE s > 0)
 SELECT symbol, fold::INT AS fold, 'train' AS role, 0::BIGINT AS lo, ((fold + 1) * s)::BIGINT AS hi FROM f
 UNION ALL SELECT symbol, fold::INT, 'validation', ((fold + 1) * s)::BIGINT, ((fold + 2) * s)::BIGINT FROM f"""
+
+PURGED_FOLDS_SQL = f"""WITH {_CB}, n AS (SELECT symbol, count(*) AS n, floor(count(*) / 5) AS s, floor(count(*) * CAST(0.01 AS DOUBLE)) AS e FROM clean_bars GROUP BY symbol),
+f AS (SELECT symbol, n, s, e, unnest(range(5)) AS fold FROM n),
+p AS (
+  SELECT symbol, fold::INT AS fold, 'test' AS role, 0 AS part, (fold * s)::BIGINT AS lo, ((fold + 1) * s)::BIGINT AS hi FROM f
+  UNION ALL SELECT symbol, fold::INT, 'train', 0, 0::BIGINT, greatest(fold * s - e, 0)::BIGINT FROM f
+  UNION ALL SELECT symbol, fold::INT, 'train', 1, least((fold + 1) * s + e, n)::BIGINT, n::BIGINT FROM f)
+SELECT symbol, fold, role, part::INT AS part, lo, hi FROM p WHERE hi > lo"""

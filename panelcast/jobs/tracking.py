@@ -67,3 +67,6 @@ MODEL_VERSIONS_SQL = """SELECT model_id, model_name, version, created_at,
   (row_number() OVER (PARTITION BY model_name ORDER BY created_at DESC, model_id))::INT AS pos,
   (count(*) OVER (PARTITION BY model_name))::BIGINT AS n_versions
 FROM registry_entries"""
+
+RUNS_LOG_SQL = """SELECT run_id, model_name, params, metrics, tags, notes, created_at FROM experiment_runs
+WHERE run_id IS NOT NULL AND model_name IS NOT NULL AND created_at IS NOT NULL AND params IS NOT NULL AND metrics IS NOT NULL"""
