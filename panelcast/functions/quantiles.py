@@ -103,23 +103,7 @@ def _grid(accuracy: int) -> list[float]:
 
 
 def _direct(vals: DataFrame, keys: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Rank every group (each within the size bound) and interpolate between order statistics."""
-    w = Window.partitionBy(*keys).orderBy("_x")
-    ranked = vals.select(*keys, "_x", (F.row_number().over(w) - 1).alias("_rank"), F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias("n"))
-    nd = F.col("n").cast("double") - 1
-    wanted = None
-    for p in probs:
-        t = F.lit(float(p)) * nd
-        hit = (F.col("_rank") == F.floor(t)) | (F.col("_rank") == F.ceil(t))
-        wanted = hit if wanted is None else wanted | hit
-    picked = ranked.filter(wanted)
-    aggs = []
-    for i, p in enumerate(probs):
-        t = F.lit(float(p)) * nd
-        aggs += [
-            F.max(F.when(F.col("_rank") == F.floor(t), F.col("_x"))).alias(f"_lo{i}"),
-            F.max(F.when(F.col("_rank") == F.ceil(t), F.col("_x"))).alias(f"_hi{i}"),
-            F.first(t - F.floor(t)).alias(f"_f{i}"),
-        ]
-    g = picked.groupBy(*keys, "n").agg(*aggs)
-    return g.select(*keys, "n", *[(F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(nm) for i, nm in enumerate(names)])
+    """Exact percentiles per group; every group is within the size bound, so buffering one is safe."""
+    q = F.percentile("_x", F.array(*[F.lit(float(p)) for p in probs]))
+    g = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return g.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])

@@ -304,9 +304,14 @@ def bootstrap_mean_ci(
             step = max(1, 20_000_000 // max(1, int(c.mean()) + 1))
             for s in range(0, len(c), step):
                 cc = c[s : s + step]
-                idx = rng.integers(0, len(v), size=int(cc.sum()))
-                seg = np.repeat(np.arange(len(cc)), cc)
-                sums[s : s + step] = np.bincount(seg, weights=v[idx], minlength=len(cc))
+                total = int(cc.sum())
+                if total == 0:
+                    sums[s : s + step] = 0.0
+                    continue
+                drawn = v[rng.integers(0, len(v), size=total)]
+                starts = np.concatenate([[0], np.cumsum(cc)[:-1]])
+                seg = np.add.reduceat(drawn, np.minimum(starts, total - 1))
+                sums[s : s + step] = np.where(cc > 0, seg, 0.0)
             rows.append({**{k: row[k] for k in keys}, "_sums": sums.tolist()})
         return pd.DataFrame(rows, columns=sums_schema.fieldNames())
 

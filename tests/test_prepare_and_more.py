@@ -131,3 +131,27 @@ def test_stream_restart_gives_batch_result(spark, small):
     got = bar_stream.read_clean(spark, out).toPandas()
     exp = O.clean_bars(raw)
     assert_frames_close(exp, got, ["symbol", "ts"], rtol=0, atol=0)
+
+
+def test_bootstrap_interval_on_normal_returns(spark):
+    from panelcast.operators import profile as PR
+
+    # Made-up normal returns for three instruments.
+    rng = np.random.default_rng(7)
+    rows, data = [], {}
+    for s, n in (("A", 600), ("B", 3000)):
+        x = rng.normal(0.001, 0.02, n)
+        data[s] = x
+        ts = pd.date_range("2023-01-01", periods=n, freq="h")
+        rows += [(s, ts[i].to_pydatetime(), float(x[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, r double")
+    got = PR.bootstrap_mean_ci(df, bucket_rows=500).toPandas().set_index("symbol")
+    again = PR.bootstrap_mean_ci(df, bucket_rows=500).toPandas().set_index("symbol")
+    for s, x in data.items():
+        n, sd, m = len(x), x.std(ddof=1), x.mean()
+        half = sd / np.sqrt(n)
+        row = got.loc[s]
+        assert row["n"] == n and abs(row["mean"] - m) < 1e-12
+        assert abs(row["lower"] - (m - 1.96 * half)) <= 0.2 * half
+        assert abs(row["upper"] - (m + 1.96 * half)) <= 0.2 * half
+        assert row["lower"] == again.loc[s, "lower"] and row["upper"] == again.loc[s, "upper"]
