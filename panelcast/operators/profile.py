@@ -272,7 +272,9 @@ def bootstrap_mean_ci(
     vals = returns.filter(F.col(value).isNotNull()).select(*keys, "ts", F.col(value).cast("double").alias("_v"))
     vals = L.index_rows(vals, keys, ["ts"], idx_col="_pos")
     vals = vals.withColumn("_b", (F.col("_pos") / bucket_rows).cast("long"))
-    buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_nb"), F.collect_list("_v").alias("_vals"))
+    # Values in position order, so a seeded draw picks the same values on every run.
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_v"))), lambda e: e["_v"])
+    buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_nb"), ordered.alias("_vals"))
     sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("_v").alias("mean")).filter(F.col("n") >= 2)
 
     key_fields = [f for f in sizes.schema.fields if f.name in keys]
