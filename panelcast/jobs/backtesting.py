@@ -238,3 +238,34 @@ FROM report WHERE n >= 2"""
 STRATEGY_COMPARISON_SQL = f"""{_FC_REPORT}
 SELECT symbol, model_name, sharpe_ratio, total_return, max_drawdown,
   (row_number() OVER (PARTITION BY symbol ORDER BY sharpe_ratio DESC NULLS LAST, model_name))::INT AS rank FROM report"""
+
+PRODUCTION_BACKTEST_SQL = f"""{_FC_REPORT}
+SELECT model_name, symbol, n::BIGINT AS n_bars, n_trades::BIGINT AS n_trades, final_equity, total_return, annualized_return,
+  annualized_volatility, sharpe_ratio, sortino_ratio, calmar_ratio, max_drawdown, max_drawdown_duration, var_95, cvar_95,
+  win_rate, profit_factor,
+  CASE WHEN n < 2 THEN 0.0 ELSE skew END AS skewness, CASE WHEN n < 2 THEN 0.0 ELSE kurt END AS kurtosis
+FROM report JOIN (
+  SELECT model_name, symbol,
+    CASE WHEN count(*) < 3 THEN NULL WHEN max(net) = min(net) THEN 0.0 ELSE skewness(net) END AS skew,
+    CASE WHEN count(*) < 4 THEN NULL WHEN max(net) = min(net) THEN 0.0 ELSE kurtosis(net) END AS kurt
+  FROM ledger GROUP BY model_name, symbol) USING (model_name, symbol)"""
+
+
+def _long_flat_sql() -> str:
+    """The long-or-flat rule's returns as a ledger, fed to the risk report builder."""
+    from panelcast.jobs.forecasting import REALISED_CTE
+
+    keys = ["model_name", "symbol"]
+    k = ", ".join(keys)
+    ledger = f"""ledger AS (
+  SELECT {k}, ts, CASE WHEN p > 0 THEN y ELSE 0.0 END AS net, false AS trade,
+    100000 * product(1 + CASE WHEN p > 0 THEN y ELSE 0.0 END) OVER (PARTITION BY {k} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS equity
+  FROM realised),
+dd AS (SELECT *, (equity - max(equity) OVER (PARTITION BY {k} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+        / max(equity) OVER (PARTITION BY {k} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS drawdown FROM ledger),
+runs AS (SELECT *, count(*) FILTER (WHERE drawdown >= 0) OVER (PARTITION BY {k} ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM dd)"""
+    return f"""WITH {REALISED_CTE}, {ledger}, {_risk_sql(keys)}
+SELECT model_name, symbol, n::BIGINT AS n, total_return, sharpe_ratio, max_drawdown, win_rate FROM report"""
+
+
+LONG_FLAT_METRICS_SQL = _long_flat_sql()

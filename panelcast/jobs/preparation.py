@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from panelcast.jobs.forecasting import LABELS_CTE, LATEST_FORECASTS_CTE
 from panelcast.jobs.ingest import CLEAN_BARS_CTE as _CB
 from panelcast.operators import forecasts as FC
 from panelcast.operators import prepare as P
@@ -175,3 +176,19 @@ p AS (
   UNION ALL SELECT symbol, fold::INT, 'train', 0, 0::BIGINT, greatest(fold * s - e, 0)::BIGINT FROM f
   UNION ALL SELECT symbol, fold::INT, 'train', 1, least((fold + 1) * s + e, n)::BIGINT, n::BIGINT FROM f)
 SELECT symbol, fold, role, part::INT AS part, lo, hi FROM p WHERE hi > lo"""
+
+FILL_FORWARD_SQL = f"""WITH {LATEST_FORECASTS_CTE}
+SELECT model_name, symbol, ts, coalesce(
+  last_value(prediction IGNORE NULLS) OVER (PARTITION BY model_name, symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+  first_value(prediction IGNORE NULLS) OVER (PARTITION BY model_name, symbol ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
+  0.0) AS value
+FROM latest"""
+
+SEQUENCE_PREDICT_SQL = f"""WITH {_CB}, {LABELS_CTE},
+r AS (SELECT symbol, ts, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS r FROM clean_bars),
+m AS (SELECT symbol, ts, CASE WHEN count(r) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) = 20
+        THEN avg(r) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS return_mean_20 FROM r),
+a AS (SELECT l.symbol, l.ts, m.return_mean_20, row_number() OVER (PARTITION BY l.symbol ORDER BY l.ts) - 1 AS i
+      FROM labels l JOIN m USING (symbol, ts) WHERE l.label IS NOT NULL)
+SELECT symbol, ts, CASE WHEN i >= 60 THEN sum(coalesce(return_mean_20, 0.0)) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING) / 60 END AS prediction
+FROM a"""
