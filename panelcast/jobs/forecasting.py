@@ -119,3 +119,18 @@ fit AS (SELECT symbol, ts FROM t WHERE i < floor(nt * CAST(0.8 AS DOUBLE))),
 w AS (SELECT r.symbol, r.model_name, 1 / (avg((r.y - r.p) * (r.y - r.p)) + 1e-10) AS w
       FROM realised r JOIN fit USING (symbol, ts) GROUP BY r.symbol, r.model_name)
 SELECT mem.symbol, mem.ts, sum(w.w * mem.p) / sum(w.w) AS prediction FROM mem JOIN w USING (symbol, model_name) GROUP BY mem.symbol, mem.ts"""
+
+ENSEMBLE_MEMBERS_SQL = f"""WITH {REALISED_CTE},
+mem AS (SELECT model_name, symbol, ts, prediction AS p FROM latest WHERE prediction IS NOT NULL),
+nm AS (SELECT symbol, count(DISTINCT model_name) AS k FROM mem GROUP BY symbol),
+full_ts AS (SELECT m.symbol, m.ts FROM mem m JOIN nm USING (symbol) GROUP BY m.symbol, m.ts, nm.k HAVING count(*) = nm.k),
+rows AS (
+  SELECT m.model_name, m.symbol, m.ts, m.p, l.label AS y FROM mem m JOIN full_ts USING (symbol, ts) JOIN labels l USING (symbol, ts) WHERE l.label IS NOT NULL
+  UNION ALL
+  SELECT 'ensemble_mean', m.symbol, m.ts, avg(m.p), any_value(l.label) FROM mem m JOIN full_ts USING (symbol, ts) JOIN labels l USING (symbol, ts)
+  WHERE l.label IS NOT NULL GROUP BY m.symbol, m.ts),
+steps AS (SELECT *, lag(y) OVER (PARTITION BY model_name, symbol ORDER BY ts) AS py, lag(p) OVER (PARTITION BY model_name, symbol ORDER BY ts) AS pp FROM rows)
+SELECT symbol, model_name, count(*)::BIGINT AS n, avg((y - p) * (y - p)) AS mse, sqrt(avg((y - p) * (y - p))) AS rmse, avg(abs(y - p)) AS mae,
+  1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*) + 1e-10) AS r2,
+  CASE WHEN count(py) > 0 THEN (count(*) FILTER (WHERE py IS NOT NULL AND sign(y - py) = sign(p - pp)))::DOUBLE / count(py) ELSE 0.0 END AS directional_accuracy
+FROM steps GROUP BY symbol, model_name"""
