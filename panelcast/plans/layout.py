@@ -68,10 +68,36 @@ def default_bucket(order_col: str) -> Column:
     return F.to_date(F.col(order_col))
 
 
+def _plain_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Replace each key by a NULL flag and a filled value, so equi-joins on them match NULL with NULL.
+
+    Joining on these plain columns (instead of null-safe comparisons) lets a
+    join reuse a hash partitioning on the same columns.
+    """
+    fill = {"string": F.lit(""), "date": F.lit("1970-01-01").cast("date"), "timestamp_ntz": F.lit("1970-01-01").cast("timestamp_ntz")}
+    cols, names = [], []
+    for i, k in enumerate(keys):
+        dtype = df.schema[k].dataType.simpleString()
+        default = fill.get(dtype, F.lit(0).cast(dtype))
+        cols += [F.col(k).isNull().alias(f"_nn{i}"), F.coalesce(F.col(k), default).alias(f"_nk{i}")]
+        names += [f"_nn{i}", f"_nk{i}"]
+    return df.select("*", *cols), names
+
+
+def plain_key_names(keys: Sequence[str]) -> list[str]:
+    return [n for i in range(len(keys)) for n in (f"_nn{i}", f"_nk{i}")]
+
+
 def bucketed(df: DataFrame, keys: Sequence[str], bucket: Column, num_partitions: int | None = None) -> DataFrame:
-    """Hash-partition by (keys, bucket). A long series spreads over as many tasks as it has buckets."""
+    """Hash-partition by (keys, bucket), keys as plain columns (see ``_plain_keys``).
+
+    Grouping by any superset of those columns, the numbering window and the
+    offset join in ``index_bucketed`` all reuse this one exchange. A long
+    series spreads over as many tasks as it has buckets.
+    """
     n = _num_partitions(df, num_partitions)
-    return df.withColumn(BKT, bucket).repartition(n, *keys, BKT)
+    df, pk = _plain_keys(df, list(keys))
+    return df.withColumn(BKT, bucket).repartition(n, *pk, BKT)
 
 
 def index_bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], idx_col: str = IDX) -> DataFrame:
@@ -84,15 +110,16 @@ def index_bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], idx
     after an executor loss gives the same positions.
     """
     keys = list(keys)
-    w = Window.partitionBy(*keys, BKT).orderBy(*order)
+    pk = plain_key_names(keys)
+    if not all(c in df.columns for c in pk):
+        df, pk = _plain_keys(df, keys)
+    w = Window.partitionBy(*pk, BKT).orderBy(*order)
     numbered = df.withColumn("_rn", F.row_number().over(w) - 1)
-    counts = numbered.groupBy(*keys, BKT).agg(F.count(F.lit(1)).alias("_cnt"))
-    wo = Window.partitionBy(*keys).orderBy(BKT).rowsBetween(Window.unboundedPreceding, -1)
-    offs = counts.select(*keys, BKT, F.coalesce(F.sum("_cnt").over(wo), F.lit(0)).alias("_off"))
-    nparts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    offs = offs.repartition(nparts, *keys, BKT)
-    out = join_on(numbered, offs, [*keys, BKT], "inner")
-    return out.withColumn(idx_col, (F.col("_off") + F.col("_rn")).cast("long")).drop("_rn", "_off", BKT)
+    counts = numbered.groupBy(*pk, BKT).agg(F.count(F.lit(1)).alias("_cnt"))
+    wo = Window.partitionBy(*pk).orderBy(BKT).rowsBetween(Window.unboundedPreceding, -1)
+    offs = counts.select(*pk, BKT, F.coalesce(F.sum("_cnt").over(wo), F.lit(0)).alias("_off"))
+    out = numbered.join(offs, on=[*pk, BKT], how="inner")
+    return out.withColumn(idx_col, (F.col("_off") + F.col("_rn")).cast("long")).drop("_rn", "_off", BKT, *pk)
 
 
 def index_rows(

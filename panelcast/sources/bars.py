@@ -123,11 +123,13 @@ def indexed_bars(raw: DataFrame, num_partitions: int | None = None) -> DataFrame
     spread = L.bucketed(norm, ["symbol"], L.default_bucket("ts"), num_partitions)
     payload = F.struct(*[F.col(c) for c in (*VALUE_COLUMNS, *ARRIVAL)])
     arrival = F.struct(*[F.col(c) for c in ARRIVAL])
-    first = spread.groupBy("symbol", L.BKT, "ts").agg(F.min_by(payload, arrival).alias("_row"))
-    first = first.select("symbol", L.BKT, "ts", *[F.col(f"_row.{c}").alias(c) for c in (*VALUE_COLUMNS, *ARRIVAL)])
+    pk = L.plain_key_names(["symbol"])
+    # Grouping on a superset of the partitioning columns keeps the one exchange.
+    first = spread.groupBy("symbol", *pk, L.BKT, "ts").agg(F.min_by(payload, arrival).alias("_row"))
+    first = first.select("symbol", *pk, L.BKT, "ts", *[F.col(f"_row.{c}").alias(c) for c in (*VALUE_COLUMNS, *ARRIVAL)])
     parsed = with_parsed_values(first)
     valid = parsed.filter(F.col("reason").isNull()).select(
-        "symbol", L.BKT, "ts", *[F.col(f"_v_{c}").alias(c) for c in VALUE_COLUMNS]
+        "symbol", *pk, L.BKT, "ts", *[F.col(f"_v_{c}").alias(c) for c in VALUE_COLUMNS]
     )
     return L.index_bucketed(valid, ["symbol"], ["ts"])
 
