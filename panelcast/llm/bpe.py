@@ -34,6 +34,9 @@ class MergeTable:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self.sizes = np.array([len(self.tokens.get(i, b"")) for i in range(max(self.tokens) + 1)], np.int32)
+        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+        self.text = np.frombuffer(b"".join(self.tokens[i] for i in sorted(self.tokens)), np.uint8)
         self.merges: dict[int, int] = {}
         self.words: dict[str, int] = defaultdict()
         self.encoded: list[bytes] = []
@@ -60,31 +63,36 @@ class MergeTable:
         ids[ends - 1] = -1
         word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
         after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        following = np.append(self.merged(ids[:-1], ids[1:]), -1)  # what each place makes with its right neighbour
         places: dict[int, list[np.ndarray]] = defaultdict(list)
         due: list[int] = []
 
         def index(made: np.ndarray, at: np.ndarray) -> None:
             order = np.argsort(made, kind="stable")
+            order = order[np.searchsorted(made[order], 0) :]
+            if not len(order):
+                return
             made, at = made[order], at[order]
-            cuts = np.flatnonzero(np.diff(made, prepend=-2))
-            for start, end in zip(cuts, [*cuts[1:], len(made)]):
-                if (token := int(made[start])) >= 0:
-                    if token not in places:
-                        heapq.heappush(due, token)
-                    places[token].append(at[start:end])
-
-        index(self.merged(ids[:-1], ids[1:]), np.arange(len(ids) - 1))
+            cuts = [0, *(np.flatnonzero(made[1:] != made[:-1]) + 1).tolist(), len(made)]
+            for token, start, end in zip(made[cuts[:-1]].tolist(), cuts, cuts[1:]):
+                if token not in places:
+                    heapq.heappush(due, token)
+                places[token].append(at[start:end])
+
+        index(following, np.arange(len(ids)))
         while due:
             token = heapq.heappop(due)
-            at = np.unique(np.concatenate(places.pop(token)))
-            at = at[ids[at] >= 0]
-            at = at[self.merged(ids[at], ids[after[at]]) == token]  # else a neighbour has been merged since
-            if not len(at):
+            found = places.pop(token)
+            at = np.sort(np.concatenate(found)) if len(found) > 1 else np.sort(found[0])
+            at = at[following[at] == token]  # else a neighbour has been merged since
+            if len(at) > 1:
+                at = at[np.append(True, at[1:] != at[:-1])]
+                chain = np.append(False, after[at[:-1]] == at[1:])
+                if chain.any():  # of overlapping places every other one, from the left
+                    number = np.arange(len(at))
+                    at = at[(number - np.maximum.accumulate(np.where(chain, 0, number))) % 2 == 0]
+            elif not len(at):
                 continue
-            chain = np.append(False, after[at[:-1]] == at[1:])
-            if chain.any():  # of overlapping places every other one, from the left
-                number = np.arange(len(at))
-                at = at[(number - np.maximum.accumulate(np.where(chain, 0, number))) % 2 == 0]
             made_left, made_right, touching = self._neighbours(token, at, ids, before, after)
             if ((made_left >= 0) & (made_left < token) | (made_right >= 0) & (made_right < token)).any():
                 # A merge of lower rank becomes possible and comes first: only the first place of each word is merged now.
@@ -95,20 +103,33 @@ class MergeTable:
                     at = at[first]
                     made_left, made_right, touching = self._neighbours(token, at, ids, before, after)
             right = after[at]
-            ids[at], ids[right] = token, -2
+            ids[at], ids[right], following[right] = token, -2, -1
             after[at] = after[right]
             before[after[right]] = at
             last = np.append(~touching[1:], True)
+            following[before[at]], following[at[last]] = made_left, made_right[last]
             index(np.append(made_left, made_right[last]), np.append(before[at], at[last]))
-        size = np.cumsum(np.bincount(word[ids >= 0], minlength=len(words))) * 4
-        data = ids[ids >= 0].astype(np.int32).tobytes()
+        kept = ids >= 0
+        size = np.cumsum(np.bincount(word[kept], minlength=len(words))) * 4
+        data = ids[kept].astype(np.int32).tobytes()
         return [data[start:end] for start, end in zip([0, *size[:-1].tolist()], size.tolist())]
 
     def _neighbours(self, token, at, ids, before, after) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """What ``token``, made at the places ``at``, can form with its left and right neighbour; whether it touches the place before."""
-        touching = np.append(False, after[after[at[:-1]]] == at[1:])
+        beyond = after[after[at]]
+        touching = np.append(False, beyond[:-1] == at[1:])
         new = np.full(len(at), token)
-        return self.merged(np.where(touching, token, ids[before[at]]), new), self.merged(new, ids[after[after[at]]]), touching
+        left = np.where(touching, token, ids[before[at]])
+        made = self.merged(np.append(left, new), np.append(new, ids[beyond]))
+        return made[: len(at)], made[len(at) :], touching
+
+    def decode_ids(self, ids: np.ndarray) -> bytes:
+        """Bytes that token ids stand for."""
+        if len(ids) and (ids.min() < 0 or ids.max() >= len(self.sizes) or not self.sizes[ids].all()):
+            raise ValueError("unknown token id")
+        size = self.sizes[ids]
+        ends = np.cumsum(size)
+        return self.text[np.repeat(self.starts[ids] - ends + size, size) + np.arange(size.sum(), dtype=np.int32)].tobytes()
 
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
@@ -155,8 +176,8 @@ def decode(ids: Column | str, ranks_path: str) -> Column:
     """Column of the bytes that token ids stand for; NULL gives NULL, an unknown id raises an error."""
 
     def of_batch(rows: pa.Array) -> pa.Array:
-        token = load_ranks(ranks_path).tokens.__getitem__
-        return pa.array([b"".join(map(token, r.values.to_numpy().tolist())) if r.is_valid else None for r in rows], pa.binary())
+        decoded = load_ranks(ranks_path).decode_ids
+        return pa.array([decoded(r.values.to_numpy()) if r.is_valid else None for r in rows], pa.binary())
 
     of_batch.__annotations__ = {"rows": pa.Array, "return": pa.Array}
     return F.arrow_udf(of_batch, "binary")(ids)
