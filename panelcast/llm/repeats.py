@@ -74,6 +74,8 @@ def maximal_repeats(lefts: list[bytes], rights: list[bytes], length: int) -> Ite
 
 def _later(gram, around, doc, at) -> np.ndarray:
     """Marks rows for which an earlier one has the same gram and surroundings."""
+    if not len(gram):
+        return np.zeros(0, bool)
     mixed = gram ^ (around * np.uint64(0x9E3779B97F4A7C15))
     order = np.argsort(mixed)
     same = mixed[order][1:] == mixed[order][:-1]
