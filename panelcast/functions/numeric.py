@@ -45,9 +45,14 @@ def div(a, b) -> Column:
     return finite_or_null(F.try_divide(lit(a), lit(b)))
 
 
+def strip(c) -> Column:
+    """Text without leading and trailing white space: blanks, tabs and line ends."""
+    return F.btrim(col(c), F.lit(" \t\n\r\f\v"))
+
+
 def parse_decimal(c) -> Column:
     """Text to double: trimmed plain decimal, else NULL (NaN, inf and other text are invalid)."""
-    t = F.trim(col(c))
+    t = strip(c)
     v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
     return finite_or_null(v)
 

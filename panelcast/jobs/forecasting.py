@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.jobs.ingest import CLEAN_BARS_CTE as _CB
 from panelcast.operators import forecasts as FC
 from panelcast.sources.bars import load_indexed_bars
-from panelcast.sources.tables import read_forecasts
+from panelcast.sources.tables import read_forecasts, read_runs
 
 
 def forecast_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -62,9 +62,15 @@ def residuals(spark, data_dir):
     )
 
 
-# DuckDB SQL stating the expected results (test oracles).
+def given_weight_blend(spark, data_dir):
+    """Blend of all models' forecasts, each weighted by the inverse squared error of its best logged run."""
+    rmse = F.try_element_at("metrics", F.lit("rmse"))
+    known = read_runs(spark, data_dir).select("model_name", rmse.alias("e")).where("abs(e) < double('infinity')")
+    weights = known.groupBy("model_name").agg((1 / (F.pow(F.min("e"), 2) + 1e-10)).alias("weight"))
+    return FC.given_weight_blend(FC.latest_forecasts(read_forecasts(spark, data_dir)), weights)
 
 
+# DuckDB SQL stating the expected results (test oracles).
 LATEST_FORECASTS_CTE = """latest AS (
   SELECT model_name, symbol, ts, CASE WHEN isnan(predicted_return) THEN NULL ELSE predicted_return END AS prediction FROM (
     SELECT *, row_number() OVER (PARTITION BY model_name, symbol, ts ORDER BY submitted_at DESC, forecast_id DESC) AS rn FROM forecasts
@@ -97,6 +103,13 @@ SELECT symbol, ts, count(*)::INT AS n_members, avg(prediction) AS prediction FRO
 ENSEMBLE_MEDIAN_SQL = f"""WITH {LATEST_FORECASTS_CTE}
 SELECT symbol, ts, count(*)::INT AS n_members, median(prediction) AS prediction FROM latest WHERE prediction IS NOT NULL GROUP BY symbol, ts"""
 
+GIVEN_WEIGHT_BLEND_SQL = f"""WITH {LATEST_FORECASTS_CTE},
+best AS (
+  SELECT model_name, 1 / (min(metrics['rmse']) ** 2 + 1e-10) AS w FROM experiment_runs WHERE isfinite(metrics['rmse']) GROUP BY model_name
+)
+SELECT symbol, ts, count(*)::INT AS n_models, sum(w * prediction) / sum(w) AS prediction
+FROM latest JOIN best USING (model_name) WHERE prediction IS NOT NULL GROUP BY symbol, ts"""
+
 RESIDUALS_SQL = f"""WITH {REALISED_CTE}
 SELECT model_name, symbol, ts, y AS actual, p AS prediction, y - p AS residual FROM realised"""
 

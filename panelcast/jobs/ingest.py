@@ -35,7 +35,9 @@ def ingest_bars(spark, data_dir, out_dir: str | None = None):
     clean_path = os.path.join(out_dir, "clean_bars")
     B.clean_bars(raw).write.mode("overwrite").partitionBy("symbol").parquet(clean_path)
     B.quarantined_rows(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    clean = spark.read.parquet(clean_path)
+    # With a schema, as symbols of digits only would come back as numbers.
+    schema = "ts timestamp_ntz, " + ", ".join(f"{c} double" for c in B.VALUE_COLUMNS) + ", symbol string"
+    clean = spark.read.schema(schema).parquet(clean_path)
     return clean.select("symbol", "ts", *[F.col(c).cast("double") for c in B.VALUE_COLUMNS])
 
 

@@ -83,7 +83,7 @@ def ledger(
         f = L.running(f, lay, {"_cum": ("product", 1.0 + F.col("net")), "_bcum": ("product", 1.0 + F.col("r"))})
         if with_drawdown:
             f = L.running(f, lay, {"_peak": ("max", F.col("_cum"))})
-            dd = (F.col("_cum") - F.col("_peak")) / F.col("_peak")
+            dd = F.coalesce(div(F.col("_cum") - F.col("_peak"), F.col("_peak")), F.lit(0.0))
             f = f.withColumn("drawdown", dd)
             f = L.running(f, lay, {"_last_ok": ("max", F.when(F.col("drawdown") >= 0, F.col(L.IDX)))})
             run = F.col(L.IDX) - F.coalesce(F.col("_last_ok"), F.lit(-1))
@@ -99,7 +99,10 @@ def ledger(
 
 
 def drawdowns(returns: DataFrame, keys: Sequence[str], value: str = "net") -> DataFrame:
-    """Running drawdown of compounded returns (peak from the first compounded value) and run lengths below a peak."""
+    """Running drawdown of compounded returns (peak from the first compounded value) and run lengths below a peak.
+
+    Against a peak of zero, after a first return of -1, there is no drawdown.
+    """
     keys = list(keys)
     if L.IDX not in returns.columns:
         returns = L.index_rows(returns, keys, ["ts"])
@@ -108,7 +111,7 @@ def drawdowns(returns: DataFrame, keys: Sequence[str], value: str = "net") -> Da
     def fn(f, lay):
         f = L.running(f, lay, {"_cum": ("product", 1.0 + F.col(value))})
         f = L.running(f, lay, {"_peak": ("max", F.col("_cum"))})
-        f = f.withColumn("drawdown", (F.col("_cum") - F.col("_peak")) / F.col("_peak"))
+        f = f.withColumn("drawdown", F.coalesce(div(F.col("_cum") - F.col("_peak"), F.col("_peak")), F.lit(0.0)))
         f = L.running(f, lay, {"_last_ok": ("max", F.when(F.col("drawdown") >= 0, F.col(L.IDX)))})
         run = F.col(L.IDX) - F.coalesce(F.col("_last_ok"), F.lit(-1))
         return f.withColumn("dd_run", F.when(F.col("drawdown") < 0, run).otherwise(F.lit(0)).cast("long"))

@@ -202,7 +202,7 @@ def ensemble_members(series: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def ensemble_stacking(series: DataFrame, labels: DataFrame, fit_share: float = 0.7, alpha: float = 1.0) -> DataFrame:
-    """Ridge combination of the members, fitted on the first ``fit_share`` of each instrument's labelled rows.
+    """Ridge combination of the members, fitted on the labelled ones of the first ``fit_share`` of each instrument's rows.
 
     Rows are the bars where every member of the instrument has a prediction.
     """
@@ -210,10 +210,22 @@ def ensemble_stacking(series: DataFrame, labels: DataFrame, fit_share: float = 0
 
     rows = common_rows(series)
     lab = labels.filter(F.col("label").isNotNull()).select("symbol", "ts", F.col("label").alias("y"))
-    labelled = L.index_rows(rows.select("symbol", "ts").distinct().join(lab, ["symbol", "ts"]), ["symbol"], ["ts"])
-    n = labelled.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    fit_ts = labelled.join(n, "symbol").filter(F.col(L.IDX) < F.floor(F.col("_n").cast("double") * fit_share)).select("symbol", "ts", "y")
+    bars = L.index_rows(rows.select("symbol", "ts").distinct(), ["symbol"], ["ts"])
+    n = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    early = bars.join(n, "symbol").filter(F.col(L.IDX) < F.floor(F.col("_n").cast("double") * fit_share))
+    fit_ts = early.select("symbol", "ts").join(lab, ["symbol", "ts"])
     fit_rows = rows.join(fit_ts, ["symbol", "ts"])
     coefs, inter = ridge_fit_long(fit_rows, ["symbol"], "model_name", "p", "y", alpha=alpha)
     combo = rows.join(coefs, ["symbol", "model_name"]).groupBy("symbol", "ts").agg(F.sum(F.col("coef") * F.col("p")).alias("_s"))
     return combo.join(inter, "symbol").select("symbol", "ts", (F.col("intercept") + F.col("_s")).alias("prediction"))
+
+
+def given_weight_blend(series: DataFrame, weights: DataFrame) -> DataFrame:
+    """Weighted mean of the predictions at each bar, and how many models it has.
+
+    ``weights`` has one row per ``model_name`` with a positive ``weight``;
+    models without a weight are left out.
+    """
+    rows = series.where("prediction is not null").join(weights.select("model_name", "weight"), "model_name")
+    blend = F.sum(F.col("weight") * F.col("prediction")) / F.sum("weight")
+    return rows.groupBy("symbol", "ts").agg(F.count("*").cast("int").alias("n_models"), blend.alias("prediction"))

@@ -30,64 +30,6 @@ def _solve(n, sx, sy, sxx, sxy, alpha):
     return a, b
 
 
-def ridge_fit(
-    df: DataFrame,
-    keys: Sequence[str],
-    features: Sequence[str],
-    label: str = "label",
-    alpha: float = 1.0,
-    min_rows: int = 2,
-    prefix: str = "coef_",
-) -> DataFrame:
-    """keys, n_train, intercept and one ``coef_<feature>`` column per feature.
-
-    NULL features count as 0; rows with a NULL label are skipped. Groups with
-    fewer than ``min_rows`` rows give no row.
-    """
-    keys = list(keys)
-    feats = list(features)
-    k = len(feats)
-    xs = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in feats]
-    y = F.col(label).cast("double")
-    rows = df.filter(y.isNotNull()).select(*keys, *[x.alias(f"_x{i}") for i, x in enumerate(xs)], y.alias("_y"))
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_sy")]
-    aggs += [F.sum(f"_x{i}").alias(f"_sx{i}") for i in range(k)]
-    aggs += [F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"_sxx{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs += [F.sum(F.col(f"_x{i}") * F.col("_y")).alias(f"_sxy{i}") for i in range(k)]
-    stats = rows.groupBy(*keys).agg(*aggs).filter(F.col("_n") >= min_rows)
-
-    key_fields = [f for f in stats.schema.fields if f.name in keys]
-    out_schema = T.StructType(
-        key_fields
-        + [T.StructField("n_train", T.LongType()), T.StructField("intercept", T.DoubleType())]
-        + [T.StructField(f"{prefix}{f}", T.DoubleType()) for f in feats]
-    )
-
-    def solve(batches):
-        for pdf in batches:
-            res = {kk: pdf[kk].to_numpy() for kk in keys}
-            res["n_train"] = pdf["_n"].to_numpy()
-            inter = np.empty(len(pdf))
-            coefs = np.empty((len(pdf), k))
-            for r in range(len(pdf)):
-                row = pdf.iloc[r]
-                sxx = np.empty((k, k))
-                for i in range(k):
-                    for j in range(i, k):
-                        sxx[i, j] = sxx[j, i] = row[f"_sxx{i}_{j}"]
-                sx = np.array([row[f"_sx{i}"] for i in range(k)], dtype=float)
-                sxy = np.array([row[f"_sxy{i}"] for i in range(k)], dtype=float)
-                a, b = _solve(float(row["_n"]), sx, float(row["_sy"]), sxx, sxy, alpha)
-                inter[r] = a
-                coefs[r] = b
-            res["intercept"] = inter
-            for i, f in enumerate(feats):
-                res[f"{prefix}{f}"] = coefs[:, i]
-            yield pd.DataFrame(res, columns=out_schema.fieldNames())
-
-    return stats.mapInPandas(solve, out_schema)
-
-
 def ridge_fit_long(rows: DataFrame, keys: Sequence[str], member: str, value: str, label: str, alpha: float = 1.0, min_rows: int = 2) -> tuple[DataFrame, DataFrame]:
     """Ridge on a long table: one row per (keys, row id ``ts``, member) with the member's value.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.functions.numeric import parse_decimal
+from panelcast.functions.numeric import parse_decimal, strip
 from panelcast.plans import layout as L
 from panelcast.session import cut_lineage, materialized
 
@@ -55,7 +55,7 @@ def read_price_bars(spark: SparkSession, path: str) -> DataFrame:
 
 
 def normalize_symbol(c) -> F.Column:
-    return F.upper(F.trim(c))
+    return F.upper(strip(c))
 
 
 def _normalized(raw: DataFrame) -> DataFrame:

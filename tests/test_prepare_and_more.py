@@ -1,5 +1,6 @@
 """Cleaning, fills, splits, sentiment, quantiles, ridge and streaming restarts."""
 
+import math
 import os
 import tempfile
 
@@ -10,10 +11,12 @@ from helpers import assert_frames_close
 from pyspark.sql import functions as F
 
 from panelcast.functions.quantiles import exact_quantiles
+from panelcast.operators import backtest as BT
+from panelcast.operators import models as M
 from panelcast.operators import prepare as P
-from panelcast.operators import ridge as RG
 from panelcast.operators import sentiment as SN
 from panelcast.operators import splits as SP
+from panelcast.operators import trees as TR
 from panelcast.plans import layout as L
 from panelcast.sources import bars as B
 
@@ -100,18 +103,42 @@ def test_exact_quantiles_with_ties(spark):
         assert np.isclose(q.loc["small", name], np.quantile([1.0, 3.0], p))
 
 
-def test_ridge_recovers_signals(spark):
-    # The regression fixture: label = 0.5 feat_0 + 0.3 feat_1 + 0.1 noise, seed 42.
-    rng = np.random.default_rng(42)
-    X = rng.normal(size=(1000, 10))
-    y = 0.5 * X[:, 0] + 0.3 * X[:, 1] + 0.1 * rng.normal(size=1000)
-    cols = [f"feat_{i}" for i in range(10)]
-    df = spark.createDataFrame(pd.DataFrame(X, columns=cols).assign(label=y, g="a"))
-    fit = RG.ridge_fit(df, ["g"], cols, "label", alpha=1.0).toPandas().iloc[0]
-    Xc = X - X.mean(0)
-    b = np.linalg.solve(Xc.T @ Xc + np.eye(10), Xc.T @ (y - y.mean()))
-    assert np.allclose([fit[f"coef_{c}"] for c in cols], b, atol=1e-10)
-    assert abs(fit["coef_feat_0"] - 0.5) < 0.02 and abs(fit["coef_feat_1"] - 0.3) < 0.02
+def test_ridge_fits_each_group_by_its_own_rows(spark):
+    draw = np.random.default_rng(7)
+    frames = []
+    for group, slope in (("up", 2.0), ("down", -1.5)):
+        x = draw.uniform(-1, 1, (150, 3))
+        frames.append(pd.DataFrame(x, columns=["a", "b", "c"]).assign(g=group, label=slope * x[:, 1] + 4 + draw.normal(0, 0.01, 150)))
+    rows = pd.concat(frames)
+    fits = M.fit_ridge(spark.createDataFrame(rows), ["g"], ["a", "b", "c"], alpha=0.5).toPandas().set_index("g")
+    for group, own in rows.groupby("g"):
+        # The penalty as three more rows of data, the intercept as a column of its own.
+        x = np.vstack([np.column_stack([np.ones(150), own[["a", "b", "c"]]]), np.eye(4)[1:] * math.sqrt(0.5)])
+        expected = np.linalg.lstsq(x, np.append(own["label"], np.zeros(3)), rcond=None)[0]
+        assert np.allclose([fits["intercept"][group], *fits["coefs"][group]], expected, atol=1e-9)
+        assert fits["n_train"][group] == 150
+
+
+def test_boosted_trees_take_a_hundred_instruments(spark):
+    rows = [(f"{s:06}", i, float((i * 7 + s) % 5), 0.01 * s + 0.1 * ((i * 7 + s) % 5)) for s in range(100) for i in range(12)]
+    data = TR.with_validation_flag(spark.createDataFrame(rows, "symbol string, idx long, x double, label double"))
+    data = TR.with_instrument_profile(data).cache()
+    predicted = TR.gbt_pipeline(["x"]).fit(data).transform(data).toPandas()
+    assert len(predicted) == 1200
+    assert np.corrcoef(predicted["prediction"], predicted["label"])[0, 1] > 0.9
+
+
+def test_a_series_that_starts_with_a_total_loss(spark):
+    rows = spark.createDataFrame([("a", i, r) for i, r in enumerate([-1.0, 0.5, 0.1])], "k string, idx long, net double")
+    assert [r["drawdown"] for r in BT.drawdowns(rows, ["k"]).orderBy("idx").collect()] == [0.0, 0.0, 0.0]
+
+
+def test_values_and_symbols_lose_all_white_space(spark):
+    from panelcast.functions.numeric import parse_decimal
+    from panelcast.sources.bars import normalize_symbol
+
+    row = spark.createDataFrame([("\t 1.5\r\n", "\tab.x \n")], "v string, s string").select(parse_decimal("v").alias("v"), normalize_symbol(F.col("s")).alias("s"))
+    assert tuple(row.first()) == (1.5, "AB.X")
 
 
 def test_stream_restart_gives_batch_result(spark, small):

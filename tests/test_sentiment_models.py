@@ -91,11 +91,10 @@ def test_ensemble_stacking_brute_force(spark, small):
         members = sorted(g.model_name.unique())
         wide = g.pivot(index="ts", columns="model_name", values="prediction")[members].dropna().sort_index()
         wide = wide.join(lab[lab.symbol == sym].set_index("ts")["label"], how="left")
-        fit = wide.dropna(subset=["label"])
-        n_fit = int(math.floor(len(fit) * 0.7))
-        if n_fit < 2:
+        fit = wide[: int(math.floor(len(wide) * 0.7))].dropna(subset=["label"])
+        if len(fit) < 2:
             continue
-        X, y = fit[members].to_numpy()[:n_fit], fit["label"].to_numpy()[:n_fit]
+        X, y = fit[members].to_numpy(), fit["label"].to_numpy()
         Xc = X - X.mean(0)
         b = np.linalg.solve(Xc.T @ Xc + np.eye(len(members)), Xc.T @ (y - y.mean()))
         a = y.mean() - X.mean(0) @ b
