@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-SLICE = 1 << 19  # positions handled at once; must fit the low bits of the ordering key
+SLICE = 1 << 17  # positions handled at once; must fit the low bits of the ordering key
 
 _random = np.random.default_rng(20_240_229)
 _BYTE = _random.integers(0, 1 << 64, 256, np.uint64, endpoint=False)
@@ -87,7 +87,7 @@ def find_anchors(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray
     text, at, gram_hash = (np.concatenate(x) for x in zip(*found))
     again = np.append(False, (text[1:] == text[:-1]) & (at[1:] <= np.maximum.accumulate(at)[:-1]))
     if again.any():  # where parts of a long text overlap
-        _, once = np.unique(np.stack([text, at]), axis=1, return_index=True)
+        _, once = np.unique(text << 32 | at, return_index=True)
         text, at, gram_hash = text[once], at[once], gram_hash[once]
     return text, at, gram_hash
 
@@ -95,5 +95,9 @@ def find_anchors(texts: list[bytes], length: int, gram: int) -> tuple[np.ndarray
 def surroundings(texts: list[bytes], text: np.ndarray, at: np.ndarray, length: int, gram: int) -> np.ndarray:
     """64-bit hashes of the bytes that strings with their anchor at ``at`` can cover."""
     reach = length - gram
-    pairs = zip(text.tolist(), np.maximum(at - reach, 0).tolist(), (at + length).tolist(), np.minimum(at, reach).tolist())
-    return np.fromiter((xxh3_64_intdigest(texts[i][s:e], seed) for i, s, e, seed in pairs), np.uint64, len(text))
+    hashes = np.empty(len(text), np.uint64)
+    for low in range(0, len(text), SLICE):  # as Python numbers, all at once would take many times the memory of the texts
+        own, place = text[low : low + SLICE], at[low : low + SLICE]
+        spans = zip(own.tolist(), np.maximum(place - reach, 0).tolist(), (place + length).tolist(), np.minimum(place, reach).tolist())
+        hashes[low : low + SLICE] = np.fromiter((xxh3_64_intdigest(texts[i][s:e], seed) for i, s, e, seed in spans), np.uint64, len(own))
+    return hashes

@@ -75,19 +75,20 @@ def tokenised_pieces(text: Column | str, tokenizer_path: str, end_id: int, capac
 
     ``ids`` holds little-endian unsigned 32-bit numbers. NULL counts as the empty text.
     """
-    kind = pa.struct([("start", pa.int64()), ("length", pa.int32()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        tokenise, rows = load_tokenizer(tokenizer_path), []
-        for value in texts:
-            ids = np.append(tokenise(value.as_py() or ""), end_id).astype("<u4").tobytes()
-            pieces, start = [], 0
-            for length in cut_lengths(len(ids) // 4, capacity, shortest):
-                part = ids[4 * start : 4 * (start + length)]
-                pieces.append({"start": start, "length": length, "doc_tokens": len(ids) // 4, "ids": part})
-                start += length
-            rows.append(pieces)
-        return pa.array(rows, pa.list_(kind))
+        tokenise = load_tokenizer(tokenizer_path)
+        ids = [np.append(tokenise(t.as_py() or ""), end_id).astype("<u4") for t in texts]
+        cuts = [cut_lengths(len(i), capacity, shortest) for i in ids]
+        length = np.array([n for c in cuts for n in c], np.int32)
+        ends = np.cumsum(length, dtype=np.int64)
+        counts, sizes = np.array([len(c) for c in cuts], int), np.array([len(i) for i in ids], np.int64)
+        start = ends - length - np.repeat(np.cumsum(sizes) - sizes, counts)
+        data = pa.py_buffer(np.concatenate([np.empty(0, "<u4"), *ids]))
+        offsets = pa.py_buffer(np.append(0, 4 * ends).astype(np.int32))
+        parts = pa.Array.from_buffers(pa.binary(), len(length), [None, offsets, data])
+        pieces = pa.StructArray.from_arrays([start, length, np.repeat(sizes, counts), parts], ["start", "length", "doc_tokens", "ids"])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), pieces)
 
     of_batch.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(of_batch, "array<struct<start:bigint,length:int,doc_tokens:bigint,ids:binary>>")(text)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -170,25 +171,27 @@ def _fetch(length: int):
     names = ["gram", "doc", "at", "left", "right"]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def around(text: bytes, doc: int, anchors: list[dict]) -> Iterator[tuple]:
+        strings = set()
+        for a in anchors:
+            at = a["at"]
+            if a["kind"] == COMPARE:
+                yield a["gram"], doc, at, text[max(0, at - reach) : at][::-1], text[at : at + length]
+            else:
+                strings.update(range(max(0, at - reach), min(at, len(text) - length) + 1))
+        for start in strings:
+            string = text[start : start + length]
+            yield xxh3_64_intdigest(string) - (1 << 63), doc, start, None, xxh64_intdigest(string).to_bytes(8)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            rows, seen = [], set()
-            for doc, packed, anchors in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                text = unpack(packed)
-                for a in anchors:
-                    at = a["at"]
-                    if a["kind"] == COMPARE:
-                        rows.append((a["gram"], doc, at, text[max(0, at - reach) : at][::-1], text[at : at + length]))
-                        continue
-                    for start in range(max(0, at - reach), min(at, len(text) - length) + 1):
-                        string = text[start : start + length]
-                        key = xxh3_64_intdigest(string), xxh64_intdigest(string).to_bytes(8)
-                        if (key, doc, start) not in seen:
-                            seen.add((key, doc, start))
-                            rows.append((key[0] - (1 << 63), doc, start, None, key[1]))
-            for i in range(0, len(rows), 10_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i : i + 10_000]), kinds)], names)
+            for doc, packed, anchors in zip(*(batch.column(i) for i in range(3))):
+                yield from around(unpack(packed.as_py()), doc.as_py(), anchors.as_py())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in batched(rows(batches), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*group), kinds)], names)
 
     return run
 
