@@ -2,9 +2,10 @@
 
 Texts are compared as sets of five-word shingles. Overlapping windows of a
 document and the notices get MinHash signatures; where one value agrees, the
-window retrieves the notice. With 16 values, a window twice as long as a notice
-that it holds retrieves it with probability 1 - 0.5 ** 16. Exact containment of
-the notice's shingles in the window then decides.
+window retrieves the notice. Windows are two to four times as long as a notice.
+With 32 values, one that holds the whole notice retrieves it with probability
+1 - 0.75 ** 32 (0.9999) or more, one that holds 80 % of it with 0.998 or more.
+Exact containment of the notice's shingles in the window then decides.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 5
-VALUES = 16
+VALUES = 32
 
 
 def shingles(words: Column | str) -> Column:
