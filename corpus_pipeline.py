@@ -31,7 +31,7 @@ def cut_repeated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 2,048."""
+    """Pack the documents' tokens into sequences of 2,048: each row holds the ids of one piece and its place."""
     return jobs.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

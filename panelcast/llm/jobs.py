@@ -54,16 +54,16 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of at most 2,048 tokens: one row for each piece."""
+    """Pack all documents into sequences of at most 2,048 tokens: one row for each piece, with a checksum of its ids."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(_table(spark, data_dir, "documents"), tokenizer)
+    packed = pack_documents(_table(spark, data_dir, "documents"), tokenizer)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Where each piece of each document goes, with a checksum of its ids instead of the ids."""
+    """The ids of each piece of each document, as little-endian unsigned 32-bit numbers, and where they go."""
     pieces = docs.select("doc_id", F.explode(packing.tokenised_pieces("text", tokenizer, end_id=1)).alias("piece"))
-    summed = pieces.select("doc_id", "piece.start", "piece.length", F.crc32("piece.ids").alias("ids_crc32"), "piece.doc_tokens")
-    packed = packing.pack_pieces(summed, capacity=2048)
+    packed = packing.pack_pieces(pieces.select("doc_id", "piece.*"), capacity=2048)
     return packed.withColumn("length", F.col("length").cast("bigint"))
 
 

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from panelcast.llm.bpe import SPLIT_PATTERN
-from panelcast.session import cut_lineage
+from panelcast.session import cut_lineage, stored
 
 GROUP_PIECES = 1 << 18  # pieces of one class that a task numbers
 
@@ -98,13 +98,16 @@ def pack_pieces(pieces: DataFrame, key: str = "doc_id", capacity: int = 2048, gr
     """Assign each piece a ``sequence_id`` and its ``offset`` there.
 
     ``pieces`` has the columns ``key``, ``start`` and ``length`` (1 to
-    ``capacity``) and any others. Each class is dealt into groups of about
+    ``capacity``) and any others, such as the ids; those are joined to the
+    places at the end, so that sorting moves only short rows. Each class is dealt into groups of about
     ``group_pieces`` by a hash; a group fills its sequences on its own. What
     does not fill a sequence, less than one for each group, is packed together
     for up to 16 groups of every class: by falling size, each piece in a slot
     of the next power of two, which never straddles two sequences.
     """
-    pieces = cut_lineage(pieces)
+    columns = pieces.columns
+    whole = stored(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
+    pieces = whole.select("_piece", key, "start", "length")
     share = F.pmod(F.xxhash64(key, "start"), F.lit(1 << 30))
     classes = pieces.groupBy(F.floor(F.lit(capacity) / F.col("length")).cast("bigint").alias("_class")).agg(
         F.ceil(F.count("*") / group_pieces).cast("bigint").alias("_groups")
@@ -123,11 +126,12 @@ def pack_pieces(pieces: DataFrame, key: str = "doc_id", capacity: int = 2048, gr
         before = Window.partitionBy("_class", "_group", "_bin").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         sequence = F.shiftleft("_class", 50) + F.shiftleft("_group", 30) + F.col("_bin")
         offset = F.coalesce(F.sum("length").over(before), F.lit(0)).cast("bigint")
-        return df.select(*pieces.columns, sequence.alias("sequence_id"), offset.alias("offset"))
+        return df.select("_piece", sequence.alias("sequence_id"), offset.alias("offset"))
 
     rest = numbered.where("not _full").withColumn("_class", F.lit(0).cast("bigint"))
     rest = rest.withColumn("_slot", F.pow(2, F.ceil(F.log2("length"))).cast("bigint"))
     rest = rest.withColumn("_group", F.floor(F.col("_group") / 16).cast("bigint"))
     by_size = Window.partitionBy("_group").orderBy(F.desc("_slot"), key, "start").rowsBetween(Window.unboundedPreceding, -1)
     rest = rest.withColumn("_bin", F.floor(F.coalesce(F.sum("_slot").over(by_size), F.lit(0)) / capacity).cast("bigint"))
-    return offsets(numbered.where("_full"), "_place").union(offsets(rest, "_slot", key, "start"))
+    places = offsets(numbered.where("_full"), "_place").union(offsets(rest, "_slot", key, "start"))
+    return whole.join(places, "_piece").select(*columns, "sequence_id", "offset")

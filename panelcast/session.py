@@ -57,6 +57,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df, name: str):
+    """Write ``df`` as Parquet to a fresh folder under the checkpoint folder and return a frame reading it.
+
+    Unlike ``cut_lineage`` the rows are compressed, and later steps read only the columns they need.
+    """
+    path = os.path.join(work_path(df.sparkSession, name), "rows")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

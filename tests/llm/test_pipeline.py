@@ -1,6 +1,9 @@
 import os
+from collections import defaultdict
 
+import numpy as np
 from corpus_rows import documents, prose
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -30,3 +33,14 @@ def test_each_stage_does_its_work(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r["doc_id"] for r in packed} == set(seen[2])
     assert os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces, sequences = defaultdict(list), defaultdict(list)
+    for r in packed:
+        ids = np.frombuffer(r["ids"], "<u4").tolist()
+        assert len(ids) == r["length"]
+        pieces[r["doc_id"]].append((r["start"], ids))
+        sequences[r["sequence_id"]].append((r["offset"], ids))
+    for i, text in seen[2].items():
+        assert sum((ids for _, ids in sorted(pieces[i])), []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+    for parts in sequences.values():
+        assert [offset for offset, _ in sorted(parts)] == np.cumsum([0, *(len(ids) for _, ids in sorted(parts)[:-1])]).tolist()
