@@ -12,12 +12,14 @@ suffix array finds them: suffixes start at anchors, which equal strings share
    grouped by gram. A stack scan over the sorted suffixes and their common
    prefixes gives the interval tree; occurrences of an interval that also
    differ on their left are a maximal repeat, reported with all of them.
+3. A gram with very many different surroundings would be too much for a task.
+   The strings that hold it are hashed instead, and Spark finds the first of
+   each by an aggregation and a join.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
 
 import numpy as np
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 from panelcast.llm.anchors import find_anchors, surroundings
-from panelcast.session import shuffle_partitions, work_path
+from panelcast.session import shuffle_partitions, stored
 
 GRAM = 24
 SETTLED, COMPARE, SPLIT = 0, 1, 2
@@ -165,23 +167,8 @@ def _decided(columns: list[np.ndarray], kind: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _fetch(length: int):
-    """Bytes around the anchors that must be compared; anchors of very large groups send each of their strings' hashes."""
-    reach = length - GRAM
-    names = ["gram", "doc", "at", "left", "right"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-
-    def around(text: bytes, doc: int, anchors: list[dict]) -> Iterator[tuple]:
-        strings = set()
-        for a in anchors:
-            at = a["at"]
-            if a["kind"] == COMPARE:
-                yield a["gram"], doc, at, text[max(0, at - reach) : at][::-1], text[at : at + length]
-            else:
-                strings.update(range(max(0, at - reach), min(at, len(text) - length) + 1))
-        for start in strings:
-            string = text[start : start + length]
-            yield xxh3_64_intdigest(string) - (1 << 63), doc, start, None, xxh64_intdigest(string).to_bytes(8)
+def _fetch(around: Callable[[bytes, int, list[dict]], Iterator[tuple]], fields: list[tuple[str, pa.DataType]]):
+    """Rows that ``around`` makes of each text, its id and its anchors."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -191,11 +178,49 @@ def _fetch(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in batched(rows(batches), 10_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*group), kinds)], names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*group), fields)], [n for n, _ in fields])
 
     return run
 
 
+def _fetch_surroundings(length: int):
+    """Bytes around the anchors that must be compared, those before an anchor backwards."""
+    reach = length - GRAM
+
+    def around(text: bytes, doc: int, anchors: list[dict]) -> Iterator[tuple]:
+        for a in anchors:
+            at = a["at"]
+            yield a["gram"], doc, at, text[max(0, at - reach) : at][::-1], text[at : at + length]
+
+    return _fetch(around, [("gram", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("left", pa.binary()), ("right", pa.binary())])
+
+
+def _fetch_strings(length: int):
+    """Two hashes of every string of ``length`` bytes that holds one of the anchors."""
+    reach = length - GRAM
+
+    def around(text: bytes, doc: int, anchors: list[dict]) -> Iterator[tuple]:
+        starts = {s for a in anchors for s in range(max(0, a["at"] - reach), min(a["at"], len(text) - length) + 1)}
+        for start in starts:
+            string = text[start : start + length]
+            yield xxh3_64_intdigest(string) - (1 << 63), xxh64_intdigest(string) - (1 << 63), doc, start
+
+    return _fetch(around, [("hash", pa.int64()), ("check", pa.int64()), ("doc", pa.int64()), ("start", pa.int32())])
+
+
+def later_strings(strings: DataFrame) -> DataFrame:
+    """Rows ``(doc, start)`` of ``strings`` for which an earlier row has the same ``hash`` and ``check``.
+
+    A string may have any number of rows: they are reduced to the first one
+    before the shuffle, and no task holds them all.
+    """
+    place = F.struct("doc", "start")
+    firsts = strings.groupBy("hash", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+    # Read from files, the first rows are shuffled anew, without which Spark does not split the join's crowded partitions.
+    firsts = stored(firsts.select("hash", "check", "first"), "first-strings")
+    return strings.join(firsts, ["hash", "check"]).where(place != F.col("first")).select("doc", "start")
+
+
 def _compare(length: int):
     """Spans of later occurrences within each group of rows with equal grams; rows arrive sorted by gram."""
 
@@ -226,39 +251,19 @@ def _spans(rows: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     found = []
     for low, high in zip(cuts, cuts[1:]):
         place = list(zip(doc[low:high], at[low:high]))
-        if lefts[low] is None or lefts[high - 1] is None:
-            found += _equal_strings(place, lefts[low:high], rights[low:high], length)
-        known = [i for i in range(high - low) if lefts[low + i] is not None]
-        if len(known) < 2:
-            continue
         reach: dict[int, tuple[int, int]] = {}
-        repeats = maximal_repeats([lefts[low + i] for i in known], [rights[low + i] for i in known], length)
-        for left, right, members in repeats:
-            first = min(place[known[i]] for i in members)
+        for left, right, members in maximal_repeats(lefts[low:high], rights[low:high], length):
+            first = min(place[i] for i in members)
             for i in members:
-                if place[known[i]] != first:
+                if place[i] != first:
                     old = reach.get(i, (0, 0))
                     reach[i] = max(old[0], left), max(old[1], right)
-        found += [(place[known[i]][0], place[known[i]][1] - l, place[known[i]][1] + r) for i, (l, r) in reach.items()]
+        found += [(place[i][0], place[i][1] - l, place[i][1] + r) for i, (l, r) in reach.items()]
     if found:
         columns = [pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.int32(), pa.int32()))]
         yield pa.RecordBatch.from_arrays(columns, ["doc", "start", "end"])
 
 
-def _equal_strings(place, lefts, digests, length) -> list[tuple[int, int, int]]:
-    first: dict[bytes, tuple[int, int]] = {}
-    strings = [(d, p) for d, p, left in zip(digests, place, lefts) if left is None]
-    for digest, p in strings:
-        first[digest] = min(p, first.get(digest, p))
-    return [(p[0], p[1], p[1] + length) for digest, p in strings if p != first[digest]]
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = os.path.join(work_path(df.sparkSession, name), "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _pack_text(text: Column | str) -> Column:
     """Compress texts before they are shuffled."""
 
@@ -284,20 +289,24 @@ def repeated_spans(docs: DataFrame, length: int = 100, group_rows: int = 50_000)
     parts = shuffle_partitions(spark)
     texts = docs.where("doc_id is not null and octet_length(text) >= %d" % length).select("doc_id", "text")
     anchors = texts.mapInArrow(_anchor_rows(length, 16 * parts), "bucket int, settled boolean, anchors binary")
-    decided = _stored(
+    decided = stored(
         anchors.repartition(parts, "bucket").mapInArrow(_settle(group_rows), "doc bigint, at int, kind tinyint, gram bigint"), "anchors"
     )
     reach = length - GRAM
     settled = decided.where(F.col("kind") == SETTLED).select("doc", (F.col("at") - reach).alias("start"), (F.col("at") + length).alias("end"))
-    wanted = decided.where(F.col("kind") != SETTLED).groupBy("doc").agg(F.collect_list(F.struct("at", "kind", "gram")).alias("anchors"))
-    surrounding = (
-        texts.select(F.col("doc_id").alias("doc"), _pack_text("text").alias("packed"))
-        .join(wanted, "doc")
-        .select("doc", "packed", "anchors")
-        .mapInArrow(_fetch(length), "gram bigint, doc bigint, at int, left binary, right binary")
-    )
+
+    def fetched(kind: int, fetch, schema: str) -> DataFrame:
+        wanted = decided.where(F.col("kind") == kind).groupBy("doc").agg(F.collect_list(F.struct("at", "gram")).alias("anchors"))
+        packed = texts.select(F.col("doc_id").alias("doc"), _pack_text("text").alias("packed"))
+        return packed.join(wanted, "doc").select("doc", "packed", "anchors").mapInArrow(fetch(length), schema)
+
+    surrounding = fetched(COMPARE, _fetch_surroundings, "gram bigint, doc bigint, at int, left binary, right binary")
     compared = surrounding.repartition(parts, "gram").sortWithinPartitions("gram")
-    return settled.union(compared.mapInArrow(_compare(length), "doc bigint, start int, end int"))
+    spans = settled.union(compared.mapInArrow(_compare(length), "doc bigint, start int, end int"))
+    if decided.where(F.col("kind") == SPLIT).isEmpty():
+        return spans
+    strings = stored(fetched(SPLIT, _fetch_strings, "hash bigint, check bigint, doc bigint, start int"), "strings")
+    return spans.union(later_strings(strings).select("doc", "start", (F.col("start") + length).alias("end")))
 
 
 def _cut(packed: Column, spans: Column, whole_characters: bool) -> Column:

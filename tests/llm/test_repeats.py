@@ -74,3 +74,18 @@ def test_a_passage_in_a_very_long_text(spark):
     assert not rows[0]["removed"]
     assert [(s["start"], s["end"]) for s in rows[1]["removed"]] == [(start, start + len(passage))]
     assert repeats.cut_repeats(documents(spark, [])).count() == 0
+
+
+def test_a_string_of_very_many_documents_is_never_gathered(spark):
+    strings = spark.range(300_000).selectExpr("if(id < 299990, 1L, id) as hash", "7L as check", "id div 2 as doc", "int(id % 2) as start")
+    later = repeats.later_strings(strings)
+    assert later.count() == 299_989 and later.where("doc = 0 and start = 0").isEmpty()
+    plan = later._jdf.queryExecution().toString()
+    assert "Arrow" not in plan and "collect_" not in plan and "Window" not in plan
+
+
+def test_crowded_grams_are_not_compared_in_one_task(spark):
+    passage = prose(77, 40)[:130]
+    texts = [f"{prose(3000 + i, 30)} {passage} {prose(4000 + i, 30)}" for i in range(40)]
+    plan = repeats.repeated_spans(documents(spark, texts), group_rows=5)._jdf.queryExecution().toString()
+    assert "first-strings" in plan
