@@ -5,7 +5,9 @@ document and the notices get MinHash signatures; where one value agrees, the
 window retrieves the notice. Windows are two to four times as long as a notice.
 With 32 values, one that holds the whole notice retrieves it with probability
 1 - 0.75 ** 32 (0.9999) or more, one that holds 80 % of it with 0.998 or more.
-Exact containment of the notice's shingles in the window then decides.
+Exact containment of the notice's shingles in the window then decides. Related
+licences share most of their wording; where all that speaks for one also speaks
+for another that explains more of the window, only the latter counts.
 """
 
 from __future__ import annotations
@@ -40,6 +42,12 @@ def _places(step: int) -> Column:
     return F.transform(starts, lambda at: F.struct(F.lit(step).alias("step"), at.alias("at")))
 
 
+def _explains_more(other: Column, match: Column) -> Column:
+    """Whether another licence's notice has all shingles that a match found, and more of them or a larger share of its own."""
+    more = (F.size(other["held"]) > F.size(match["held"])) | (other["containment"] > match["containment"])
+    return (other["license"] != match["license"]) & more & (F.size(F.array_except(match["held"], other["held"])) == 0)
+
+
 def find_notices(docs: DataFrame, notices: list[tuple[str, str]], least: float = 0.8, id_col: str = "doc_id") -> DataFrame:
     """Licences whose notices documents hold: one row per document and licence.
 
@@ -74,8 +82,13 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]], least: float =
         windows.select("id", "step", "at", "window", F.posexplode(signature(F.col("window"))).alias("k", "value"))
         .join(F.broadcast(signed), ["step", "k", "value"])
     )
-    share = F.size(F.array_intersect("notice", "window")) / F.size("notice")
-    found = retrieved.select("id", "license", "at", share.alias("containment")).where(F.col("containment") >= least)
+    held = F.array_intersect("notice", "window")
+    share = F.size(held) / F.size("notice")
+    near = retrieved.where(share >= least).withColumn("match", F.struct("license", share.alias("containment"), held.alias("held")))
+    # The window's hash keeps texts with the same id apart.
+    matches = near.groupBy("id", "step", "at", F.xxhash64("window")).agg(F.collect_set("match").alias("matches"))
+    best = F.filter("matches", lambda m: ~F.exists("matches", lambda other: _explains_more(other, m)))
+    found = matches.select("id", "at", F.explode(best).alias("match")).select("id", "at", "match.license", "match.containment")
     return found.groupBy("id", "license").agg(F.max("containment").alias("containment"), F.min("at").alias("first_word")).select(
         F.col("id").alias(id_col), "license", "containment", "first_word"
     )
