@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe, licenses, packing, quality, repeats, simhash, vectors
+from panelcast.llm import best_fit, bpe, licenses, packing, quality, repeats, simhash, vectors
 from panelcast.llm.notices import NOTICES
 
 
@@ -67,6 +67,13 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     return packed.withColumn("length", F.col("length").cast("bigint"))
 
 
+def fewest_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents uncut, where they fit, into as few sequences of 2,048 tokens as possible."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = best_fit.pack_best_fit(_table(spark, data_dir, "documents"), tokenizer, end_id=0)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is good, from its text and its source's record, and whether it is kept."""
     docs = _table(spark, data_dir, "documents")
