@@ -44,6 +44,21 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     return F.arrow_udf(of_batch, "bigint")(text)
 
 
+def _linked(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int, blocks: int) -> DataFrame:
+    """Each row's ``id``, ``version`` (a hash of its text) and ``bits``, and ``first``, these three of its group's first row.
+
+    Rows with equal fingerprints are one row until the last join.
+    """
+    version = F.xxhash64(text_col).alias("version")
+    prints = cut_lineage(docs.select(F.col(id_col).alias("id"), version, simhash(text_col, shingle_words).alias("bits")))
+    row = F.when(F.col("id").isNotNull(), F.struct("id", "bits", "version"))
+    distinct = cut_lineage(prints.groupBy("bits").agg(F.min(row).alias("first")))
+    linked = components(close_pairs(distinct.select("bits"), max_bits, blocks)).withColumnRenamed("node", "bits")
+    roots = distinct.join(linked, "bits", "left").withColumn("root", F.coalesce("component", "bits"))
+    firsts = roots.groupBy("root").agg(F.min("first").alias("first"))
+    return prints.join(roots.select("bits", "root").join(firsts, "root").select("bits", "first"), "bits")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2, blocks: int = 8
 ) -> DataFrame:
@@ -51,36 +66,27 @@ def near_duplicates(
 
     Returns one row per input row: the id, ``fingerprint`` (signed long) and
     ``component_id``, the smallest id reachable over links. Ids are longs;
-    a repeated id gives a row for each of its rows, a NULL id gets a row
-    and is in a component only if another row shares its links. Other columns
-    of ``docs`` are ignored.
+    different texts that share an id are grouped each by its own links; a NULL
+    id gets a row, whose component is NULL if no linked row has an id. Other
+    columns of ``docs`` are ignored.
 
     Equal fingerprints are merged before any join, so a large group of copies
     is a single row; the rest follows the pigeonhole principle (``close_pairs``).
     """
-    prints = cut_lineage(docs.select(F.col(id_col).alias("id"), simhash(text_col, shingle_words).alias("bits")))
-    groups = cut_lineage(prints.groupBy("bits").agg(F.min("id").alias("first_id")))
-    pairs = close_pairs(groups, max_bits, blocks)
-    ends = groups.withColumnRenamed("first_id", "id")
-    edges = (
-        pairs.join(ends.select(F.col("bits").alias("a"), F.col("id").alias("id_a")), "a")
-        .join(ends.select(F.col("bits").alias("b"), F.col("id").alias("id_b")), "b")
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    )
-    linked = components(edges)
-    roots = groups.join(linked, groups["first_id"] == linked["node"], "left").select(
-        "bits", F.coalesce("component", "first_id").alias("component_id")
-    )
-    return prints.join(roots, "bits").select(F.col("id").alias(id_col), F.col("bits").alias("fingerprint"), "component_id")
-
-
-def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    rows = _linked(docs, id_col, text_col, shingle_words, max_bits, blocks)
+    return rows.select(F.col("id").alias(id_col), F.col("bits").alias("fingerprint"), F.col("first.id").alias("component_id"))
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, blocks: int = 8) -> DataFrame:
     """Documents without their near-duplicates: of each group the smallest ``doc_id`` stays, with all columns.
 
-    Of repeated rows with the same id one row stays. Rows without an id stay as they are.
+    Rows are judged by id and text, so different texts that share an id are
+    kept or dropped each for itself. Of rows that agree in both one stays.
+    Rows without an id stay as they are.
     """
-    groups = near_duplicates(docs, shingle_words=shingle_words, max_bits=max_bits)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    rest = docs.join(dropped, "doc_id", "left_anti")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return rest.withColumn("_copy", copy).where("_copy = 1 or doc_id is null").select(*docs.columns)
+    rows = _linked(docs, "doc_id", "text", shingle_words, max_bits, blocks)
+    dropped = rows.where(F.struct("id", "bits", "version") != F.col("first")).where("id is not null").select("id", "version").distinct()
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
+    copy = F.row_number().over(Window.partitionBy("id", "version").orderBy("id"))
+    rest = keyed.join(dropped, ["id", "version"], "left_anti").withColumn("copy", copy)
+    return rest.where("copy = 1 or id is null").select("row.*")

@@ -49,6 +49,17 @@ def test_groups_equal_brute_force(spark):
     assert simhash.keep_one_per_group(docs).columns == docs.columns
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    near = prose(1, 400).split()
+    texts = {1: [" ".join(near)], 2: [" ".join([*near[:-1], "altered"]), prose(2, 400)], 3: [prose(3, 400), prose(4, 400), prose(4, 400)], None: ["x", "x"]}
+    assert (simhash.text_simhash(texts[1][0].encode(), 3) ^ simhash.text_simhash(texts[2][0].encode(), 3)).bit_count() <= 2
+    rows = [(i, t, "own") for i, own in texts.items() for t in own]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string, copy string")).collect()
+    expected = [(1, texts[1][0]), (2, texts[2][1]), (3, texts[3][0]), (3, texts[3][1]), (None, "x"), (None, "x")]
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == sorted(expected, key=str)
+    assert {r["copy"] for r in kept} == {"own"}
+
+
 def test_very_long_texts_and_no_texts(spark):
     text = prose(1, 70_000)
     assert simhash.text_simhash(text.encode(), 3) & (1 << 64) - 1 == _fingerprint(text)
