@@ -95,6 +95,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it doesn't exist."""
+    p, fs = _hadoop_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def materialized(spark: SparkSession, name: str, source: str, build, version: str = "1"):
     """A derived table written once under the checkpoint folder and read back.
 
