@@ -128,29 +128,52 @@ def max_adf_lag(n: int) -> int:
     return int(math.ceil(12.0 * (n / 100.0) ** 0.25))
 
 
-def _partial_moments(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Per task, per series: the summed outer products of ``z`` (array of ``width``), merged per series."""
+MATRICES_HELD = 256  # a task passes on its sums once it has so many groups
+
+
+def summed_products(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Per group, the summed outer products of ``z``, an array of ``width`` numbers: one row for each matrix row.
+
+    Columns: keys, ``_i`` and ``_c0``, ``_c1``, ... Tasks multiply their own
+    rows; Spark adds the cells up, before and after the shuffle.
+    """
     keys = list(keys)
+    cells = [f"_c{j}" for j in range(width)]
     key_fields = [f for f in rows.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField("_zz", T.ArrayType(T.DoubleType()))])
+    schema = T.StructType([*key_fields, T.StructField("_i", T.IntegerType()), *(T.StructField(c, T.DoubleType()) for c in cells)])
 
-    def part(batches):
-        acc: dict = {}
+    def table(sums: dict) -> pd.DataFrame:
+        out = pd.DataFrame(np.concatenate(list(sums.values())), columns=cells)
+        for j, k in enumerate(keys):
+            out[k] = [group[j] for group in sums for _ in range(width)]
+        out["_i"] = np.tile(np.arange(width, dtype=np.int32), len(sums))
+        return out[schema.fieldNames()]
+
+    def multiply(batches):
+        sums: dict = {}
         for pdf in batches:
             if not len(pdf):
                 continue
-            for kv, g in pdf.groupby(keys, sort=False, dropna=False):
-                z = np.array([np.asarray(v, dtype=float) for v in g["z"]]).reshape(-1, width)
-                m = z.T @ z
-                kt = kv if isinstance(kv, tuple) else (kv,)
-                acc[kt] = acc.get(kt, 0) + m
-        rows_out = [dict(zip(keys, k), _zz=v.ravel().tolist()) for k, v in acc.items()]
-        yield pd.DataFrame(rows_out, columns=schema.fieldNames())
+            z = np.stack(pdf["z"].to_numpy())
+            for group, own in pdf.groupby(keys, sort=False, dropna=False).indices.items():
+                part = z[own]
+                group = group if isinstance(group, tuple) else (group,)
+                sums[group] = sums.get(group, 0) + part.T @ part
+            if len(sums) >= MATRICES_HELD:
+                yield table(sums)
+                sums = {}
+        if sums:
+            yield table(sums)
+
+    parts = rows.select(*keys, "z").mapInPandas(multiply, schema)
+    return parts.groupBy(*keys, "_i").agg(*[F.sum(c).alias(c) for c in cells])
+
 
-    parts = rows.select(*keys, "z").mapInPandas(part, schema)
-    summed = parts.groupBy(*keys).agg(F.collect_list("_zz").alias("_parts"))
-    zero = F.array_repeat(F.lit(0.0), width * width)
-    return summed.select(*keys, F.aggregate("_parts", zero, lambda acc, p: F.zip_with(acc, p, lambda a, b: a + b)).alias("_zz"))
+def as_matrices(products: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """keys and ``_zz``, the whole matrix of each group, row after row."""
+    cells = [c for c in products.columns if c.startswith("_c")]
+    rows = F.array_sort(F.collect_list(F.struct("_i", F.array(*cells).alias("cells"))))
+    return products.groupBy(*keys).agg(F.flatten(F.transform(rows, lambda r: r["cells"])).alias("_zz"))
 
 
 def adf_test(series: DataFrame, keys: Sequence[str], value: str, alpha: float = ALPHA) -> DataFrame:
@@ -187,7 +210,7 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, alpha: float =
         return F.concat(F.array(F.lit(1.0), F.col("_x1")), F.concat(dl, pad), F.array(F.col("_dx")))
 
     common = lagged.filter(F.col(L.IDX) >= F.col("_K") + 1).withColumn("z", design(F.col("_K")))
-    zz1 = _partial_moments(common, keys, width).join(sizes, keys)
+    zz1 = as_matrices(summed_products(common, keys, width), keys).join(sizes, keys)
 
     key_fields = [f for f in zz1.schema.fields if f.name in keys]
     choose_schema = T.StructType(key_fields + [T.StructField("lag", T.IntegerType())])
@@ -225,7 +248,7 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, alpha: float =
 
     chosen = zz1.mapInPandas(choose, choose_schema)
     refit_rows = lagged.join(chosen, keys).filter(F.col(L.IDX) >= F.col("lag") + 1).withColumn("z", design(F.col("lag")))
-    zz2 = _partial_moments(refit_rows, keys, width).join(chosen, keys)
+    zz2 = as_matrices(summed_products(refit_rows, keys, width), keys).join(chosen, keys)
     fit_schema = T.StructType(key_fields + [T.StructField("lag", T.IntegerType()), T.StructField("statistic", T.DoubleType())])
 
     def refit(batches):

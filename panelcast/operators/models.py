@@ -1,9 +1,8 @@
 """Forecasters, preprocessing fits and validation over fold bounds.
 
 Linear models per group (instrument, fold, trial) are fitted from summed
-outer products of ``[1, x, y]``: each task sums its rows' products per group
-in NumPy, and the partial matrices are merged by a grouped aggregation. The
-solve happens on that small table. Ridge penalises every coefficient except
+outer products of ``[1, x, y]``: each task multiplies its rows per group in
+NumPy, and Spark adds the cells up. The solve happens on that small table. Ridge penalises every coefficient except
 the intercept. Because a fold's moments do not depend on the penalty,
 hyperparameter trials reuse them and never rescan the rows.
 """
@@ -22,8 +21,9 @@ from pyspark.sql import types as T
 from panelcast.functions.numeric import EPS, is_finite
 from panelcast.functions.quantiles import exact_quantiles
 from panelcast.operators.forecasts import error_metrics
-from panelcast.operators.inference import _partial_moments
+from panelcast.operators.inference import as_matrices, summed_products
 from panelcast.plans import layout as L
+from panelcast.session import cut_lineage
 
 # ---------------------------------------------------------------------------
 # Moments and solves
@@ -36,10 +36,32 @@ def design(features: Sequence[str], label: str = "label") -> F.Column:
     return F.array(F.lit(1.0), *xs, F.col(label).cast("double"))
 
 
+def products(rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str = "label") -> DataFrame:
+    """Summed outer products of z over the rows with a label, one row for each group and matrix row."""
+    z = rows.filter(F.col(label).isNotNull()).select(*keys, design(features, label).alias("z"))
+    return summed_products(z, keys, len(features) + 2)
+
+
 def moments(rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str = "label") -> DataFrame:
     """keys, _zz: the flattened (k+2)^2 matrix of summed outer products of z."""
-    z = rows.filter(F.col(label).isNotNull()).select(*keys, design(features, label).alias("z"))
-    return _partial_moments(z, keys, len(features) + 2)
+    return as_matrices(products(rows, keys, features, label), keys)
+
+
+def fold_moments(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """keys, fold, role, _zz for each range of ``bounds`` (keys, fold, role, lo, hi), reading each row once.
+
+    All bounds of a series cut it into pieces that don't overlap. Their
+    products are summed first; those of a fold are the sum over its pieces.
+    """
+    keys = list(keys)
+    cuts = bounds.groupBy(*keys).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.array("lo", "hi"))))).alias("_cuts"))
+    start = F.array_max(F.filter("_cuts", lambda c: c <= F.col(L.IDX)))
+    pieces = products(rows.join(cuts, keys).withColumn("_start", start).where("_start is not null"), [*keys, "_start"], features)
+    ranges = bounds.select(*keys, "fold", "role", "lo", "hi")
+    covered = pieces.join(ranges, keys).where((F.col("_start") >= F.col("lo")) & (F.col("_start") < F.col("hi")))
+    cells = [c for c in pieces.columns if c.startswith("_c")]
+    group = [*keys, "fold", "role"]
+    return as_matrices(covered.groupBy(*group, "_i").agg(*[F.sum(c).alias(c) for c in cells]), group)
 
 
 def ridge_from_moments(m: np.ndarray, alpha: float) -> tuple[float, np.ndarray]:
@@ -68,14 +90,22 @@ def sse_from_moments(m: np.ndarray, a: float, b: np.ndarray) -> float:
 
 
 def fit_ridge(rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str = "label", alpha: float = 1.0, min_rows: int = 2) -> DataFrame:
-    """keys, n_train, intercept, coefs (array in feature order)."""
+    """keys, n_train, intercept, coefs (array in feature order) and rmse, the error on the rows of the fit."""
+    return solve_ridge(moments(rows, keys, features, label), keys, len(features), alpha, min_rows)
+
+
+def solve_ridge(mom: DataFrame, keys: Sequence[str], k: int, alpha: float = 1.0, min_rows: int = 2) -> DataFrame:
+    """Ridge fits of ``k`` features from moment matrices; groups with fewer than ``min_rows`` rows have none."""
     keys = list(keys)
-    k = len(features)
-    mom = moments(rows, keys, features, label)
     key_fields = [f for f in mom.schema.fields if f.name in keys]
     schema = T.StructType(
         key_fields
-        + [T.StructField("n_train", T.LongType()), T.StructField("intercept", T.DoubleType()), T.StructField("coefs", T.ArrayType(T.DoubleType()))]
+        + [
+            T.StructField("n_train", T.LongType()),
+            T.StructField("intercept", T.DoubleType()),
+            T.StructField("coefs", T.ArrayType(T.DoubleType())),
+            T.StructField("rmse", T.DoubleType()),
+        ]
     )
 
     def solve(batches):
@@ -86,7 +116,8 @@ def fit_ridge(rows: DataFrame, keys: Sequence[str], features: Sequence[str], lab
                 if m[0, 0] < min_rows:
                     continue
                 a, b = ridge_from_moments(m, alpha)
-                out.append({**{kk: row[kk] for kk in keys}, "n_train": int(m[0, 0]), "intercept": a, "coefs": b.tolist()})
+                rmse = math.sqrt(max(sse_from_moments(m, a, b), 0.0) / m[0, 0])
+                out.append({**{kk: row[kk] for kk in keys}, "n_train": int(m[0, 0]), "intercept": a, "coefs": b.tolist(), "rmse": rmse})
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return mom.mapInPandas(solve, schema)
@@ -206,12 +237,10 @@ def cross_validate(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], feat
     from panelcast.operators.splits import assign
 
     keys = list(keys)
-    b = bounds.drop("part") if "part" in bounds.columns else bounds
-    inrows = assign(rows, b, keys)
-    train = inrows.filter(F.col("role") == "train")
-    test = inrows.filter(F.col("role") == test_role)
     fk = [*keys, "fold"]
-    fits = fit_ridge(train, fk, features, alpha=alpha, min_rows=1)
+    training = fold_moments(rows, bounds.where("role = 'train'"), keys, features)
+    fits = cut_lineage(solve_ridge(training, fk, len(features), alpha, min_rows=1))
+    test = assign(rows, bounds.where(F.col("role") == test_role).drop("part"), keys)
     scored = predict(test, fits, fk, features, "p").withColumnRenamed("label", "y")
     m = error_metrics(with_step(scored.select(*fk, L.IDX, "p", "y"), fk), fk)
     ntr = fits.select(*fk, "n_train")
@@ -236,14 +265,10 @@ def search_alpha(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], featur
     moments are computed once per fold; each trial only solves and scores
     from them.
     """
-    from panelcast.operators.splits import assign
-
     keys = list(keys)
     rng = np.random.default_rng(seed)
     alphas = [float(a) for a in np.exp(rng.uniform(math.log(low), math.log(high), size=trials))]
-    inrows = assign(rows, bounds, keys)
-    fk = [*keys, "fold", "role"]
-    mom = moments(inrows, fk, features)
+    mom = cut_lineage(fold_moments(rows, bounds, keys, features))
     tr = mom.filter(F.col("role") == "train").select(*keys, "fold", F.col("_zz").alias("_tr"))
     va = mom.filter(F.col("role") == "validation").select(*keys, "fold", F.col("_zz").alias("_va"))
     both = tr.join(va, [*keys, "fold"])
