@@ -11,10 +11,11 @@ from panelcast.jobs.features import technical_table
 from panelcast.operators import forecasts as FC
 from panelcast.operators import models as M
 from panelcast.operators import prepare as P
+from panelcast.operators import registry as R
 from panelcast.operators import splits as SP
 from panelcast.operators import technical as TA
 from panelcast.plans import layout as L
-from panelcast.session import cut_lineage, work_path
+from panelcast.session import checkpoint_dir, cut_lineage, input_fingerprint, work_path
 from panelcast.sources.bars import load_indexed_bars
 
 TECH = TA.technical_columns()
@@ -52,6 +53,43 @@ def batch_predict(spark, data_dir):
     return M.predict(rows, fits, ["symbol"], P.ALIGN_FEATURES).select("symbol", "ts", "split", "prediction")
 
 
+def retrain_and_score(spark, data_dir, registry_dir: str | None = None):
+    """Every month a new ridge model of each instrument, which scores that month's bars.
+
+    A month's model has learnt from all bars whose label was known before it
+    began. Sums of each month's rows are taken once and added up for every
+    later month. Models are registered under ``registry_dir``, by default one
+    folder for each input, and loaded from there by their id.
+    """
+    registry_dir = registry_dir or os.path.join(checkpoint_dir(spark), "models", f"ridge-monthly-{input_fingerprint(spark, f'{data_dir}/price_bars.parquet')}")
+    bars = load_indexed_bars(spark, data_dir)
+    features = list(P.ALIGN_FEATURES)
+
+    def following(f, lay):
+        W = L.WindowCols(lay)
+        ts = W.lead(F.col("ts"))
+        return L.WindowCols.drop(W.apply(f).withColumn("next_ts", ts))
+
+    month = lambda c: F.date_format(c, "yyyy-MM")
+    labels = L.windowed(bars.select("symbol", "ts", L.IDX, "label"), ["symbol"], following, ahead=1).drop(L.IDX)
+    rows = cut_lineage(P.model_features(bars).select("symbol", "ts", *features).join(labels, ["symbol", "ts"]).withColumn("version", month("ts")))
+
+    known = M.products(rows.withColumn("known", month("next_ts")), ["symbol", "known"], features)
+    months = rows.select("symbol", "version").distinct()
+    cells = [F.sum(c).alias(c) for c in known.columns if c.startswith("_c")]
+    before = known.join(months, "symbol").where("known < version").groupBy("symbol", "version", "_i").agg(*cells)
+    fits = M.solve_ridge(M.as_matrices(before, ["symbol", "version"]), ["symbol", "version"], len(features))
+    fits = fits.select(
+        F.concat(F.lit("ridge "), "symbol").alias("model_name"), "version", F.array(*map(F.lit, features)).alias("features"), "intercept", "coefs",
+        F.create_map(F.lit("alpha"), F.lit("1.0"), F.lit("n_train"), F.col("n_train").cast("string")).alias("params"),
+        F.create_map(F.lit("rmse"), F.col("rmse")).alias("metrics"),
+    )
+    models = R.register_models(spark, registry_dir, cut_lineage(fits))
+    scored = R.score(rows.withColumn("model_id", R.model_id(F.concat(F.lit("ridge "), "symbol"), "version")), models, features)
+    sizes = models.select("model_id", F.col("params")["n_train"].cast("bigint").alias("n_train"))
+    return scored.join(sizes, "model_id").select("symbol", "ts", "version", "n_train", "prediction")
+
+
 def preprocess(spark, data_dir):
     """Technical features of aligned rows after preprocessing fitted on each instrument's training rows."""
     rows = aligned_technical(spark, data_dir)

@@ -177,6 +177,15 @@ def fill_series(df: DataFrame, keys: Sequence[str], x: str, method: str = "ffill
 ALIGN_FEATURES = ("rsi_14", "sma_ratio_21", "volatility_20", "return_mean_20")
 
 
+def model_features(bars: DataFrame) -> DataFrame:
+    """symbol, ts and the four model features of every bar."""
+    from panelcast.operators import statistical as ST
+    from panelcast.operators import technical as TA
+
+    tech = TA.technical_features(bars, ["sma", "rsi", "hist_volatility"], periods=(21,), keep=(L.IDX, "close"))
+    return ST.statistical_features(tech, ["rolling_moments"], windows=(20,), keep=("rsi_14", "sma_ratio_21", "volatility_20"))
+
+
 def aligned_dataset(bars: DataFrame, horizon: int = 1) -> DataFrame:
     """symbol, ts, idx, the four model features and the next-bar label; rows with a label only.
 
@@ -184,11 +193,8 @@ def aligned_dataset(bars: DataFrame, horizon: int = 1) -> DataFrame:
     from the clean bar table when it carries ``label_idx``).
     """
     from panelcast.operators import forecasts as FC
-    from panelcast.operators import statistical as ST
-    from panelcast.operators import technical as TA
 
-    tech = TA.technical_features(bars, ["sma", "rsi", "hist_volatility"], periods=(21,), keep=(L.IDX, "close"))
-    both = ST.statistical_features(tech, ["rolling_moments"], windows=(20,), keep=("rsi_14", "sma_ratio_21", "volatility_20"))
+    both = model_features(bars)
     if horizon == 1 and "label_idx" in bars.columns:
         labels = bars.select("symbol", "ts", "label", F.col("label_idx").alias(L.IDX))
         return both.join(labels.filter(F.col("label").isNotNull()), ["symbol", "ts"]).select("symbol", "ts", L.IDX, *ALIGN_FEATURES, "label")
