@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelcast.session import work_path
 from panelcast.sources import bars as B
+from panelcast.sources.csv_files import read_bar_files
+
+log = logging.getLogger(__name__)
 
 
 def dedup_bars(spark, data_dir):
@@ -22,23 +27,33 @@ def clean_bars(spark, data_dir):
     )
 
 
+def _ingest(spark, raw: DataFrame, out_dir: str | None) -> DataFrame:
+    """Write clean bars, dropped rows and their number in one pass over the raw rows; return the clean bars."""
+    out_dir = out_dir or work_path(spark, "ingest_bars")
+    path, seen = os.path.join(out_dir, "bars"), Observation()
+    rows = B.sorted_out(raw).sortWithinPartitions("symbol", "ts").withColumn("dropped", F.col("reason").isNotNull())
+    counts = [F.count(F.lit(1)).alias("n_in"), F.count_if("dropped").alias("n_dropped")]
+    rows.observe(seen, *counts).write.partitionBy("dropped").parquet(path)
+    n_in, n_dropped = (int(seen.get[c]) for c in ("n_in", "n_dropped"))
+    spark.createDataFrame([(n_in, n_dropped)], "n_in bigint, n_dropped bigint").write.parquet(os.path.join(out_dir, "report"))
+    log.info("%s: dropped %d of %d rows", path, n_dropped, n_in)
+    return spark.read.schema(rows.schema).parquet(path).where("not dropped").select("symbol", "ts", *B.VALUE_COLUMNS)
+
+
 def ingest_bars(spark, data_dir, out_dir: str | None = None):
-    """Clean, validated bars written as a table partitioned by symbol, with a quarantine of dropped rows.
+    """Clean, validated bars of the raw bar table.
 
-    The clean table and the quarantine (dropped first arrivals with the
-    reason) are written under ``out_dir`` (default: a fresh folder under the
-    checkpoint folder); the clean table is returned. The count of dropped
-    rows per instrument is the ``clean_bars`` job.
+    Writes to ``out_dir``, by default a fresh folder under the checkpoint
+    folder: ``bars/dropped=false`` holds the clean bars, sorted by instrument,
+    ``bars/dropped=true`` the rows that are no valid bar, as they came and
+    with the reason, and ``report`` the number of rows and of dropped ones.
     """
-    out_dir = out_dir or work_path(spark, "ingest_bars")
-    raw = B.read_price_bars(spark, f"{data_dir}/price_bars.parquet")
-    clean_path = os.path.join(out_dir, "clean_bars")
-    B.clean_bars(raw).write.mode("overwrite").partitionBy("symbol").parquet(clean_path)
-    B.quarantined_rows(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    # With a schema, as symbols of digits only would come back as numbers.
-    schema = "ts timestamp_ntz, " + ", ".join(f"{c} double" for c in B.VALUE_COLUMNS) + ", symbol string"
-    clean = spark.read.schema(schema).parquet(clean_path)
-    return clean.select("symbol", "ts", *[F.col(c).cast("double") for c in B.VALUE_COLUMNS])
+    return _ingest(spark, B.read_price_bars(spark, f"{data_dir}/price_bars.parquet"), out_dir)
+
+
+def ingest_csv(spark, folder, out_dir: str | None = None):
+    """Clean, validated bars of a folder of vendor CSV files; see ``csv_files.read_bar_files`` and ``ingest_bars``."""
+    return _ingest(spark, read_bar_files(spark, folder), out_dir)
 
 
 # DuckDB SQL stating the expected results, used as a test oracle over the same tables.

@@ -105,12 +105,22 @@ def clean_bar_counts(raw: DataFrame) -> DataFrame:
     ).withColumn("n_dropped", F.col("n_in") - F.col("n_kept"))
 
 
-def quarantined_rows(raw: DataFrame) -> DataFrame:
-    """First arrivals that were dropped, with their raw values and the reason."""
-    parsed = with_parsed_values(_first_arrival(_normalized(raw)))
-    return parsed.filter(F.col("reason").isNotNull()).select(
-        "symbol", "ts", *VALUE_COLUMNS, *ARRIVAL, "reason"
-    )
+def sorted_out(raw: DataFrame) -> DataFrame:
+    """First arrivals with their values as numbers, or, where one is invalid, with ``reason`` and the row as it came.
+
+    Rows without a symbol or a time, and broken lines (text in a column
+    ``broken_line``, if there is one), are no bars: each of them is returned with its reason.
+    """
+    if "broken_line" not in raw.columns:
+        raw = raw.withColumn("broken_line", F.lit(None).cast("string"))
+    fault = F.when(F.col("broken_line").isNotNull(), "broken line").when(F.col("symbol").isNull(), "no symbol").when(F.col("ts").isNull(), "no time")
+    given = F.struct(*VALUE_COLUMNS, *ARRIVAL, "broken_line").alias("given")
+    numbers = [F.lit(None).cast("double").alias(c) for c in VALUE_COLUMNS]
+    faulty = raw.withColumn("reason", fault).where("reason is not null").select("symbol", "ts", *numbers, "reason", given)
+    parsed = with_parsed_values(_first_arrival(_normalized(raw.where(fault.isNull())))).withColumn("broken_line", F.lit(None).cast("string"))
+    dropped = F.col("reason").isNotNull()
+    values = [F.when(~dropped, F.col(f"_v_{c}")).alias(c) for c in VALUE_COLUMNS]
+    return parsed.select("symbol", "ts", *values, "reason", F.when(dropped, given).alias("given")).unionByName(faulty)
 
 
 def indexed_bars(raw: DataFrame, num_partitions: int | None = None) -> DataFrame:
