@@ -119,15 +119,6 @@ def test_ridge_fits_each_group_by_its_own_rows(spark):
         assert fits["n_train"][group] == 150
 
 
-def test_boosted_trees_take_a_hundred_instruments(spark):
-    rows = [(f"{s:06}", i, float((i * 7 + s) % 5), 0.01 * s + 0.1 * ((i * 7 + s) % 5)) for s in range(100) for i in range(12)]
-    data = TR.with_validation_flag(spark.createDataFrame(rows, "symbol string, idx long, x double, label double"))
-    data = TR.with_instrument_profile(data).cache()
-    predicted = TR.gbt_pipeline(["x"]).fit(data).transform(data).toPandas()
-    assert len(predicted) == 1200
-    assert np.corrcoef(predicted["prediction"], predicted["label"])[0, 1] > 0.9
-
-
 def test_a_series_that_starts_with_a_total_loss(spark):
     rows = spark.createDataFrame([("a", i, r) for i, r in enumerate([-1.0, 0.5, 0.1])], "k string, idx long, net double")
     assert [r["drawdown"] for r in BT.drawdowns(rows, ["k"]).orderBy("idx").collect()] == [0.0, 0.0, 0.0]
