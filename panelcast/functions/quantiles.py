@@ -1,20 +1,15 @@
-"""Exact grouped quantiles with linear interpolation, without buffering a whole group.
+"""Exact grouped quantiles with linear interpolation, without gathering a group.
 
-``percentile`` keeps every value of a group in one task's memory, which fails
-when one key holds a large share of the rows. ``exact_quantiles`` counts the
-groups first: when every group is within ``DIRECT_MAX_ROWS`` it ranks each
-group directly; otherwise it:
+A quantile lies between two order statistics. For each of them a range of
+values is known that holds it, at first from the smallest to the largest value
+of the group. All ranges are cut into bins at once; the counts of the bins tell
+which one holds the order statistic, and its smallest and largest value are
+the next range. The search ends when the order statistic is at an end of its
+range, which equal values are at once. Each pass is one aggregation over the
+values still in question; a task only ever holds bins.
 
-1. per group, counts the values and asks ``percentile_approx`` for values
-   just below and just above each target rank (its rank error is at most
-   ``n / accuracy``, and the bounds are widened past that);
-2. counts the values below the lower bound and keeps only the values between
-   the bounds: about ``4 n / accuracy`` rows per group and probability;
-3. ranks those candidates and reads the order statistics at
-   ``floor(q (n-1))`` and ``ceil(q (n-1))``.
-
-The result equals linear interpolation between order statistics (the
-definition used by NumPy's and pandas' default quantile).
+The result equals linear interpolation between order statistics, the
+definition used by NumPy's and pandas' default quantile.
 """
 
 from __future__ import annotations
@@ -24,86 +19,61 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-# Groups up to this many values are ranked directly in one task.
-DIRECT_MAX_ROWS = 2_000_000
+from panelcast.plans.layout import join_on
+from panelcast.session import cut_lineage
 
+BINS = 4096
 
-def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    names: Sequence[str] | None = None,
-    accuracy: int = DEFAULT_ACCURACY,
-) -> DataFrame:
-    """One row per group: ``keys``, ``n`` and one column per probability (NULL values ignored).
 
-    Groups are first counted; if none exceeds ``DIRECT_MAX_ROWS`` (a bound on
-    what one task sorts), each group is ranked directly. Otherwise the banded
-    method below bounds the rows any task ranks.
-    """
-    keys = list(keys)
-    names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
-    x = F.col(value)
-    vals = df.select(*keys, x.alias("_x")).filter(F.col("_x").isNotNull())
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.agg(F.max("n")).first()[0] or 0
-    if largest <= DIRECT_MAX_ROWS:
-        return _direct(vals, keys, probs, names)
-    n = F.col("n").cast("double")
-    margin = 2.0 * n / accuracy + 2.0
-    targets = []
-    for i, p in enumerate(probs):
-        t = F.lit(float(p)) * (n - 1)
-        targets.append(
-            F.struct(
-                F.lit(i).alias("qi"),
-                t.alias("t"),
-                F.greatest(F.lit(0.0), (F.floor(t) - margin) / n).alias("lo_p"),
-                F.least(F.lit(1.0), (F.ceil(t) + margin + 1) / n).alias("hi_p"),
-            )
-        )
-    spec = counts.select(*keys, "n", F.explode(F.array(*targets)).alias("_t")).select(*keys, "n", "_t.*")
-    # Approximate bounds per (group, probability) from one aggregation over the values.
-    lo_hi = vals.groupBy(*keys).agg(
-        F.percentile_approx("_x", F.array(*[F.lit(v) for v in _grid(accuracy)]), accuracy).alias("_grid")
-    )
-    spec = spec.join(lo_hi, on=keys, how="inner")
-    gsize = len(_grid(accuracy)) - 1
-    spec = spec.select(
-        *keys,
-        "n",
-        "qi",
-        "t",
-        F.element_at("_grid", (F.floor(F.col("lo_p") * gsize) + 1).cast("int")).alias("lo_v"),
-        F.element_at("_grid", (F.ceil(F.col("hi_p") * gsize) + 1).cast("int")).alias("hi_v"),
-    )
-    below = vals.join(spec.select(*keys, "qi", "lo_v"), on=keys).groupBy(*keys, "qi").agg(
-        F.count_if(F.col("_x") < F.col("lo_v")).alias("below")
-    )
-    cand = vals.join(spec, on=keys).filter((F.col("_x") >= F.col("lo_v")) & (F.col("_x") <= F.col("hi_v")))
-    cand = cand.join(below, on=[*keys, "qi"])
-    w = Window.partitionBy(*keys, "qi").orderBy("_x")
-    cand = cand.withColumn("_rank", F.row_number().over(w) - 1 + F.col("below"))
-    f_lo = F.floor(F.col("t"))
-    picked = cand.filter((F.col("_rank") == f_lo) | (F.col("_rank") == F.ceil(F.col("t")))).groupBy(*keys, "n", "qi", "t").agg(
-        F.min_by("_x", "_rank").alias("v_lo"), F.max_by("_x", "_rank").alias("v_hi")
-    )
-    frac = F.col("t") - F.floor(F.col("t"))
-    picked = picked.select(*keys, "n", "qi", (F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))).alias("q"))
-    wide = picked.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(nm) for i, nm in enumerate(names)])
-    return wide
+def quantile_table(df: DataFrame, keys: Sequence[str], columns: Sequence[str], probs: Sequence[float], bins: int = BINS) -> DataFrame:
+    """keys, ``column``, ``n`` and ``q``, the quantiles in the order of ``probs``, of every column's values that aren't NULL.
 
+    ``df`` is read several times. Values must not be NaN; groups without values have no row.
+    """
+    group = [*keys, "column"]
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("_x")) for c in columns])
+    values = df.select(*keys, F.explode(pairs).alias("_v")).select(*keys, "_v.*").where("_x is not null")
+    sizes = [a for c in columns for a in (F.count(c).alias(f"_n_{c}"), F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"))]
+    ends = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(f"_n_{c}").alias("n"), F.col(f"_lo_{c}").cast("double").alias("lo"), F.col(f"_hi_{c}").cast("double").alias("hi"))
+        for c in columns
+    ])
+    groups = cut_lineage(df.groupBy(*keys).agg(*sizes).select(*keys, F.explode(ends).alias("_e")).select(*keys, "_e.*").where("n > 0"))
 
-def _grid(accuracy: int) -> list[float]:
-    """Percentages at which bounds are read: 0, 1/m, ..., 1 with m = accuracy / 4."""
-    m = max(4, accuracy // 4)
-    return [i / m for i in range(m + 1)]
+    place = lambda p: F.lit(float(p)) * (F.col("n") - 1)
+    ranks = F.array_distinct(F.array(*[f(place(p)).cast("bigint") for p in probs for f in (F.floor, F.ceil)]))
+    state = groups.select(*group, F.explode(ranks).alias("rank"), "lo", "hi", F.lit(0).cast("bigint").alias("first"), (F.col("n") - 1).alias("last"))
+    is_found = (F.col("rank") == F.col("first")) | (F.col("rank") == F.col("last")) | (F.col("lo") == F.col("hi"))
+    found = []
+    while True:
+        found.append(state.where(is_found).select(*group, "rank", F.when(F.col("rank") == F.col("first"), F.col("lo")).otherwise(F.col("hi")).alias("value")))
+        todo = state.where(~is_found)
+        if todo.isEmpty():
+            break
+        ranges = todo.select(*group, "first", "lo", "hi").distinct()
+        width = F.col("hi") - F.col("lo")
+        place_in = F.when(width < float("inf"), F.floor((F.col("_x") - F.col("lo")) / width * bins)).otherwise((F.col("_x") > 0).cast("bigint"))
+        held = join_on(values, ranges, group).where("_x between lo and hi").withColumn("_bin", F.least(place_in, F.lit(bins - 1)))
+        counts = held.groupBy(*group, "first", "_bin").agg(F.count(F.lit(1)).alias("_n"), F.min("_x").alias("lo"), F.max("_x").alias("hi"))
+        until = F.sum("_n").over(Window.partitionBy(*group, "first").orderBy("_bin")) + F.col("first")
+        counts = counts.select(*group, F.col("first").alias("_range"), "lo", "hi", (until - F.col("_n")).alias("first"), (until - 1).alias("last"))
+        wanted = todo.select(*group, "rank", F.col("first").alias("_range"))
+        state = cut_lineage(join_on(wanted, counts, [*group, "_range"]).where("rank between first and last").drop("_range"))
+    order = found[0]
+    for part in found[1:]:
+        order = order.union(part)
+    by_rank = F.map_from_entries(F.collect_list(F.struct("rank", "value")))
+    known = join_on(groups.select(*group, "n"), order.groupBy(*group).agg(by_rank.alias("_order")), group)
+    at = lambda r: F.element_at("_order", r.cast("bigint"))
+    between = [at(F.floor(place(p))) + (place(p) - F.floor(place(p))) * (at(F.ceil(place(p))) - at(F.floor(place(p)))) for p in probs]
+    return known.select(*group, "n", F.array(*between).alias("q"))
 
 
-def _direct(vals: DataFrame, keys: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Exact percentiles per group; every group is within the size bound, so buffering one is safe."""
-    q = F.percentile("_x", F.array(*[F.lit(float(p)) for p in probs]))
-    g = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return g.select(*keys, "n", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)])
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str] | None = None, bins: int = BINS
+) -> DataFrame:
+    """One row per group: ``keys``, ``n`` and one column per probability (NULL values ignored)."""
+    names = list(names or [f"q{int(round(p * 100)):02d}" for p in probs])
+    values = cut_lineage(df.select(*keys, F.col(value).cast("double").alias("_value")).where("_value is not null"))
+    table = quantile_table(values, keys, ["_value"], probs, bins)
+    return table.select(*keys, "n", *[F.col("q")[i].alias(name) for i, name in enumerate(names)])

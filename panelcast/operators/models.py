@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.numeric import EPS, is_finite
-from panelcast.functions.quantiles import exact_quantiles
+from panelcast.functions.quantiles import quantile_table
 from panelcast.operators.forecasts import error_metrics
 from panelcast.operators.inference import as_matrices, summed_products
 from panelcast.plans import layout as L
@@ -138,37 +138,16 @@ def predict(rows: DataFrame, fits: DataFrame, keys: Sequence[str], features: Seq
 
 
 def fit_preprocess(train: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Per (keys, feature): mean, sample deviation (0 -> 1), median and IQR (0 -> 1) of the raw training values.
-
-    When every group's training set is within the bound that one task may
-    buffer, all statistics come from one wide aggregation; otherwise the
-    values are unpivoted and quantiles come from the banded exact method.
-    """
-    from panelcast.functions import quantiles as Q
-
+    """Per (keys, feature): mean, sample deviation (0 -> 1), median and IQR (0 -> 1) of the finite raw training values."""
     keys = list(keys)
-    gk = [*keys, "feature"]
     fix = lambda c: F.when(F.col(c) == 0, F.lit(1.0)).otherwise(F.col(c))
-    largest = train.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= Q.DIRECT_MAX_ROWS:
-        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-        aggs = []
-        for i, f in enumerate(features):
-            v = F.when(is_finite(F.col(f).cast("double")), F.col(f).cast("double"))
-            aggs += [F.avg(v).alias(f"_m{i}"), F.stddev_samp(v).alias(f"_s{i}"), F.percentile(v, probs).alias(f"_q{i}")]
-        wide = train.groupBy(*keys).agg(*aggs)
-        st = wide.select(*keys, F.explode(F.array(*[
-            F.struct(F.lit(f).alias("feature"), F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("std"),
-                     F.col(f"_q{i}")[1].alias("median"), (F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]).alias("iqr"))
-            for i, f in enumerate(features)
-        ])).alias("_st")).select(*keys, "_st.*")
-        return st.select(*gk, "mean", fix("std").alias("std"), "median", fix("iqr").alias("iqr"))
-    long = train.select(*keys, F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("v")) for f in features])).alias("_s"))
-    long = long.select(*keys, "_s.feature", F.when(is_finite(F.col("_s.v")), F.col("_s.v")).alias("v"))
-    ms = long.groupBy(*gk).agg(F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"))
-    q = exact_quantiles(long, gk, "v", [0.25, 0.5, 0.75], ["_q1", "median", "_q3"]).select(*gk, "median", (F.col("_q3") - F.col("_q1")).alias("iqr"))
-    st = ms.join(q, gk, "left")
-    return st.select(*gk, "mean", fix("std").alias("std"), "median", fix("iqr").alias("iqr"))
+    finite = train.select(*keys, *[F.when(is_finite(F.col(f).cast("double")), F.col(f).cast("double")).alias(f) for f in features])
+    sums = finite.groupBy(*keys).agg(*[a for f in features for a in (F.avg(f).alias(f"_m_{f}"), F.stddev_samp(f).alias(f"_s_{f}"))])
+    each = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_m_{f}").alias("mean"), F.col(f"_s_{f}").alias("std")) for f in features])
+    spread = sums.select(*keys, F.explode(each).alias("_f")).select(*keys, "_f.*")
+    q = quantile_table(finite, keys, features, [0.25, 0.5, 0.75]).withColumnRenamed("column", "feature")
+    q = q.select(*keys, "feature", F.col("q")[1].alias("median"), (F.col("q")[2] - F.col("q")[0]).alias("iqr"))
+    return spread.join(q, [*keys, "feature"], "left").select(*keys, "feature", "mean", fix("std").alias("std"), "median", fix("iqr").alias("iqr"))
 
 
 def apply_preprocess(rows: DataFrame, stats: DataFrame, keys: Sequence[str], features: Sequence[str], part: str = "split", outlier_std: float = 5.0) -> DataFrame:

@@ -95,12 +95,24 @@ def test_sentiment_examples(spark):
 
 def test_exact_quantiles_with_ties(spark):
     rng = np.random.default_rng(1)
-    vals = np.concatenate([rng.normal(size=5000), np.full(300, 0.25), rng.integers(0, 5, 700).astype(float)])
-    df = spark.createDataFrame([("k", float(v)) for v in vals] + [("small", 1.0), ("small", 3.0)], "k string, v double")
-    q = exact_quantiles(df, ["k"], "v", [0.05, 0.25, 0.5, 0.95], accuracy=200).toPandas().set_index("k")
-    for p, name in ((0.05, "q05"), (0.25, "q25"), (0.5, "q50"), (0.95, "q95")):
-        assert np.isclose(q.loc["k", name], np.quantile(vals, p), rtol=0, atol=1e-12)
-        assert np.isclose(q.loc["small", name], np.quantile([1.0, 3.0], p))
+    groups = {
+        "mixed": np.concatenate([rng.normal(size=5000), np.full(300, 0.25), rng.integers(0, 5, 700).astype(float)]),
+        "mostly zero": np.concatenate([np.zeros(4000), rng.normal(size=50)]),
+        "far apart": np.concatenate([rng.normal(size=500), [1e9, -1e300, 1e308, -1e308]]),
+        "small": np.array([1.0, 3.0]),
+        "single": np.array([-0.5]),
+        None: rng.normal(size=300),
+    }
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("small", None), ("nothing", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    probs = {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q95": 0.95, "q100": 1.0}
+    for bins in (4, 4096):
+        found = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", list(probs.values()), bins=bins).collect()}
+        assert found.keys() == groups.keys()
+        for k, values in groups.items():
+            assert found[k]["n"] == len(values)
+            for name, p in probs.items():
+                assert np.isclose(found[k][name], np.quantile(values, p), rtol=1e-12, atol=1e-12), (k, name)
 
 
 def test_ridge_fits_each_group_by_its_own_rows(spark):
