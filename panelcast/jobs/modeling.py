@@ -78,7 +78,7 @@ def retrain_and_score(spark, data_dir, registry_dir: str | None = None):
     months = rows.select("symbol", "version").distinct()
     cells = [F.sum(c).alias(c) for c in known.columns if c.startswith("_c")]
     before = known.join(months, "symbol").where("known < version").groupBy("symbol", "version", "_i").agg(*cells)
-    fits = M.solve_ridge(M.as_matrices(before, ["symbol", "version"]), ["symbol", "version"], len(features))
+    fits = M.solve_ridge(M.as_matrices(before, ["symbol", "version"], len(features) + 2), ["symbol", "version"], len(features))
     fits = fits.select(
         F.concat(F.lit("ridge "), "symbol").alias("model_name"), "version", F.array(*map(F.lit, features)).alias("features"), "intercept", "coefs",
         F.create_map(F.lit("alpha"), F.lit("1.0"), F.lit("n_train"), F.col("n_train").cast("string")).alias("params"),

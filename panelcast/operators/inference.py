@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from panelcast.functions.numeric import EPS, div, normal_cdf, normal_two_sided_p, student_t_cdf
 from panelcast.plans import layout as L
+from panelcast.session import cut_lineage
 
 ALPHA = 0.05
 
@@ -129,24 +130,29 @@ def max_adf_lag(n: int) -> int:
 
 
 MATRICES_HELD = 256  # a task passes on its sums once it has so many groups
+CELLS = 16
 
 
 def summed_products(rows: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Per group, the summed outer products of ``z``, an array of ``width`` numbers: one row for each matrix row.
+    """Per group, the summed outer products of ``z``, an array of ``width`` numbers.
 
-    Columns: keys, ``_i`` and ``_c0``, ``_c1``, ... Tasks multiply their own
-    rows; Spark adds the cells up, before and after the shuffle.
+    The cells of a matrix are in rows of 16: keys, ``_i`` and ``_c0`` to
+    ``_c15``. Tasks multiply their own rows; Spark adds the cells up, before
+    and after the shuffle.
     """
     keys = list(keys)
-    cells = [f"_c{j}" for j in range(width)]
+    cells = [f"_c{j}" for j in range(CELLS)]
     key_fields = [f for f in rows.schema.fields if f.name in keys]
     schema = T.StructType([*key_fields, T.StructField("_i", T.IntegerType()), *(T.StructField(c, T.DoubleType()) for c in cells)])
+    height = -(-width * width // CELLS)
 
     def table(sums: dict) -> pd.DataFrame:
-        out = pd.DataFrame(np.concatenate(list(sums.values())), columns=cells)
+        flat = np.zeros((len(sums), height * CELLS))
+        flat[:, : width * width] = [m.ravel() for m in sums.values()]
+        out = pd.DataFrame(flat.reshape(-1, CELLS), columns=cells)
         for j, k in enumerate(keys):
-            out[k] = [group[j] for group in sums for _ in range(width)]
-        out["_i"] = np.tile(np.arange(width, dtype=np.int32), len(sums))
+            out[k] = [group[j] for group in sums for _ in range(height)]
+        out["_i"] = np.tile(np.arange(height, dtype=np.int32), len(sums))
         return out[schema.fieldNames()]
 
     def multiply(batches):
@@ -169,11 +175,11 @@ def summed_products(rows: DataFrame, keys: Sequence[str], width: int) -> DataFra
     return parts.groupBy(*keys, "_i").agg(*[F.sum(c).alias(c) for c in cells])
 
 
-def as_matrices(products: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """keys and ``_zz``, the whole matrix of each group, row after row."""
-    cells = [c for c in products.columns if c.startswith("_c")]
-    rows = F.array_sort(F.collect_list(F.struct("_i", F.array(*cells).alias("cells"))))
-    return products.groupBy(*keys).agg(F.flatten(F.transform(rows, lambda r: r["cells"])).alias("_zz"))
+def as_matrices(products: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """keys and ``_zz``, the ``width`` x ``width`` cells of each group's matrix, row after row."""
+    rows = F.array_sort(F.collect_list(F.struct("_i", F.array(*[f"_c{j}" for j in range(CELLS)]).alias("cells"))))
+    cells = F.flatten(F.transform(rows, lambda r: r["cells"]))
+    return products.groupBy(*keys).agg(F.slice(cells, 1, width * width).alias("_zz"))
 
 
 def adf_test(series: DataFrame, keys: Sequence[str], value: str, alpha: float = ALPHA) -> DataFrame:
@@ -200,7 +206,7 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, alpha: float =
         return L.WindowCols.drop(f.withColumn("_dl", F.reverse(dlags)))
 
     lagged = L.windowed(series.select(*keys, L.IDX, value), keys, lags, behind=kmax + 1)
-    lagged = lagged.join(sizes, keys).withColumn("_K", F.ceil(F.lit(12.0) * F.pow(F.col("_n") / 100.0, 0.25)).cast("int"))
+    lagged = cut_lineage(lagged).join(sizes, keys).withColumn("_K", F.ceil(F.lit(12.0) * F.pow(F.col("_n") / 100.0, 0.25)).cast("int"))
     width = kmax + 3
 
     def design(k_col):
@@ -210,7 +216,7 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, alpha: float =
         return F.concat(F.array(F.lit(1.0), F.col("_x1")), F.concat(dl, pad), F.array(F.col("_dx")))
 
     common = lagged.filter(F.col(L.IDX) >= F.col("_K") + 1).withColumn("z", design(F.col("_K")))
-    zz1 = as_matrices(summed_products(common, keys, width), keys).join(sizes, keys)
+    zz1 = as_matrices(summed_products(common, keys, width), keys, width).join(sizes, keys)
 
     key_fields = [f for f in zz1.schema.fields if f.name in keys]
     choose_schema = T.StructType(key_fields + [T.StructField("lag", T.IntegerType())])
@@ -246,9 +252,9 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, alpha: float =
                     out.append({**{kk: row[kk] for kk in keys}, "lag": best})
             yield pd.DataFrame(out, columns=choose_schema.fieldNames())
 
-    chosen = zz1.mapInPandas(choose, choose_schema)
+    chosen = cut_lineage(zz1.mapInPandas(choose, choose_schema))
     refit_rows = lagged.join(chosen, keys).filter(F.col(L.IDX) >= F.col("lag") + 1).withColumn("z", design(F.col("lag")))
-    zz2 = as_matrices(summed_products(refit_rows, keys, width), keys).join(chosen, keys)
+    zz2 = as_matrices(summed_products(refit_rows, keys, width), keys, width).join(chosen, keys)
     fit_schema = T.StructType(key_fields + [T.StructField("lag", T.IntegerType()), T.StructField("statistic", T.DoubleType())])
 
     def refit(batches):

@@ -44,7 +44,7 @@ def products(rows: DataFrame, keys: Sequence[str], features: Sequence[str], labe
 
 def moments(rows: DataFrame, keys: Sequence[str], features: Sequence[str], label: str = "label") -> DataFrame:
     """keys, _zz: the flattened (k+2)^2 matrix of summed outer products of z."""
-    return as_matrices(products(rows, keys, features, label), keys)
+    return as_matrices(products(rows, keys, features, label), keys, len(features) + 2)
 
 
 def fold_moments(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -61,7 +61,7 @@ def fold_moments(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], featur
     covered = pieces.join(ranges, keys).where((F.col("_start") >= F.col("lo")) & (F.col("_start") < F.col("hi")))
     cells = [c for c in pieces.columns if c.startswith("_c")]
     group = [*keys, "fold", "role"]
-    return as_matrices(covered.groupBy(*group, "_i").agg(*[F.sum(c).alias(c) for c in cells]), group)
+    return as_matrices(covered.groupBy(*group, "_i").agg(*[F.sum(c).alias(c) for c in cells]), group, len(features) + 2)
 
 
 def ridge_from_moments(m: np.ndarray, alpha: float) -> tuple[float, np.ndarray]:
@@ -137,17 +137,31 @@ def predict(rows: DataFrame, fits: DataFrame, keys: Sequence[str], features: Seq
 # ---------------------------------------------------------------------------
 
 
-def fit_preprocess(train: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Per (keys, feature): mean, sample deviation (0 -> 1), median and IQR (0 -> 1) of the finite raw training values."""
+WIDE_ROWS = 2_000_000  # largest group whose percentiles are taken for all features in one aggregation
+
+
+def fit_preprocess(train: DataFrame, keys: Sequence[str], features: Sequence[str], wide_rows: int = WIDE_ROWS) -> DataFrame:
+    """Per (keys, feature): mean, sample deviation (0 -> 1), median and IQR (0 -> 1) of the finite raw training values.
+
+    Up to ``wide_rows`` rows a group, a task may hold its values and one pass
+    gives everything; beyond that quantiles are found by counting. Both are exact.
+    """
     keys = list(keys)
     fix = lambda c: F.when(F.col(c) == 0, F.lit(1.0)).otherwise(F.col(c))
     finite = train.select(*keys, *[F.when(is_finite(F.col(f).cast("double")), F.col(f).cast("double")).alias(f) for f in features])
-    sums = finite.groupBy(*keys).agg(*[a for f in features for a in (F.avg(f).alias(f"_m_{f}"), F.stddev_samp(f).alias(f"_s_{f}"))])
-    each = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_m_{f}").alias("mean"), F.col(f"_s_{f}").alias("std")) for f in features])
-    spread = sums.select(*keys, F.explode(each).alias("_f")).select(*keys, "_f.*")
-    q = quantile_table(finite, keys, features, [0.25, 0.5, 0.75]).withColumnRenamed("column", "feature")
-    q = q.select(*keys, "feature", F.col("q")[1].alias("median"), (F.col("q")[2] - F.col("q")[0]).alias("iqr"))
-    return spread.join(q, [*keys, "feature"], "left").select(*keys, "feature", "mean", fix("std").alias("std"), "median", fix("iqr").alias("iqr"))
+    held = (train.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) <= wide_rows
+    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    sums = []
+    for i, f in enumerate(features):
+        sums += [F.avg(f).alias(f"_m{i}"), F.stddev_samp(f).alias(f"_s{i}")] + ([F.percentile(f, quartiles).alias(f"_q{i}")] if held else [])
+    each = [F.struct(F.lit(f).alias("feature"), F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("std"), *([F.col(f"_q{i}").alias("q")] if held else []))
+            for i, f in enumerate(features)]
+    stats = finite.groupBy(*keys).agg(*sums).select(*keys, F.explode(F.array(*each)).alias("_f")).select(*keys, "_f.*")
+    if not held:
+        q = quantile_table(finite, keys, features, [0.25, 0.5, 0.75]).select(*keys, F.col("column").alias("feature"), "q")
+        stats = stats.join(q, [*keys, "feature"], "left")
+    stats = stats.withColumns({"median": F.col("q")[1], "iqr": F.col("q")[2] - F.col("q")[0]})
+    return stats.select(*keys, "feature", "mean", fix("std").alias("std"), "median", fix("iqr").alias("iqr"))
 
 
 def apply_preprocess(rows: DataFrame, stats: DataFrame, keys: Sequence[str], features: Sequence[str], part: str = "split", outlier_std: float = 5.0) -> DataFrame:

@@ -105,7 +105,7 @@ def test_exact_quantiles_with_ties(spark):
     }
     rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("small", None), ("nothing", None)]
     df = spark.createDataFrame(rows, "k string, v double")
-    probs = {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q95": 0.95, "q100": 1.0}
+    probs = {"q05": 0.05, "q24": 0.2401, "q25": 0.25, "q50": 0.5, "q95": 0.95, "q100": 1.0}
     for bins in (4, 4096):
         found = {r["k"]: r for r in exact_quantiles(df, ["k"], "v", list(probs.values()), bins=bins).collect()}
         assert found.keys() == groups.keys()
@@ -115,6 +115,15 @@ def test_exact_quantiles_with_ties(spark):
                 assert np.isclose(found[k][name], np.quantile(values, p), rtol=1e-12, atol=1e-12), (k, name)
 
 
+def test_preprocessing_is_the_same_for_groups_of_any_size(spark):
+    draw = np.random.default_rng(4)
+    rows = [(k, float(draw.normal()), None if i % 3 else float(i % 5), 0.0) for k in "ab" for i in range(101)]
+    train = spark.createDataFrame(rows, "k string, x double, y double, z double")
+    ways = [M.fit_preprocess(train, ["k"], ["x", "y", "z"], wide_rows=n).orderBy("k", "feature").toPandas() for n in (1000, 10)]
+    pd.testing.assert_frame_equal(*ways)
+    assert np.isclose(ways[0]["median"][0], np.median([x for k, x, _, _ in rows if k == "a"])) and ways[0]["iqr"][2] == 1
+
+
 def test_ridge_fits_each_group_by_its_own_rows(spark):
     draw = np.random.default_rng(7)
     frames = []
