@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.jobs.features import technical_table
-from panelcast.operators import forecasts as FC
 from panelcast.operators import models as M
 from panelcast.operators import prepare as P
 from panelcast.operators import registry as R

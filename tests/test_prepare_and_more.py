@@ -16,8 +16,6 @@ from panelcast.operators import models as M
 from panelcast.operators import prepare as P
 from panelcast.operators import sentiment as SN
 from panelcast.operators import splits as SP
-from panelcast.operators import trees as TR
-from panelcast.plans import layout as L
 from panelcast.sources import bars as B
 
 
