@@ -7,10 +7,15 @@ Directions form a product code: each is a pair of code words, one for either
 half of the space, so that a vector's filters are listed from two short tables
 instead of by trying all directions. Several rotations of the space, each with
 a code of its own, keep a vector from falling between the directions.
+
+The more vectors share a label, the more and the narrower filters they get, so
+the comparisons of a vector don't grow with the table. How many codes that takes
+is found by trial with random pairs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,57 +27,88 @@ from pyspark.sql import functions as F
 from panelcast.llm.graph import components
 from panelcast.session import cut_lineage, shuffle_partitions
 
-CODES = 16  # independent product codes, each for a rotation of its own
-CODE_WORDS = 64  # for each half; a code has their square as directions
-DEVIATIONS = 3.2  # threshold, in standard deviations of a random vector's projection
-LEAST_DIMENSIONS = 32  # shorter vectors all share one filter
+EACH = 3  # filters of a code that hold a vector, on average
+RECALL = 0.998  # share of pairs at the bound that meet in some filter
+TRIALS = 500  # random pairs at the bound that are tried with each of TRIED codes
+TRIED = 4
+LEAST_DIMENSIONS = 8  # shorter vectors get zeros appended, which leaves their cosines as they are
 BLOCK = 2048  # vectors of a filter that are compared with one another at once
 
 
-@lru_cache(maxsize=8)
-def _codes(dimensions: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Projections of the space on the code words of both halves, for each code; the same in every task."""
-    codes = []
-    for number in range(CODES):
-        random = np.random.default_rng([dimensions, number])
-        rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
-        halves = np.split(rotation, [dimensions // 2], axis=1)
-        words = [random.standard_normal((h.shape[1], CODE_WORDS)) for h in halves]
-        codes.append(tuple(h @ (w / np.linalg.norm(w, axis=0)) for h, w in zip(halves, words)))
-    return codes
-
-
-def exceeding_filters(vectors: np.ndarray) -> list[np.ndarray]:
-    """Sorted numbers of the filters that hold each of the given unit vectors, which share a length."""
-    n, d = vectors.shape
-    if d < LEAST_DIMENSIONS:
-        return [np.zeros(1, np.int32)] * n
-    least, found = DEVIATIONS * np.sqrt(2 / d), [[] for _ in range(n)]
-    for number, (first, second) in enumerate(_codes(d)):
-        a, b = vectors @ first, vectors @ second
-        order = np.argsort(-b, axis=1)
-        for i in np.flatnonzero(a.max(axis=1) + b.max(axis=1) >= least):
-            # Each code word of the first half goes with as many of the second as still exceed the threshold.
-            size = np.searchsorted(-b[i][order[i]], a[i] - least, side="right")
-            x = np.repeat(np.arange(CODE_WORDS), size)
-            y = order[i][np.arange(len(x)) - np.repeat(np.cumsum(size) - size, size)]
-            found[i].append((number * CODE_WORDS + x) * CODE_WORDS + y)
-    return [np.sort(np.concatenate([np.empty(0, int), *f])).astype(np.int32) for f in found]
-
-
-def _filters(embedding: Column | str) -> Column:
-    def of_batch(rows: pa.Array) -> pa.Array:
+def code_words(vectors: int) -> int:
+    """Code words for each half, a power of two. Their square, the filters of a code, grows with the vectors, so a filter's share doesn't."""
+    return 2 ** max(4, math.ceil(math.log2(max(vectors, 1)) / 2 - 1))
+
+
+@lru_cache(maxsize=256)
+def _code(dimensions: int, words: int, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Projections of the space on the code words of both halves; the same in every task."""
+    random = np.random.default_rng([dimensions, words, number])
+    rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
+    halves = np.split(rotation, [dimensions // 2], axis=1)
+    drawn = [random.standard_normal((h.shape[1], words)) for h in halves]
+    return tuple((h @ (w / np.linalg.norm(w, axis=0))).astype(np.float32) for h, w in zip(halves, drawn))
+
+
+@lru_cache(maxsize=64)
+def _threshold(dimensions: int, words: int) -> float:
+    """Sum of both projections that a random unit vector exceeds for ``EACH`` directions of a code."""
+    x = np.linspace(1, -1, 200_001)
+    share = np.cumsum((1 - x * x) ** ((dimensions - 3) / 2))
+    return math.sqrt(2) * float(x[np.searchsorted(share / share[-1], EACH / words**2)])
+
+
+def _listed(x: np.ndarray, words: int, numbers: range) -> tuple[np.ndarray, np.ndarray]:
+    """Places of unit vectors and the filters that hold them, sorted, each pair once."""
+    d, step = x.shape[1], max(1, 2**21 // words)
+    least, owners, filters = _threshold(d, words), [np.empty(0, int)], [np.empty(0, int)]
+    for number in numbers:
+        first, second = _code(d, words, number)
+        for start in range(0, len(x), step):
+            part = x[start : start + step].astype(np.float32)
+            a, b = part @ first, part @ second
+            # Only a code word that exceeds the threshold with the best of the other half is tried with all of them.
+            i, u = np.nonzero(a >= least - b.max(axis=1, keepdims=True))
+            k, v = np.nonzero(b[i] >= (least - a[i, u])[:, None])
+            owners.append(start + i[k])
+            filters.append(((number * words + u[k]) * words + v) % 2**31)
+    both = np.unique(np.concatenate(owners) * 2**31 + np.concatenate(filters))
+    return both >> 31, both & (2**31 - 1)
+
+
+@lru_cache(maxsize=64)
+def codes_needed(dimensions: int, words: int, least: float) -> int:
+    """Codes by which ``RECALL`` of the pairs at cosine ``least`` share a filter, judged by random pairs."""
+    random = np.random.default_rng([dimensions, words])
+    x, side = (_unit(random.standard_normal((TRIALS, dimensions))) for _ in range(2))
+    side = _unit(side - (side * x).sum(axis=1, keepdims=True) * x)
+    y, met = least * x + math.sqrt(max(0.0, 1 - least**2)) * side, 0
+    for number in range(TRIED):
+        (i, f), (j, g) = (_listed(v, words, range(number, number + 1)) for v in (x, y))
+        met += len(np.unique(np.intersect1d(i * 2**31 + f, j * 2**31 + g) >> 31))
+    missed = 1 - max(met, 1) / (TRIALS * TRIED)
+    return 1 if missed == 0 else math.ceil(math.log(1 - RECALL) / math.log(missed))
+
+
+def exceeding_filters(vectors: np.ndarray, words: int, least: float) -> list[np.ndarray]:
+    """Sorted numbers of the filters that hold each of the given vectors, which share a length."""
+    x = _unit(np.pad(vectors, ((0, 0), (0, max(0, LEAST_DIMENSIONS - vectors.shape[1])))))
+    owner, number = _listed(x, words, range(codes_needed(x.shape[1], words, least)))
+    return np.split(number.astype(np.int32), np.searchsorted(owner, np.arange(1, len(x))))
+
+
+def _filters(embedding: Column | str, label_rows: Column | str, least: float) -> Column:
+    def of_batch(rows: pa.Array, counts: pa.Array) -> pa.Array:
         vectors = [np.asarray(r.values.to_numpy(zero_copy_only=False), float) for r in rows]
-        sizes, found = np.array([len(v) for v in vectors]), [None] * len(vectors)
-        for d in np.unique(sizes):
-            own = np.flatnonzero(sizes == d)
-            x = np.stack([vectors[i] for i in own])
-            for i, filters in zip(own, exceeding_filters(_unit(x))):
+        plans, found = np.array([(len(v), code_words(n)) for v, n in zip(vectors, counts.to_pylist())]).reshape(-1, 2), [None] * len(vectors)
+        for d, words in np.unique(plans, axis=0):
+            own = np.flatnonzero((plans == (d, words)).all(axis=1))
+            for i, filters in zip(own, exceeding_filters(np.stack([vectors[i] for i in own]), int(words), least)):
                 found[i] = filters
         return pa.array(found, pa.list_(pa.int32()))
 
-    of_batch.__annotations__ = {"rows": pa.Array, "return": pa.Array}
-    return F.arrow_udf(of_batch, "array<int>")(embedding)
+    of_batch.__annotations__ = {"rows": pa.Array, "counts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(of_batch, "array<int>")(embedding, label_rows)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -150,7 +186,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, block: int = BLOCK) ->
     linked directly), ``component_id`` (smallest id reachable). Rows whose
     label or vector is NULL, or whose vector is empty, zero or holds a NULL or
     non-finite number, link with nothing. No pair below the bound is linked;
-    of pairs at the bound about 1 in 400 are missed, of closer ones fewer.
+    of pairs at the bound about 1 in 500 are missed, of closer ones fewer.
 
     Equal vectors are merged first. The vectors of a crowded filter are dealt
     into blocks, and each pair of blocks is compared by a task of its own.
@@ -160,7 +196,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, block: int = BLOCK) ->
     some = F.exists("embedding", lambda v: v != 0)
     rows = vectors.select("vec_id", "label", "embedding", F.coalesce(usable & finite & some, F.lit(False)).alias("usable"))
     merged = rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    listed = cut_lineage(merged.withColumn("filters", _filters("embedding")))
+    sizes = rows.where("usable").groupBy("label", F.size("embedding").alias("size")).agg(F.count("*").alias("label_rows"))
+    merged = merged.withColumn("size", F.size("embedding")).join(sizes, ["label", "size"])
+    listed = cut_lineage(merged.withColumn("filters", _filters("embedding", "label_rows", least)).drop("size", "label_rows"))
     group = F.xxhash64("label", F.size("embedding"), "filter")
     placed = listed.select("*", F.explode("filters").alias("filter")).withColumn("group", group)
     crowds = placed.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group", F.ceil(F.col("n") / block).cast("int").alias("blocks"))

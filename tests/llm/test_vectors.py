@@ -42,16 +42,30 @@ def test_links_equal_brute_force(spark, block):
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == _expected(rows, 0.93)
 
 
-def test_filters_let_nearly_all_close_pairs_meet():
-    draw = np.random.default_rng(8)
-    x = draw.standard_normal((3000, 64))
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
-    side = draw.standard_normal((3000, 64))
-    side -= (side * x).sum(axis=1, keepdims=True) * x
-    side /= np.linalg.norm(side, axis=1, keepdims=True)
-    y = 0.93 * x + np.sqrt(1 - 0.93**2) * side
-    met = [len(np.intersect1d(a, b)) > 0 for a, b in zip(vectors.exceeding_filters(x), vectors.exceeding_filters(y))]
-    assert np.mean(met) > 0.99
+def _pairs(draw, count, dimensions, cosine):
+    """Random unit vectors, each with another at the given cosine."""
+    x = vectors._unit(draw.standard_normal((count, dimensions)))
+    side = draw.standard_normal((count, dimensions))
+    side = vectors._unit(side - (side * x).sum(axis=1, keepdims=True) * x)
+    return x, cosine * x + np.sqrt(1 - cosine**2) * side
+
+
+@pytest.mark.parametrize("dimensions", [2, 3, 16, 64, 300])
+@pytest.mark.parametrize("count", [100, 100_000])
+def test_filters_let_nearly_all_close_pairs_meet(dimensions, count):
+    words = vectors.code_words(count)
+    x, y = (vectors.exceeding_filters(v, words, 0.93) for v in _pairs(np.random.default_rng(8), 2000, dimensions, 0.93))
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(x, y)]) > 0.99
+
+
+def test_comparisons_grow_with_the_vectors_not_their_square():
+    def comparisons(count):
+        x = np.random.default_rng(5).standard_normal((count, 64))
+        sizes = np.unique(np.concatenate(vectors.exceeding_filters(x, vectors.code_words(count), 0.93)), return_counts=True)[1]
+        return (sizes * (sizes - 1) // 2).sum()
+
+    few, more, many = (comparisons(n) for n in (2000, 8000, 32000))
+    assert more < 6 * few and many < 6 * more
 
 
 def test_no_vectors(spark):
