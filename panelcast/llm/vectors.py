@@ -136,7 +136,7 @@ def _link(least: float):
     def of_group(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         ids, copies, own, high, low = (rows.column(c).to_numpy() for c in ("id", "copies", "block", "high", "low"))
         here = rows.column("filter")[0].as_py()
-        x = _unit(np.stack([np.asarray(v, float) for v in rows.column("embedding").to_pylist()]))
+        x = _unit(rows.column("embedding").combine_chunks().flatten().to_numpy().astype(float).reshape(len(rows), -1))
         lists = rows.column("filters").combine_chunks()
         owner = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
         number = lists.flatten().to_numpy()
