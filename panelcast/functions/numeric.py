@@ -123,3 +123,11 @@ def student_t_cdf(t, df) -> Column:
 
 def round_out(c, places: int = 10) -> Column:
     return F.round(col(c), places)
+
+
+def digamma(x) -> Column:
+    """Derivative of the log-gamma function, for numbers of 1 or more."""
+    x = col(x).cast("double")
+    y = x + 6.0
+    series = F.log(y) - 1 / (2 * y) - 1 / (12 * y**2) + 1 / (120 * y**4) - 1 / (252 * y**6)
+    return series - sum(1 / (x + float(i)) for i in range(6))

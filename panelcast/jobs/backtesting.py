@@ -128,6 +128,22 @@ def production_backtest(spark, data_dir, out_dir: str | None = None):
     return spark.read.parquet(os.path.join(out_dir, "risk_report")).select(*cols)
 
 
+def portfolio_backtest(spark, data_dir, out_dir: str | None = None):
+    """How each model would have done if traded on all its instruments at once, in equal parts.
+
+    The daily ledger of each model's portfolio is written under ``out_dir``
+    (default: a fresh folder under the session's checkpoint folder); one row of
+    risk metrics for each model is returned.
+    """
+    path = os.path.join(out_dir or work_path(spark, "portfolio_backtest"), "daily_ledger")
+    ledger = _ledger(spark, data_dir)
+    BT.daily_portfolio(ledger).write.mode("overwrite").parquet(path)
+    extra = [F.count(F.lit(1)).alias("n_days"), F.max_by("equity", "ts").alias("final_equity")]
+    report = BT.risk_report(spark.read.parquet(path), ["model_name"], extra_aggs=extra)
+    held = ledger.groupBy("model_name").agg(F.countDistinct("symbol").alias("n_symbols"))
+    return report.join(held, "model_name").select("model_name", "n_days", "n_symbols", "final_equity", *BT.RISK_COLUMNS)
+
+
 def sma_signal_backtest(spark, data_dir):
     """Backtest a 21-bar moving-average signal per instrument and rank instruments by Sharpe."""
     bars = load_indexed_bars(spark, data_dir)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.jobs.features import technical_table
+from panelcast.jobs.sentiment import known_sentiment
+from panelcast.operators import inference as INF
 from panelcast.operators import models as M
 from panelcast.operators import prepare as P
 from panelcast.operators import registry as R
@@ -38,6 +41,17 @@ def aligned_technical(spark, data_dir) -> DataFrame:
     return tech.join(split, ["symbol", "ts"])
 
 
+def _with_next_bar(bars: DataFrame) -> DataFrame:
+    """Add ``next_ts``, the time of the instrument's next bar, at which a bar's label is known."""
+
+    def following(f, lay):
+        W = L.WindowCols(lay)
+        ts = W.lead(F.col("ts"))
+        return L.WindowCols.drop(W.apply(f).withColumn("next_ts", ts))
+
+    return L.windowed(bars, ["symbol"], following, ahead=1)
+
+
 def ridge_forecast(spark, data_dir):
     """Ridge (alpha 1) per instrument on the training rows of the aligned dataset, with its coefficients."""
     rows = aligned_small(spark, data_dir).filter(F.col("split") == "train")
@@ -63,14 +77,8 @@ def retrain_and_score(spark, data_dir, registry_dir: str | None = None):
     registry_dir = registry_dir or os.path.join(checkpoint_dir(spark), "models", f"ridge-monthly-{input_fingerprint(spark, f'{data_dir}/price_bars.parquet')}")
     bars = load_indexed_bars(spark, data_dir)
     features = list(P.ALIGN_FEATURES)
-
-    def following(f, lay):
-        W = L.WindowCols(lay)
-        ts = W.lead(F.col("ts"))
-        return L.WindowCols.drop(W.apply(f).withColumn("next_ts", ts))
-
     month = lambda c: F.date_format(c, "yyyy-MM")
-    labels = L.windowed(bars.select("symbol", "ts", L.IDX, "label"), ["symbol"], following, ahead=1).drop(L.IDX)
+    labels = _with_next_bar(bars.select("symbol", "ts", L.IDX, "label")).drop(L.IDX)
     rows = cut_lineage(P.model_features(bars).select("symbol", "ts", *features).join(labels, ["symbol", "ts"]).withColumn("version", month("ts")))
 
     known = M.products(rows.withColumn("known", month("next_ts")), ["symbol", "known"], features)
@@ -89,11 +97,68 @@ def retrain_and_score(spark, data_dir, registry_dir: str | None = None):
     return scored.join(sizes, "model_id").select("symbol", "ts", "version", "n_train", "prediction")
 
 
-def preprocess(spark, data_dir):
-    """Technical features of aligned rows after preprocessing fitted on each instrument's training rows."""
+def pooled_forecast(spark, data_dir):
+    """One ridge model for all instruments together, and its errors on each, also on those it never learnt from.
+
+    All instruments are split on the same days, so no model learns from days on
+    which another instrument is tested. Rows whose label is only known on a
+    day of a later split are left out.
+    """
+    bars = load_indexed_bars(spark, data_dir)
+    rows = cut_lineage(P.aligned_dataset(bars).join(_with_next_bar(bars.select("symbol", "ts", L.IDX)).drop(L.IDX), ["symbol", "ts"]))
+    # One row for each calendar day, however many bars there are.
+    days = rows.select(F.to_date("ts").alias("day"), F.lit(0).alias("pool")).distinct()
+    days = days.withColumn(L.IDX, F.row_number().over(Window.partitionBy("pool").orderBy("day")) - 1)
+    days = cut_lineage(SP.temporal_split(days, ["pool"]).where("split != 'embargo'").select("day", "split"))
+    starts = F.broadcast(days.groupBy("split").agg(F.min("day").alias("start")).agg(F.map_from_entries(F.collect_list(F.struct("split", "start"))).alias("starts")))
+    later = F.when(F.col("split") == "train", F.coalesce(F.col("starts")["validation"], F.col("starts")["test"])).when(F.col("split") == "validation", F.col("starts")["test"])
+    kept = rows.withColumn("day", F.to_date("ts")).join(days, "day").withColumn("pool", F.lit(0)).join(starts.withColumn("pool", F.lit(0)), "pool")
+    kept = cut_lineage(kept.where(later.isNull() | (F.to_date("next_ts") < later)).drop("starts"))
+
+    train = kept.where("split = 'train'")
+    fit = F.broadcast(M.fit_ridge(train, ["pool"], P.ALIGN_FEATURES))  # a single row
+    scored = M.predict(kept, fit, ["pool"], P.ALIGN_FEATURES, "p").withColumnRenamed("label", "y")
+    metrics = M.split_metrics(scored.select("symbol", "split", L.IDX, "p", "y"), ["symbol"], "split")
+    own = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_train"))
+    return metrics.join(own, "symbol", "left").select(
+        "symbol", "split", F.col("n").alias("n_rows"), F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"), "mse", "rmse", "mae", "r2", "directional_accuracy"
+    )
+
+
+def news_value(spark, data_dir):
+    """Whether the news known at each bar makes an instrument's next-bar forecasts better.
+
+    Two ridge models learn from the same rows, one of them also from the
+    sentiment known at the time. Their errors on the test rows are compared;
+    a positive statistic means that news helped.
+    """
+    news = [f"sentiment_{c}" for c in ("raw", "sma_5", "sma_10", "sma_20")]
+    known = known_sentiment(spark, data_dir).select("symbol", "ts", "n_items", *news)
+    rows = cut_lineage(aligned_small(spark, data_dir).join(known, ["symbol", "ts"], "left"))
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    for name, features in (("without", list(P.ALIGN_FEATURES)), ("with", [*P.ALIGN_FEATURES, *news])):
+        fits = M.fit_ridge(train, ["symbol"], features)
+        test = M.predict(test, fits, ["symbol"], features, f"p_{name}").withColumn(f"e_{name}", F.col("label") - F.col(f"p_{name}"))
+    test = cut_lineage(test.select("symbol", "n_items", "e_without", "e_with"))
+    errors = test.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("n_items") > 0).alias("n_with_news"),
+        *[F.sqrt(F.avg(F.col(f"e_{name}") ** 2)).alias(f"rmse_{name}") for name in ("without", "with")],
+    )
+    sizes = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_train"))
+    tested = INF.diebold_mariano(test, ["symbol"], "e_without", "e_with").drop("n")
+    return sizes.join(errors, "symbol").join(tested, "symbol").select(
+        "symbol", "n_train", "n_test", "n_with_news", "rmse_without", "rmse_with", "statistic", "p_value", "significant"
+    )
+
+
+def preprocess(spark, data_dir, fill: str = "ffill", scaling: str = "robust"):
+    """Technical features of aligned rows after preprocessing fitted on each instrument's training rows.
+
+    ``fill`` is ``ffill`` or ``interpolate``, ``scaling`` is ``robust``, ``standard``, ``minmax`` or ``none``.
+    """
     rows = aligned_technical(spark, data_dir)
-    stats = M.fit_preprocess(rows.filter(F.col("split") == "train"), ["symbol"], TECH)
-    return M.apply_preprocess(rows, stats, ["symbol"], TECH).select("symbol", "ts", "split", *TECH)
+    stats = M.fit_preprocess(rows.filter(F.col("split") == "train"), ["symbol"], TECH, scaling=scaling)
+    return M.apply_preprocess(rows, stats, ["symbol"], TECH, fill=fill).select("symbol", "ts", "split", *TECH)
 
 
 def train_evaluate(spark, data_dir):
@@ -128,10 +193,9 @@ def purged_cv(spark, data_dir):
 
 
 def param_search(spark, data_dir):
-    """Random search of the ridge penalty per instrument, scored on expanding tuning folds."""
-    rows = _cv_rows(spark, data_dir)
-    bounds = SP.tuning_bounds(SP.series_sizes(rows, ["symbol"]), ["symbol"])
-    return M.search_alpha(rows, bounds, ["symbol"], TECH)
+    """Random search, for each instrument, of a ridge model's penalty, group of features and length of history."""
+    groups = {name: TA.technical_columns(indicators) for name, indicators in TA.GROUPS.items()}
+    return M.search_ridge(_cv_rows(spark, data_dir), ["symbol"], {"all": TECH, **groups})
 
 
 def model_comparison(spark, data_dir, runs_dir: str | None = None):
@@ -159,10 +223,11 @@ def model_comparison(spark, data_dir, runs_dir: str | None = None):
     m = M.split_metrics(allrows, ["model_name", "symbol"], "split")
     out = m.select("model_name", "symbol", "split", "n", "mse", "rmse", "mae", "r2", "directional_accuracy")
     runs_dir = runs_dir or work_path(spark, "runs")
+    session = uuid.uuid4().hex  # tells this call's runs from those of earlier ones
     runs = out.groupBy("model_name", "symbol").agg(
         F.map_from_entries(F.collect_list(F.struct(F.concat(F.col("split"), F.lit("_rmse")), F.col("rmse")))).alias("metrics")
     ).select(
-        F.substring(F.sha2(F.concat_ws("|", "model_name", "symbol"), 256), 1, 12).alias("run_id"),
+        F.substring(F.sha2(F.concat_ws("|", F.lit(session), "model_name", "symbol"), 256), 1, 12).alias("run_id"),
         "model_name",
         F.create_map(F.lit("symbol"), F.col("symbol")).alias("params"),
         "metrics",

@@ -119,6 +119,21 @@ def drawdowns(returns: DataFrame, keys: Sequence[str], value: str = "net") -> Da
     return L.blocked(returns, keys, fn)
 
 
+def daily_portfolio(ledger: DataFrame, keys: Sequence[str] = ("model_name",), capital: float = CAPITAL) -> DataFrame:
+    """One equal-weight portfolio of all symbols: keys, ts (the day's start), n_symbols, net, equity, drawdown and dd_run.
+
+    A day's return is the plain mean of the returns that the symbols with rows
+    that day made over it; capital is spread anew every day at no extra cost.
+    Days without rows are left out.
+    """
+    keys = list(keys)
+    day = F.date_trunc("day", "ts").cast("timestamp_ntz").alias("ts")
+    each = ledger.groupBy(*keys, "symbol", day).agg((F.product(1.0 + F.col("net")) - 1).alias("_x"))
+    days = each.groupBy(*keys, "ts").agg(F.count(F.lit(1)).alias("n_symbols"), F.avg("_x").alias("net"))
+    grown = drawdowns(days, keys)
+    return grown.select(*keys, "ts", L.IDX, "n_symbols", "net", (F.lit(capital) * F.col("_cum")).alias("equity"), "drawdown", "dd_run")
+
+
 RISK_COLUMNS = [
     "total_return", "annualized_return", "annualized_volatility", "sharpe_ratio", "sortino_ratio",
     "calmar_ratio", "max_drawdown", "max_drawdown_duration", "var_95", "cvar_95", "win_rate",

@@ -140,8 +140,12 @@ def predict(rows: DataFrame, fits: DataFrame, keys: Sequence[str], features: Seq
 WIDE_ROWS = 2_000_000  # largest group whose percentiles are taken for all features in one aggregation
 
 
-def fit_preprocess(train: DataFrame, keys: Sequence[str], features: Sequence[str], wide_rows: int = WIDE_ROWS) -> DataFrame:
-    """Per (keys, feature): mean, sample deviation (0 -> 1), median and IQR (0 -> 1) of the finite raw training values.
+def fit_preprocess(train: DataFrame, keys: Sequence[str], features: Sequence[str], wide_rows: int = WIDE_ROWS, scaling: str = "robust") -> DataFrame:
+    """Per (keys, feature): mean, sample deviation, centre and spread (both spreads 0 -> 1) of the finite raw training values.
+
+    Centre and spread are median and IQR for ``robust`` scaling, mean and
+    population deviation for ``standard``, minimum and range for ``minmax``,
+    and 0 and 1 for ``none``.
 
     Up to ``wide_rows`` rows a group, a task may hold its values and one pass
     gives everything; beyond that quantiles are found by counting. Both are exact.
@@ -149,29 +153,40 @@ def fit_preprocess(train: DataFrame, keys: Sequence[str], features: Sequence[str
     keys = list(keys)
     fix = lambda c: F.when(F.col(c) == 0, F.lit(1.0)).otherwise(F.col(c))
     finite = train.select(*keys, *[F.when(is_finite(F.col(f).cast("double")), F.col(f).cast("double")).alias(f) for f in features])
-    held = (train.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) <= wide_rows
-    quartiles = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    sums = []
-    for i, f in enumerate(features):
-        sums += [F.avg(f).alias(f"_m{i}"), F.stddev_samp(f).alias(f"_s{i}")] + ([F.percentile(f, quartiles).alias(f"_q{i}")] if held else [])
-    each = [F.struct(F.lit(f).alias("feature"), F.col(f"_m{i}").alias("mean"), F.col(f"_s{i}").alias("std"), *([F.col(f"_q{i}").alias("q")] if held else []))
-            for i, f in enumerate(features)]
+    quartiles = [0.25, 0.5, 0.75]
+    robust = scaling == "robust"
+    held = robust and (train.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) <= wide_rows
+    measures = {
+        "robust": {"q": lambda c: F.percentile(c, F.array(*map(F.lit, quartiles)))} if held else {},
+        "standard": {"center": F.avg, "spread": F.stddev_pop},
+        "minmax": {"center": F.min, "spread": lambda c: F.max(c) - F.min(c)},
+        "none": {"center": lambda c: F.max(F.lit(0.0)), "spread": lambda c: F.max(F.lit(1.0))},
+    }
+    if scaling not in measures:
+        raise ValueError(f"unknown scaling {scaling!r}")
+    measures = {"mean": F.avg, "std": F.stddev_samp, **measures[scaling]}
+    sums = [m(f).alias(f"_{name}{i}") for i, f in enumerate(features) for name, m in measures.items()]
+    each = [F.struct(F.lit(f).alias("feature"), *[F.col(f"_{name}{i}").alias(name) for name in measures]) for i, f in enumerate(features)]
     stats = finite.groupBy(*keys).agg(*sums).select(*keys, F.explode(F.array(*each)).alias("_f")).select(*keys, "_f.*")
-    if not held:
-        q = quantile_table(finite, keys, features, [0.25, 0.5, 0.75]).select(*keys, F.col("column").alias("feature"), "q")
+    if robust and not held:
+        q = quantile_table(finite, keys, features, quartiles).select(*keys, F.col("column").alias("feature"), "q")
         stats = stats.join(q, [*keys, "feature"], "left")
-    stats = stats.withColumns({"median": F.col("q")[1], "iqr": F.col("q")[2] - F.col("q")[0]})
-    return stats.select(*keys, "feature", "mean", fix("std").alias("std"), "median", fix("iqr").alias("iqr"))
+    if robust:
+        stats = stats.withColumns({"center": F.col("q")[1], "spread": F.col("q")[2] - F.col("q")[0]})
+    return stats.select(*keys, "feature", "mean", fix("std").alias("std"), "center", fix("spread").alias("spread"))
+
 
+def apply_preprocess(rows: DataFrame, stats: DataFrame, keys: Sequence[str], features: Sequence[str], part: str = "split", outlier_std: float = 5.0, fill: str = "ffill") -> DataFrame:
+    """Fill along the rows of each (keys, part), zero what is still missing, clip and scale by ``stats``.
 
-def apply_preprocess(rows: DataFrame, stats: DataFrame, keys: Sequence[str], features: Sequence[str], part: str = "split", outlier_std: float = 5.0) -> DataFrame:
-    """Fill (forward, then backward, within each (keys, part) run of rows), zero, clip, zero non-finite, robust-scale."""
+    ``fill`` is a method of ``prepare.fill_columns``.
+    """
     from panelcast.operators.prepare import fill_columns
 
     keys = list(keys)
-    filled = fill_columns(rows, [*keys, part], features)
+    filled = fill_columns(rows, [*keys, part], features, fill)
     wide = stats.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("feature") == f, F.struct("mean", "std", "median", "iqr"))).alias(f"_st_{i}") for i, f in enumerate(features)]
+        *[F.max(F.when(F.col("feature") == f, F.struct("mean", "std", "center", "spread"))).alias(f"_st_{i}") for i, f in enumerate(features)]
     )
     j = filled.join(wide, keys, "left")
     out = []
@@ -182,7 +197,7 @@ def apply_preprocess(rows: DataFrame, stats: DataFrame, keys: Sequence[str], fea
         x = F.coalesce(F.col(f), F.lit(0.0))
         if outlier_std > 0:
             x = F.least(F.greatest(x, st["mean"] - outlier_std * st["std"]), st["mean"] + outlier_std * st["std"])
-        x = (x - F.coalesce(st["median"], F.lit(0.0))) / F.coalesce(st["iqr"], F.lit(1.0))
+        x = (x - F.coalesce(st["center"], F.lit(0.0))) / F.coalesce(st["spread"], F.lit(1.0))
         out.append(x.alias(f))
     keep = [c for c in rows.columns if c not in features]
     return j.select(*keep, *out)
@@ -250,41 +265,62 @@ def cross_validate(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], feat
     return folds.unionByName(summ)
 
 
-def search_alpha(rows: DataFrame, bounds: DataFrame, keys: Sequence[str], features: Sequence[str], trials: int = 20, seed: int = 42, low: float = 1e-3, high: float = 1e3) -> DataFrame:
-    """Random search of the ridge penalty, log-uniform in [low, high], scored by mean validation RMSE over folds.
+def log_uniform(low: float, high: float):
+    """A parameter drawn evenly on a logarithmic scale."""
+    return lambda random: float(np.exp(random.uniform(math.log(low), math.log(high))))
 
-    Returns one row per (keys, trial): alpha, mean_rmse, folds, and ``best``
-    (the lowest mean RMSE, earliest trial on ties). Train and validation
-    moments are computed once per fold; each trial only solves and scores
-    from them.
-    """
-    keys = list(keys)
-    rng = np.random.default_rng(seed)
-    alphas = [float(a) for a in np.exp(rng.uniform(math.log(low), math.log(high), size=trials))]
-    mom = cut_lineage(fold_moments(rows, bounds, keys, features))
-    tr = mom.filter(F.col("role") == "train").select(*keys, "fold", F.col("_zz").alias("_tr"))
-    va = mom.filter(F.col("role") == "validation").select(*keys, "fold", F.col("_zz").alias("_va"))
-    both = tr.join(va, [*keys, "fold"])
-    k = len(features)
-    key_fields = [f for f in both.schema.fields if f.name in keys]
-    schema = T.StructType(key_fields + [T.StructField("fold", T.IntegerType()), T.StructField("trial", T.IntegerType()), T.StructField("alpha", T.DoubleType()), T.StructField("rmse", T.DoubleType())])
 
-    def score(batches):
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                mt = np.asarray(row["_tr"], dtype=float).reshape(k + 2, k + 2)
-                mv = np.asarray(row["_va"], dtype=float).reshape(k + 2, k + 2)
-                for t, a in enumerate(alphas):
-                    try:
-                        icpt, b = ridge_from_moments(mt, a)
-                    except np.linalg.LinAlgError:
-                        continue
-                    sse = max(sse_from_moments(mv, icpt, b), 0.0)
-                    out.append({**{kk: row[kk] for kk in keys}, "fold": int(row["fold"]), "trial": t, "alpha": a, "rmse": math.sqrt(sse / mv[0, 0])})
-            yield pd.DataFrame(out, columns=schema.fieldNames())
+def whole_number(low: int, high: int):
+    """A parameter that is a whole number from ``low`` to ``high``, both included."""
+    return lambda random: int(random.integers(low, high + 1))
+
+
+def one_of(*options: str):
+    """A parameter that is one of some names."""
+    return lambda random: options[int(random.integers(len(options)))]
+
+
+def search_ridge(rows: DataFrame, keys: Sequence[str], feature_sets: dict[str, Sequence[str]], space: dict | None = None, trials: int = 20, folds: int = 5, seed: int = 42) -> DataFrame:
+    """Random search over a ridge model's penalty, its features and how far back it learns.
 
-    per_fold = both.mapInPandas(score, schema)
-    hist = per_fold.groupBy(*keys, "trial", "alpha").agg(F.avg("rmse").alias("mean_rmse"), F.count(F.lit(1)).alias("folds"))
-    w = Window.partitionBy(*keys).orderBy("mean_rmse", "trial")
-    return hist.withColumn("best", F.row_number().over(w) == 1)
+    Every series is cut into ``folds`` + 1 pieces of equal length. A trial
+    learns from the last ``memory`` pieces before a piece and forecasts that
+    one, for every piece but the first. ``space`` may replace how ``alpha``,
+    ``memory`` or ``features``, a name in ``feature_sets``, are drawn.
+
+    Returns one row per (keys, trial): the drawn parameters, ``mean_rmse`` over
+    the folds, their number, and ``best`` (lowest error, earliest trial on
+    ties). Rows are read once, for the sums of each piece; all trials of a
+    series are fitted and scored from its few sums.
+    """
+    from panelcast.operators.splits import series_sizes, tuning_bounds
+
+    keys, random = list(keys), np.random.default_rng(seed)
+    space = {"alpha": log_uniform(1e-3, 1e3), "memory": whole_number(1, folds), "features": one_of(*feature_sets), **(space or {})}
+    drawn = [{name: draw(random) for name, draw in space.items()} for _ in range(trials)]
+    features = list(dict.fromkeys(f for names in feature_sets.values() for f in names))
+    k = len(features)
+    cells = {name: [0, *(1 + features.index(f) for f in names), k + 1] for name, names in feature_sets.items()}
+
+    # The first fold's training rows and the validation rows of every fold are the pieces.
+    bounds = tuning_bounds(series_sizes(rows, keys), keys, folds).where("fold = 0 or role = 'validation'")
+    pieces = fold_moments(rows, bounds.withColumn("fold", F.when(F.col("role") == "train", 0).otherwise(F.col("fold") + 1)), keys, features)
+    schema = T.StructType([f for f in pieces.schema.fields if f.name in keys]).add("trial", "integer").add("alpha", "double").add("memory", "integer")
+    schema = schema.add("features", "string").add("mean_rmse", "double").add("folds", "long")
+
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        sums = {int(f): np.asarray(m, float).reshape(k + 2, k + 2) for f, m in zip(pdf["fold"], pdf["_zz"])}
+        out = []
+        for trial, p in enumerate(drawn):
+            used, errors = np.ix_(cells[p["features"]], cells[p["features"]]), []
+            for piece in range(1, folds + 1):
+                known = [sums[i][used] for i in range(max(0, piece - p["memory"]), piece) if i in sums]
+                if known and piece in sums:
+                    own = sums[piece][used]
+                    errors.append(math.sqrt(max(sse_from_moments(own, *ridge_from_moments(sum(known), p["alpha"])), 0.0) / own[0, 0]))
+            if errors:
+                out.append([*pdf[keys].iloc[0], trial, p["alpha"], p["memory"], p["features"], float(np.mean(errors)), len(errors)])
+        return pd.DataFrame(out, columns=schema.fieldNames())
+
+    history = pieces.groupBy(*keys).applyInPandas(score, schema)
+    return history.withColumn("best", F.row_number().over(Window.partitionBy(*keys).orderBy("mean_rmse", "trial")) == 1)

@@ -249,26 +249,41 @@ def mean_of_feature(position: int) -> "callable":
     return score
 
 
-def fill_columns(df: DataFrame, keys: Sequence[str], cols: Sequence[str], backward: bool = True) -> DataFrame:
-    """Forward fill, then backward fill, each column along ``idx`` within each group (NULL stays only for all-NULL groups).
+def fill_columns(df: DataFrame, keys: Sequence[str], cols: Sequence[str], method: str = "ffill") -> DataFrame:
+    """Fill each column along ``idx`` within each group; NULL stays only for all-NULL groups.
+
+    ``ffill`` takes the last value before a gap, at the start of a group the
+    first one. ``interpolate`` draws a straight line between the nearest values
+    on either side, and takes the nearest one at the ends of a group.
 
     Within a block the nearest values come from cumulative windows; across
     blocks from a table with one row per block holding each column's last and
     first non-NULL value.
     """
+    if method not in ("ffill", "interpolate"):
+        raise ValueError(f"unknown fill {method!r}")
     keys = list(keys)
     cols = list(cols)
+    line = method == "interpolate"
+    known = lambda c: F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("v"), F.col(L.IDX).alias("i"))) if line else F.col(c)
+
+    def value(i: int, c: str) -> Column:
+        before, after = F.coalesce(f"_fb_{i}", f"_cb_{i}"), F.coalesce(f"_fa_{i}", f"_ca_{i}")
+        if not line:
+            return F.coalesce(before, after)
+        share = (F.col(L.IDX) - before["i"]) / (after["i"] - before["i"])
+        return F.coalesce(F.col(c), before["v"] + (after["v"] - before["v"]) * share, before["v"], after["v"])
 
     def fn(f, lay):
         w = lay.w
         desc = Window.partitionBy(*keys, L.BLK).orderBy(F.col(L.IDX).desc())
-        before = {c: F.last(F.col(c), True).over(w.rowsBetween(Window.unboundedPreceding, 0)) for c in cols}
-        after = {c: F.last(F.col(c), True).over(desc.rowsBetween(Window.unboundedPreceding, 0)) for c in cols}
+        before = {c: F.last(known(c), True).over(w.rowsBetween(Window.unboundedPreceding, 0)) for c in cols}
+        after = {c: F.last(known(c), True).over(desc.rowsBetween(Window.unboundedPreceding, 0)) for c in cols}
         f = f.select("*", *[e.alias(f"_fb_{i}") for i, e in enumerate(before.values())], *[e.alias(f"_fa_{i}") for i, e in enumerate(after.values())])
         i_of = F.col(L.IDX)
         blocks = f.groupBy(*keys, L.BLK).agg(
-            *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), i_of)).alias(f"_bl_{i}") for i, c in enumerate(cols)],
-            *[F.min_by(F.col(c), F.when(F.col(c).isNotNull(), i_of)).alias(f"_bf_{i}") for i, c in enumerate(cols)],
+            *[F.max_by(known(c), F.when(F.col(c).isNotNull(), i_of)).alias(f"_bl_{i}") for i, c in enumerate(cols)],
+            *[F.min_by(known(c), F.when(F.col(c).isNotNull(), i_of)).alias(f"_bf_{i}") for i, c in enumerate(cols)],
         )
         wb = Window.partitionBy(*keys).orderBy(L.BLK)
         carries = blocks.select(
@@ -277,10 +292,7 @@ def fill_columns(df: DataFrame, keys: Sequence[str], cols: Sequence[str], backwa
             *[F.first(f"_bf_{i}", True).over(wb.rowsBetween(1, Window.unboundedFollowing)).alias(f"_ca_{i}") for i in range(len(cols))],
         )
         j = L.join_on(f, carries, [*keys, L.BLK], "left")
-        if backward:
-            filled = [F.coalesce(F.col(f"_fb_{i}"), F.col(f"_cb_{i}"), F.col(f"_fa_{i}"), F.col(f"_ca_{i}")).alias(c) for i, c in enumerate(cols)]
-        else:
-            filled = [F.coalesce(F.col(f"_fb_{i}"), F.col(f"_cb_{i}")).alias(c) for i, c in enumerate(cols)]
+        filled = [value(i, c).alias(c) for i, c in enumerate(cols)]
         others = [c for c in f.columns if c not in cols and not c.startswith(("_fb_", "_fa_"))]
         return j.select(*others, *filled)
 

@@ -119,7 +119,7 @@ def test_preprocessing_is_the_same_for_groups_of_any_size(spark):
     train = spark.createDataFrame(rows, "k string, x double, y double, z double")
     ways = [M.fit_preprocess(train, ["k"], ["x", "y", "z"], wide_rows=n).orderBy("k", "feature").toPandas() for n in (1000, 10)]
     pd.testing.assert_frame_equal(*ways)
-    assert np.isclose(ways[0]["median"][0], np.median([x for k, x, _, _ in rows if k == "a"])) and ways[0]["iqr"][2] == 1
+    assert np.isclose(ways[0]["center"][0], np.median([x for k, x, _, _ in rows if k == "a"])) and ways[0]["spread"][2] == 1
 
 
 def test_ridge_fits_each_group_by_its_own_rows(spark):
