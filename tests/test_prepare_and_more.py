@@ -192,3 +192,8 @@ def test_bootstrap_interval_on_normal_returns(spark):
         assert abs(row["lower"] - (m - 1.96 * half)) <= 0.2 * half
         assert abs(row["upper"] - (m + 1.96 * half)) <= 0.2 * half
         assert row["lower"] == again.loc[s, "lower"] and row["upper"] == again.loc[s, "upper"]
+
+
+def test_quantiles_of_groups_keyed_by_column(spark):
+    df = spark.createDataFrame([(c, float(v)) for c in ("open", "close") for v in range(5)], "column string, v double")
+    assert {tuple(r) for r in exact_quantiles(df, ["column"], "v", [0.25]).collect()} == {("open", 5, 1.0), ("close", 5, 1.0)}
