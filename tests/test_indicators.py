@@ -88,3 +88,20 @@ def test_causal_and_isolated(spark, small):
     one = TA.technical_features(bars.filter("symbol = 'ZQX'"), ["sma", "rsi"]).toPandas()
     both = full[full.symbol == "ZQX"][one.columns]
     assert_frames_close(both, one, ["symbol", "ts"], rtol=1e-12)
+
+
+def test_running_sums_are_carried_over_many_blocks(spark, small, block_rows):
+    block_rows(23)
+    inds = ["obv", "ad_line"]
+    got = TA.technical_features(load_indexed_bars(spark, small), inds).toPandas()
+    exp = O.technical(_clean(small))[["symbol", "ts", *TA.technical_columns(inds)]]
+    assert_frames_close(exp, got, ["symbol", "ts"], rtol=1e-9)
+
+
+def test_trailing_windows_over_batches(spark):
+    df = bars_frame(spark, [float(i * i % 17) for i in range(300)])
+    whole = TA.technical_features(df, ["sma", "ema", "bollinger", "macd"]).toPandas()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    parts = TA.technical_features(df, ["sma", "ema", "bollinger", "macd"]).toPandas()
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_frames_close(whole, parts, ["symbol", "ts"], rtol=1e-12)
