@@ -1,7 +1,7 @@
 """Continuous bar ingestion with Structured Streaming.
 
-Raw bar rows are read as a stream of files. A stateful operator keyed by
-(symbol, ts) remembers which bars have been seen: the first arrival of a key
+Raw bar rows are read as a stream of files. A stateful operator remembers, for
+each symbol and week, which bars have been seen: the first arrival of a key
 is emitted once and every later row for it (late files, corrections, files
 delivered twice) is ignored, so a written bar never changes. Each micro-batch
 then parses the emitted rows; valid bars are appended to the clean table and
@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,25 +28,30 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from panelcast.sources import bars as B
 
 ARRIVAL = ["ingested_at", "file_name", "line_no"]
-STATE_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+STATE_SCHEMA = T.StructType([T.StructField("seen", T.ArrayType(T.LongType()))])
 
 
-def _first_arrival(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
+def _first_arrivals(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """First rows of the times that a symbol's week doesn't have yet; the state holds those it has, in microseconds."""
     rows = pd.concat(list(pdfs), ignore_index=True)
     if rows.empty:
         return
-    first = rows.sort_values(ARRIVAL, kind="mergesort").head(1)
-    state.update((True,))
-    yield first
+    times = rows["ts"].astype("datetime64[us]").astype("int64")
+    seen = np.array(state.get[0] if state.exists else [], dtype="int64")
+    new = rows[~times.isin(seen)].sort_values(ARRIVAL, kind="mergesort").drop_duplicates("ts")
+    if len(new):
+        state.update((np.concatenate([seen, times[new.index]]).tolist(),))
+        yield new[B.RAW_BAR_SCHEMA.fieldNames()]
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """The first row of every (symbol, ts) in stream order; later rows of a seen key are dropped."""
+    """The first row of every (symbol, ts) in stream order; later rows of a seen key are dropped.
+
+    The keys of a symbol's week share one state, so that a call handles many bars.
+    """
     norm = stream.select(B.normalize_symbol(F.col("symbol")).alias("symbol"), *[c for c in stream.columns if c != "symbol"])
-    return norm.groupBy("symbol", "ts").applyInPandasWithState(
-        _first_arrival, B.RAW_BAR_SCHEMA, STATE_SCHEMA, "Append", GroupStateTimeout.NoTimeout
+    return norm.withColumn("week", F.date_trunc("week", "ts")).groupBy("symbol", "week").applyInPandasWithState(
+        _first_arrivals, B.RAW_BAR_SCHEMA, STATE_SCHEMA, "Append", GroupStateTimeout.NoTimeout
     )
 
 
