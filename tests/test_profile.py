@@ -16,3 +16,15 @@ def test_resampled_equity_is_the_same_for_short_and_long_series(spark, block_row
     assert_frames_close(whole, cut.toPandas(), ["symbol", "step"])
     joins = [line for line in cut._jdf.queryExecution().executedPlan().toString().split("\n") if "Join [" in line and "_pos#" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def test_rolling_performance_reads_each_row_once(spark):
+    returns = P.bar_returns(bars_frame(spark, [100.0, 101.0, 99.0, 102.0, 102.0]))
+    found = PR.rolling_performance(returns, window=3)
+    passes = found._jdf.queryExecution().optimizedPlan().toString().split("Window [")[1:]
+    assert len(passes) == 1 and "lag(" in passes[0]  # the returns themselves
+    rows = found.orderBy("ts").toPandas()
+    r = rows["r"]
+    assert rows["rolling_return"].isna().tolist() == [True] * 3 + [False] * 2
+    assert abs(rows["rolling_return"][4] - r[2:].mean() * 252) < 1e-9
+    assert abs(rows["rolling_volatility"][4] - r[2:].std() * 252**0.5) < 1e-9
