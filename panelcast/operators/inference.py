@@ -129,7 +129,7 @@ def max_adf_lag(n: int) -> int:
     return int(math.ceil(12.0 * (n / 100.0) ** 0.25))
 
 
-MATRICES_HELD = 256  # a task passes on its sums once it has so many groups
+CELLS_HELD = 2_000_000  # a task passes on its sums once the matrices of its groups have so many cells
 CELLS = 16
 
 
@@ -165,7 +165,7 @@ def summed_products(rows: DataFrame, keys: Sequence[str], width: int) -> DataFra
                 part = z[own]
                 group = group if isinstance(group, tuple) else (group,)
                 sums[group] = sums.get(group, 0) + part.T @ part
-            if len(sums) >= MATRICES_HELD:
+            if len(sums) * width * width >= CELLS_HELD:
                 yield table(sums)
                 sums = {}
         if sums:
@@ -221,68 +221,67 @@ def adf_test(series: DataFrame, keys: Sequence[str], value: str, alpha: float =
     key_fields = [f for f in zz1.schema.fields if f.name in keys]
     choose_schema = T.StructType(key_fields + [T.StructField("lag", T.IntegerType())])
 
-    def choose(batches):
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                n = int(row["_n"])
-                K = max_adf_lag(n)
-                m = np.asarray(row["_zz"], dtype=float).reshape(width, width)
-                nobs = m[0, 0]
-                best, best_aic = None, None
-                for k in range(0, K + 1):
-                    cols = [0, 1] + [2 + j for j in range(k)]
-                    p = len(cols)
-                    if nobs <= p + 1:
-                        continue
-                    xtx = m[np.ix_(cols, cols)]
-                    xty = m[cols, width - 1]
-                    try:
-                        beta = np.linalg.solve(xtx, xty)
-                    except np.linalg.LinAlgError:
-                        continue
-                    ssr = m[width - 1, width - 1] - 2 * beta @ xty + beta @ xtx @ beta
-                    if ssr <= 0:
-                        continue
-                    llf = -nobs / 2.0 * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1)
-                    aic = -2 * llf + 2 * p
-                    if best_aic is None or aic < best_aic:
-                        best, best_aic = k, aic
-                if best is not None:
-                    out.append({**{kk: row[kk] for kk in keys}, "lag": best})
-            yield pd.DataFrame(out, columns=choose_schema.fieldNames())
-
-    chosen = cut_lineage(zz1.mapInPandas(choose, choose_schema))
-    refit_rows = lagged.join(chosen, keys).filter(F.col(L.IDX) >= F.col("lag") + 1).withColumn("z", design(F.col("lag")))
-    zz2 = as_matrices(summed_products(refit_rows, keys, width), keys, width).join(chosen, keys)
-    fit_schema = T.StructType(key_fields + [T.StructField("lag", T.IntegerType()), T.StructField("statistic", T.DoubleType())])
-
-    def refit(batches):
-        for pdf in batches:
-            out = []
-            for _, row in pdf.iterrows():
-                k = int(row["lag"])
-                m = np.asarray(row["_zz"], dtype=float).reshape(width, width)
+    def choose(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, row in pdf.iterrows():
+            n = int(row["_n"])
+            K = max_adf_lag(n)
+            m = np.asarray(row["_zz"], dtype=float).reshape(width, width)
+            nobs = m[0, 0]
+            best, best_aic = None, None
+            for k in range(0, K + 1):
                 cols = [0, 1] + [2 + j for j in range(k)]
                 p = len(cols)
-                nobs = m[0, 0]
-                if nobs <= p:
+                if nobs <= p + 1:
                     continue
                 xtx = m[np.ix_(cols, cols)]
                 xty = m[cols, width - 1]
                 try:
-                    inv = np.linalg.inv(xtx)
+                    beta = np.linalg.solve(xtx, xty)
                 except np.linalg.LinAlgError:
                     continue
-                beta = inv @ xty
                 ssr = m[width - 1, width - 1] - 2 * beta @ xty + beta @ xtx @ beta
-                sigma2 = ssr / (nobs - p)
-                se = math.sqrt(max(sigma2 * inv[1, 1], 0.0))
-                if se == 0 or not np.isfinite(se):
+                if ssr <= 0:
                     continue
-                out.append({**{kk: row[kk] for kk in keys}, "lag": k, "statistic": float(beta[1] / se)})
-            yield pd.DataFrame(out, columns=fit_schema.fieldNames())
+                llf = -nobs / 2.0 * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1)
+                aic = -2 * llf + 2 * p
+                if best_aic is None or aic < best_aic:
+                    best, best_aic = k, aic
+            if best is not None:
+                out.append({**{kk: row[kk] for kk in keys}, "lag": best})
+        return pd.DataFrame(out, columns=choose_schema.fieldNames())
+
+    # By group, so that a task never holds more than one of the matrices.
+    chosen = cut_lineage(zz1.groupBy(*keys).applyInPandas(choose, choose_schema))
+    refit_rows = lagged.join(chosen, keys).filter(F.col(L.IDX) >= F.col("lag") + 1).withColumn("z", design(F.col("lag")))
+    zz2 = as_matrices(summed_products(refit_rows, keys, width), keys, width).join(chosen, keys)
+    fit_schema = T.StructType(key_fields + [T.StructField("lag", T.IntegerType()), T.StructField("statistic", T.DoubleType())])
+
+    def refit(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, row in pdf.iterrows():
+            k = int(row["lag"])
+            m = np.asarray(row["_zz"], dtype=float).reshape(width, width)
+            cols = [0, 1] + [2 + j for j in range(k)]
+            p = len(cols)
+            nobs = m[0, 0]
+            if nobs <= p:
+                continue
+            xtx = m[np.ix_(cols, cols)]
+            xty = m[cols, width - 1]
+            try:
+                inv = np.linalg.inv(xtx)
+            except np.linalg.LinAlgError:
+                continue
+            beta = inv @ xty
+            ssr = m[width - 1, width - 1] - 2 * beta @ xty + beta @ xtx @ beta
+            sigma2 = ssr / (nobs - p)
+            se = math.sqrt(max(sigma2 * inv[1, 1], 0.0))
+            if se == 0 or not np.isfinite(se):
+                continue
+            out.append({**{kk: row[kk] for kk in keys}, "lag": k, "statistic": float(beta[1] / se)})
+        return pd.DataFrame(out, columns=fit_schema.fieldNames())
 
-    res = zz2.mapInPandas(refit, fit_schema)
+    res = zz2.groupBy(*keys).applyInPandas(refit, fit_schema)
     res = res.withColumn("p_value", adf_pvalue("statistic"))
     return res.withColumn("significant", F.col("p_value") < alpha)

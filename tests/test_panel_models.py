@@ -129,3 +129,10 @@ def test_search_over_several_parameters(spark):
         assert np.isclose(r.mean_rmse, np.mean(errors), rtol=1e-6)
     best = got[got["best"]]
     assert len(best) == 1 and best["mean_rmse"].item() == got["mean_rmse"].min() and best["features"].item() == "first"
+
+
+def test_models_are_solved_group_by_group(spark):
+    rows = spark.createDataFrame([(s, float(i), 2.0 * i + k) for k, s in enumerate("AB") for i in range(5)], "symbol string, x double, label double")
+    fits = M.fit_ridge(rows, ["symbol"], ["x"], alpha=0.0)
+    assert "FlatMapGroupsInPandas" in fits._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["symbol"]: round(r["intercept"], 6) for r in fits.collect()} == {"A": 0.0, "B": 1.0}
