@@ -136,3 +136,11 @@ def test_models_are_solved_group_by_group(spark):
     fits = M.fit_ridge(rows, ["symbol"], ["x"], alpha=0.0)
     assert "FlatMapGroupsInPandas" in fits._jdf.queryExecution().optimizedPlan().toString()
     assert {r["symbol"]: round(r["intercept"], 6) for r in fits.collect()} == {"A": 0.0, "B": 1.0}
+
+
+def test_wide_rows_are_neither_stored_nor_moved(spark, small):
+    rows = modeling.aligned_technical(spark, small)
+    fits = spark.createDataFrame([("ABC", 0.0, [0.0] * 89)], "symbol string, intercept double, coefs array<double>")
+    plan = M.predict(rows, fits, ["symbol"], modeling.TECH)._jdf.queryExecution().executedPlan().toString()
+    after, features, _ = plan.partition("MapInArrow")  # what uses the features stands above them
+    assert features and "BroadcastHashJoin" in after and "hashpartitioning" not in after
