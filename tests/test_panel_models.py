@@ -131,6 +131,13 @@ def test_search_over_several_parameters(spark):
     assert len(best) == 1 and best["mean_rmse"].item() == got["mean_rmse"].min() and best["features"].item() == "first"
 
 
+def test_search_needs_no_rows_for_known_sizes(spark):
+    rows = spark.createDataFrame([("s", i, float(i % 7), float(i % 5)) for i in range(60)], "k string, idx bigint, x double, label double")
+    known = spark.createDataFrame([("s", 60)], "k string, n bigint")
+    found = [M.search_ridge(rows, ["k"], {"all": ["x"]}, trials=3, sizes=n).orderBy("trial").collect() for n in (None, known)]
+    assert found[0] == found[1] and len(found[0]) == 3
+
+
 def test_models_are_solved_group_by_group(spark):
     rows = spark.createDataFrame([(s, float(i), 2.0 * i + k) for k, s in enumerate("AB") for i in range(5)], "symbol string, x double, label double")
     fits = M.fit_ridge(rows, ["symbol"], ["x"], alpha=0.0)
