@@ -206,21 +206,26 @@ def model_comparison(spark, data_dir, runs_dir: str | None = None):
     """
     rows = aligned_technical(spark, data_dir).filter(F.col("split") != "embargo")
     small = aligned_small(spark, data_dir).filter(F.col("split") != "embargo")
+    core = list(P.ALIGN_FEATURES)
+    train = F.col("split") == "train"
+    sums = cut_lineage(M.moments(rows.filter(train), ["symbol"], TECH))
+    tech = [(name, M.solve_ridge(sums, ["symbol"], len(TECH), alpha)) for name, alpha in (("ridge_tech_a1", 1.0), ("ridge_tech_a10", 10.0))]
     scored = []
-    for name, frame, feats, alpha in (
-        ("ridge_tech_a1", rows, TECH, 1.0),
-        ("ridge_tech_a10", rows, TECH, 10.0),
-        ("ridge_core_a1", small, list(P.ALIGN_FEATURES), 1.0),
+    for frame, feats, models in (
+        (rows, TECH, tech),
+        (small, core, [("ridge_core_a1", M.fit_ridge(small.filter(train), ["symbol"], core))]),
     ):
-        fits = M.fit_ridge(frame.filter(F.col("split") == "train"), ["symbol"], feats, alpha=alpha)
-        s = M.predict(frame, fits, ["symbol"], feats, "p").select("symbol", "split", L.IDX, "p", F.col("label").alias("y"))
-        scored.append(s.withColumn("model_name", F.lit(name)))
+        for name, fits in models:
+            frame = M.predict(frame, fits, ["symbol"], feats, f"p_{name}")
+        forecasts = F.array(*[F.struct(F.lit(name).alias("model_name"), F.col(f"p_{name}").alias("p")) for name, _ in models])
+        found = frame.select("symbol", "split", L.IDX, F.col("label").alias("y"), F.explode(forecasts).alias("f"))
+        scored.append(found.select("symbol", "split", L.IDX, "f.p", "y", "f.model_name"))
     scored.append(small.select("symbol", "split", L.IDX, F.lit(0.0).alias("p"), F.col("label").alias("y")).withColumn("model_name", F.lit("zero")))
     allrows = scored[0]
     for s in scored[1:]:
         allrows = allrows.unionByName(s)
     m = M.split_metrics(allrows, ["model_name", "symbol"], "split")
-    out = m.select("model_name", "symbol", "split", "n", "mse", "rmse", "mae", "r2", "directional_accuracy")
+    out = cut_lineage(m.select("model_name", "symbol", "split", "n", "mse", "rmse", "mae", "r2", "directional_accuracy"))
     runs_dir = runs_dir or work_path(spark, "runs")
     session = uuid.uuid4().hex  # tells this call's runs from those of earlier ones
     runs = out.groupBy("model_name", "symbol").agg(
