@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -40,6 +41,20 @@ def test_positions_are_dense_and_unique(spark, small, block_rows):
         assert g["idx"].tolist() == list(range(len(g)))
 
 
+def test_labels_of_long_series_and_one_shuffle_of_raw_rows(spark, small, block_rows):
+    exp = O.clean_bars(pd.read_parquet(f"{small}/price_bars.parquet")).sort_values(["symbol", "ts"], ignore_index=True)
+    exp["label"] = exp.groupby("symbol")["close"].shift(-1) / exp["close"].where(exp["close"] != 0) - 1
+    exp["label_idx"] = exp["label"].notna().groupby(exp["symbol"]).cumsum().where(exp["label"].notna()) - 1
+    block_rows(50)
+    numbered = B.numbered_bars(B.read_price_bars(spark, f"{small}/price_bars.parquet"))
+    plan = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, part#", plan)) == 1
+    rows = numbered.localCheckpoint()
+    assert rows.where("part > 0").count() > 0
+    got = B.joined_parts(rows, B.part_carries(rows)).toPandas()
+    assert_frames_close(exp[["symbol", "ts", "close", "label", "label_idx"]], got, ["symbol", "ts"], rtol=1e-12)
+
+
 def _series(spark, values):
     rows = [("m", "T", (pd.Timestamp("2023-01-01") + pd.Timedelta(hours=i)).to_pydatetime(), v, i) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "model_name string, symbol string, ts timestamp_ntz, x double, idx long")
