@@ -28,3 +28,11 @@ def test_rolling_performance_reads_each_row_once(spark):
     assert rows["rolling_return"].isna().tolist() == [True] * 3 + [False] * 2
     assert abs(rows["rolling_return"][4] - r[2:].mean() * 252) < 1e-9
     assert abs(rows["rolling_volatility"][4] - r[2:].std() * 252**0.5) < 1e-9
+
+
+def test_missing_values_are_counted_by_key_and_column(spark):
+    rows = [("A", 1.0, None), ("A", float("nan"), 2.0), ("B", 1.0, 2.0), (None, float("inf"), None), ("A", 3.0, 4.0), (None, 1.0, None)]
+    found = PR.null_profile(spark.createDataFrame(rows, "symbol string, x double, y double"), ["x", "y"])
+    assert {(r["symbol"], r["feature"]): (round(r["null_share"], 3), r["flagged"], r["complete_rows"]) for r in found.collect()} == {
+        ("A", "x"): (0.333, False, 1), ("A", "y"): (0.333, False, 1), ("B", "x"): (0.0, False, 1), ("B", "y"): (0.0, False, 1),
+        (None, "x"): (0.5, False, 0), (None, "y"): (1.0, True, 0)}
