@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pandas_oracle as O
-from helpers import assert_frames_close
+from helpers import assert_frames_close, bars_frame
+from pyspark.sql import functions as F
 
 from panelcast.jobs import backtesting as BJ
 from panelcast.jobs import forecasting as FJ
+from panelcast.operators import backtest as BT
 
 
 def _inputs(small):
@@ -88,3 +90,16 @@ def test_worked_net_returns_and_drawdown(spark):
     dd = BT.drawdowns(rets, ["model_name", "symbol"]).orderBy("ts").toPandas()
     assert np.allclose(dd["drawdown"], [0.0, 0.0, -0.5, -0.4])
     assert dd["dd_run"].max() == 2
+
+
+def test_ledger_reads_positions_once(spark):
+    bars = bars_frame(spark, [100.0 + i for i in range(40)])
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(x):
+        read.add(1)
+        return x
+
+    pos = bars.select(F.lit("m").alias("model_name"), "symbol", "ts", F.udf(seen, "double")(F.col("volume") / 2).alias("position"))
+    assert BT.ledger(pos, bars).count() == 40
+    assert read.value == 40
