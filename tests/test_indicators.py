@@ -1,5 +1,8 @@
 """Technical and statistical features against independent pandas implementations."""
 
+import tracemalloc
+
+import numpy as np
 import pandas as pd
 import pandas_oracle as O
 from helpers import assert_frames_close, bars_frame
@@ -105,3 +108,18 @@ def test_trailing_windows_over_batches(spark):
     parts = TA.technical_features(df, ["sma", "ema", "bollinger", "macd"]).toPandas()
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert_frames_close(whole, parts, ["symbol", "ts"], rtol=1e-12)
+
+
+def test_approximate_entropy_keeps_no_table_of_all_pairs():
+    x = np.random.default_rng(5).normal(size=(2000, 50))
+    tracemalloc.start()
+    got = ST._approx_entropy(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4_000_000
+    row, phi = x[7], []
+    for m in (2, 3):
+        runs = np.stack([row[i : i + m] for i in range(51 - m)])
+        near = np.abs(runs[:, None] - runs[None]).max(axis=2) <= 0.2 * row.std()
+        phi.append(np.log(near.sum() / len(runs) + 1e-10))
+    assert np.isclose(got[7], abs(phi[0] - phi[1]))
